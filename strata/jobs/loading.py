@@ -11,11 +11,12 @@ from strata.jobs.common import AS_OF, bronze, store
 from strata.jobs.gold import GOLD_LAYER, GOLD_OBJECTS, publish_gold
 from strata.jobs.silver import SILVER_LAYER, labelled_counts, refresh_silver
 from strata.sources import contracts as C
-from strata.sources.extracts import parse_extracts, quarantine, valid_rows
+from strata.sources.extracts import assemble_records, parse_tables, quarantine, valid_rows
 from strata.streaming import extracts as SX
 
 BRONZE_LAYER = "bronze"
 QUARANTINE_TABLE = "_quarantine"
+RECORDS_TABLE = "_records"
 RAW_LINES = "raw_extract_lines"
 
 
@@ -27,7 +28,9 @@ def load_bronze(spark: SparkSession, lines: DataFrame, layer: str = BRONZE_LAYER
     run leaves the previous tables readable, and a rerun writes the same rows.
     """
     st = store(spark)
-    parsed = parse_extracts(lines)
+    # Records are assembled once and staged, then each table parses them.
+    records = st.replace(assemble_records(lines), layer, RECORDS_TABLE)
+    parsed = parse_tables(records)
     st.replace(quarantine(parsed), layer, QUARANTINE_TABLE)
     return {c.name: st.replace(valid_rows(parsed[c.name], c), layer, c.name) for c in C.BRONZE_TABLES}
 

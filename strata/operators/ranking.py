@@ -14,11 +14,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.joins import broadcast_if_small
+from strata.operators.joins import BROADCAST_MAX_ROWS
+from strata.session import checkpoint_dir
 
 _PID = "__pid"
 
 
+def _at_most(df: DataFrame, n: int) -> bool:
+    return n > 0 and df.limit(n + 1).count() <= n
+
+
+def range_partitioned(df: DataFrame, sort_cols: Sequence, n: int) -> DataFrame:
+    """Rows range-partitioned on ``sort_cols`` into ``n`` partitions, each
+    tagged with its partition id, and checkpointed.
+
+    The checkpoint (to the session's shared checkpoint folder) fixes which
+    row sits in which partition, so every later use of the partition ids
+    agrees, even when the optimizer plans those uses as separate scans.
+    """
+    checkpoint_dir(df.sparkSession)
+    return (df.repartitionByRange(n, *sort_cols)
+              .withColumn(_PID, F.spark_partition_id())
+              .checkpoint())
+
+
 def running_sum(df: DataFrame, order_cols: Sequence[str], value: Column, out: str,
                 group_cols: Sequence[str] = (), inclusive: bool = True,
                 partitions: int | None = None) -> DataFrame:
@@ -29,12 +48,8 @@ def running_sum(df: DataFrame, order_cols: Sequence[str], value: Column, out: st
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [*group_cols, *order_cols]
-    # An explicit partition count: adaptive execution keeps it (no coalescing),
-    # so partition ids are stable for both uses of ``local`` below, which
-    # share one shuffle.
-    parts = (df.withColumn("__v", value.cast("bigint"))
-               .repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in sort_cols])
-               .withColumn(_PID, F.spark_partition_id()))
+    parts = range_partitioned(df.withColumn("__v", value.cast("bigint")),
+                              [F.col(c).asc_nulls_first() for c in sort_cols], n)
     local_w = (Window.partitionBy(_PID, *group_cols)
                .orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -46,9 +61,12 @@ def running_sum(df: DataFrame, order_cols: Sequence[str], value: Column, out: st
     offsets = totals.select(F.col(_PID).alias("__opid"),
                             *[F.col(g).alias(a) for g, a in zip(group_cols, gnames)],
                             F.coalesce(F.sum("__total").over(off_w), F.lit(0)).alias("__offset"))
-    # Without groups the offsets hold one row per range partition; with groups,
-    # one per (partition, group) pair, so their size is checked first.
-    offsets = F.broadcast(offsets) if not group_cols else broadcast_if_small(offsets)
+    # The offsets hold one row per (range partition, group) pair; groups are
+    # contiguous in the range order, so there are at most groups + n - 1 of
+    # them.  Without groups that is n rows; with groups the distinct groups
+    # are counted first (a scan of the group columns only).
+    if not group_cols or _at_most(df.select(*group_cols).distinct(), BROADCAST_MAX_ROWS - n):
+        offsets = F.broadcast(offsets)
     cond = F.col(_PID) == F.col("__opid")
     for g, a in zip(group_cols, gnames):
         cond = cond & F.col(g).eqNullSafe(F.col(a))

@@ -57,7 +57,9 @@ def monthly_revenue_running_total(sales: DataFrame) -> DataFrame:
 
 
 def revenue_rollup(flat: DataFrame) -> DataFrame:
-    return (flat.rollup(F.col("cat").alias("category"), F.col("subcat").alias("subcategory"), "country")
+    df = flat.select(F.col("cat").alias("category"), F.col("subcat").alias("subcategory"), "country",
+                     "sales_amount", "quantity")
+    return (df.rollup("category", "subcategory", "country")
             .agg(F.sum("sales_amount").alias("revenue"),
                  F.sum("quantity").cast("bigint").alias("units"),
                  (F.grouping("category") + F.grouping("subcategory") + F.grouping("country"))

@@ -13,7 +13,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions import parse_yyyymmdd
+from strata.functions import as_of_literal, parse_yyyymmdd
+from strata.operators.ranking import range_partitioned
 from strata.plans.silver import SILVER_SCHEMAS, cleanse_sales_values
 from strata.sources import contracts as C
 
@@ -75,8 +76,6 @@ def merge_into_silver(silver: DataFrame, feed: DataFrame, as_of=None) -> DataFra
     so the merge costs one shuffle of each side on the line key; applying
     the same feed twice gives the same table.
     """
-    from strata.functions import as_of_literal
-
     decided = deciding_changes(feed)
     keys = decided.select("__ord_key", "__prd_key")
     kept = line_key(silver).join(keys, ["__ord_key", "__prd_key"], "left_anti").select(*silver.columns)
@@ -96,8 +95,8 @@ def late_rows(feed: DataFrame) -> DataFrame:
     """
     spark = feed.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = (feed.select("feed_seq", "extract_file", "extracted_at", "sls_order_dt")
-             .repartitionByRange(n, "feed_seq").withColumn("__pid", F.spark_partition_id()))
+    parts = range_partitioned(feed.select("feed_seq", "extract_file", "extracted_at", "sls_order_dt"),
+                              ["feed_seq"], n)
     w = Window.partitionBy("__pid").orderBy("feed_seq").rowsBetween(Window.unboundedPreceding, -1)
     local = parts.withColumn("__prev_max", F.max("extracted_at").over(w))
     tops = local.groupBy("__pid").agg(F.max("extracted_at").alias("__part_max"))

@@ -129,10 +129,14 @@ def parse_records(records: DataFrame, contract: TableContract) -> DataFrame:
     return df.select(*typed, "file_name", "first_line", valid.alias("is_valid"), "reason")
 
 
+def parse_tables(records: DataFrame) -> dict[str, DataFrame]:
+    """Parsed records per Bronze table, from assembled records."""
+    return {c.name: parse_records(records, c) for c in BRONZE_TABLES}
+
+
 def parse_extracts(lines: DataFrame) -> dict[str, DataFrame]:
     """Parsed records of every extract found in ``lines``, per Bronze table."""
-    records = assemble_records(lines)
-    return {c.name: parse_records(records, c) for c in BRONZE_TABLES}
+    return parse_tables(assemble_records(lines))
 
 
 def valid_rows(parsed: DataFrame, contract: TableContract) -> DataFrame:

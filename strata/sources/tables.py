@@ -83,7 +83,8 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        self.register(layer, table, target)
+        if not table.startswith("_"):      # staging tables stay out of the catalog
+            self.register(layer, table, target)
         return self.spark.read.parquet(target)
 
     # -- catalog --

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.sources import contracts as C
-from strata.sources.extracts import invalid_rows, parse_extracts, valid_rows
+from strata.sources.extracts import assemble_records, invalid_rows, parse_tables, valid_rows
 from strata.streaming.feed import _run
 
 LINES_STRUCT = "line_id bigint, file_name string, line_no int, line string"
@@ -27,7 +27,9 @@ def load_extract_stream(spark: SparkSession, landing: str, state: str, files_per
               .option("recursiveFileLookup", "true").parquet(landing))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_extracts(batch)
+        records_path = f"{state}/records/batch_id={batch_id}"
+        assemble_records(batch).write.mode("overwrite").parquet(records_path)
+        parsed = parse_tables(spark.read.parquet(records_path))
         counts = []
         for c in C.BRONZE_TABLES:
             p = parsed[c.name].persist()

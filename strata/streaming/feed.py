@@ -24,7 +24,7 @@ from strata.sources import contracts as C
 FEED_STRUCT = ", ".join(f"{c} {t}" for c, t in C.FEED_SCHEMA.items())
 
 
-def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 32) -> DataFrame:
     """The delivered feed files as a stream (schema fixed, never inferred)."""
     return (spark.readStream.schema(FEED_STRUCT).option("maxFilesPerTrigger", files_per_batch)
             .option("recursiveFileLookup", "true").parquet(landing))
@@ -143,12 +143,15 @@ def windowed_revenue_stream(spark: SparkSession, landing: str, sink: str, checkp
     amount of inserted and updated lines.
     """
     stream = read_feed_stream(spark, landing).where(FD.change_code().isin("I", "U"))
-    repaired = cleanse_sales_values(stream)
-    agg = (repaired.withWatermark("extracted_at", delay)
-           .groupBy(F.window("extracted_at", window).alias("w"))
+    # Watermarks need a zoned timestamp: extraction times are read as UTC.
+    repaired = cleanse_sales_values(stream).withColumn(
+        "__event_time", F.to_utc_timestamp(F.col("extracted_at").cast("timestamp"), "UTC"))
+    agg = (repaired.withWatermark("__event_time", delay)
+           .groupBy(F.window("__event_time", window).alias("w"))
            .agg(F.sum("sls_sales").alias("revenue"), F.count(F.lit(1)).alias("lines"),
                 F.sum("sls_quantity").cast("bigint").alias("units"))
-           .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+           .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                   F.col("w.end").cast("timestamp_ntz").alias("window_end"),
                    "revenue", "lines", "units"))
     q = (agg.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))

@@ -72,12 +72,14 @@ def string_quality(df: DataFrame, columns: Mapping[str, str], check_type: str =
     """Per text column, padded values and blank values.
 
     ``columns`` maps a prefix to a column: ``<prefix>_whitespace_issues``
-    counts values starting with a space (or also ending with one when
-    ``trailing``), ``empty_<prefix>`` counts blanks.
+    counts values that differ from themselves trimmed when trailing spaces
+    are ignored, that is values with leading padding before some non-space
+    character (or, when ``trailing``, any value with padding at either end);
+    ``empty_<prefix>`` counts blanks.
     """
     aggs = []
     for prefix, c in columns.items():
-        padded = is_padded(c) if trailing else F.col(c).startswith(" ")
+        padded = is_padded(c) if trailing else F.rtrim(c) != F.trim(c)
         aggs.append(count_when(F.col(c).isNotNull() & padded).alias(f"{prefix}_whitespace_issues"))
     for prefix, c in columns.items():
         aggs.append(count_when(F.col(c).isNotNull() & is_blank(c)).alias(f"empty_{prefix}"))

@@ -55,7 +55,7 @@ def running_sum(df: DataFrame, order_cols: Sequence[str], value: Column, out: st
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = parts.withColumn("__local", F.sum("__v").over(local_w))
     gnames = [f"__g{i}" for i in range(len(group_cols))]
-    totals = local.groupBy(_PID, *group_cols).agg(F.max("__local").alias("__total"))
+    totals = local.groupBy(_PID, *group_cols).agg(F.sum("__v").alias("__total"))
     off_w = (Window.partitionBy(*group_cols).orderBy(_PID)
              .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(F.col(_PID).alias("__opid"),

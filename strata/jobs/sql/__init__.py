@@ -13,7 +13,8 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 # Results other reference queries may read, in dependency order.
-_SHARED = ("silver_customers", "silver_products", "silver_sales")
+_SHARED = ("silver_customers", "silver_products", "silver_sales", "silver_categories",
+           "dim_customers", "dim_products", "sales_flat")
 
 
 def _raw() -> dict[str, str]:
@@ -22,9 +23,17 @@ def _raw() -> dict[str, str]:
 
 def reference_sql() -> dict[str, str]:
     raw = _raw()
+
+    def needs(body: str, name: str) -> set[str]:
+        direct = {d for d in _SHARED if d != name and re.search(rf"\b{d}\b", body)}
+        out = set(direct)
+        for d in direct:
+            out |= needs(raw[d], d)
+        return out
+
     out = {}
     for name, body in raw.items():
-        uses = [d for d in _SHARED if d != name and re.search(rf"\b{d}\b", body)]
+        uses = [d for d in _SHARED if d in needs(body, name)]
         if uses:
             ctes = ",\n".join(f"{d} AS (\n{raw[d]}\n)" for d in uses)
             body = f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"

@@ -38,18 +38,14 @@ def range_partitioned(df: DataFrame, sort_cols: Sequence, n: int) -> DataFrame:
               .checkpoint())
 
 
-def running_sum(df: DataFrame, order_cols: Sequence[str], value: Column, out: str,
-                group_cols: Sequence[str] = (), inclusive: bool = True,
-                partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the rows before (and, when
-    ``inclusive``, including) each row, per ``group_cols``, in ``order_cols``
-    order.  ``order_cols`` must give a total order within a group.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [*group_cols, *order_cols]
-    parts = range_partitioned(df.withColumn("__v", value.cast("bigint")),
-                              [F.col(c).asc_nulls_first() for c in sort_cols], n)
+def running_sum_in_parts(parts: DataFrame, order_cols: Sequence[str], value: Column, out: str,
+                         group_cols: Sequence[str] = (), inclusive: bool = True,
+                         broadcast_offsets: bool = True) -> DataFrame:
+    """:func:`running_sum` over rows already produced by
+    :func:`range_partitioned` on ``(*group_cols, *order_cols)``; the partition
+    id column is kept, so several running sums can share one partitioning."""
+    cols = [c for c in parts.columns]
+    parts = parts.withColumn("__v", value.cast("bigint"))
     local_w = (Window.partitionBy(_PID, *group_cols)
                .orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -61,11 +57,7 @@ def running_sum(df: DataFrame, order_cols: Sequence[str], value: Column, out: st
     offsets = totals.select(F.col(_PID).alias("__opid"),
                             *[F.col(g).alias(a) for g, a in zip(group_cols, gnames)],
                             F.coalesce(F.sum("__total").over(off_w), F.lit(0)).alias("__offset"))
-    # The offsets hold one row per (range partition, group) pair; groups are
-    # contiguous in the range order, so there are at most groups + n - 1 of
-    # them.  Without groups that is n rows; with groups the distinct groups
-    # are counted first (a scan of the group columns only).
-    if not group_cols or _at_most(df.select(*group_cols).distinct(), BROADCAST_MAX_ROWS - n):
+    if broadcast_offsets:
         offsets = F.broadcast(offsets)
     cond = F.col(_PID) == F.col("__opid")
     for g, a in zip(group_cols, gnames):
@@ -73,7 +65,38 @@ def running_sum(df: DataFrame, order_cols: Sequence[str], value: Column, out: st
     total = F.col("__local") + F.col("__offset")
     if not inclusive:
         total = total - F.col("__v")
-    return local.join(offsets, cond, "inner").select(*df.columns, total.alias(out))
+    return local.join(offsets, cond, "inner").select(*cols, total.alias(out))
+
+
+def offsets_fit_broadcast(df: DataFrame, group_cols: Sequence[str], n: int) -> bool:
+    """Whether the per-(partition, group) offsets are provably small.
+
+    Groups are contiguous in the range order, so there are at most
+    ``groups + n - 1`` (partition, group) pairs: ``n`` without groups, and
+    otherwise bounded by a count of the distinct groups (a scan of the group
+    columns only)."""
+    return not group_cols or _at_most(df.select(*group_cols).distinct(), BROADCAST_MAX_ROWS - n)
+
+
+def running_sum(df: DataFrame, order_cols: Sequence[str], value: Column, out: str,
+                group_cols: Sequence[str] = (), inclusive: bool = True,
+                partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows before (and, when
+    ``inclusive``, including) each row, per ``group_cols``, in ``order_cols``
+    order.  ``order_cols`` must give a total order within a group.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [*group_cols, *order_cols]
+    parts = range_partitioned(df, [F.col(c).asc_nulls_first() for c in sort_cols], n)
+    out_df = running_sum_in_parts(parts, order_cols, value, out, group_cols, inclusive,
+                                  offsets_fit_broadcast(df, group_cols, n))
+    return out_df.drop(_PID)
+
+
+# Distinct values up to this many are ranked in one task (a proven bound);
+# more go through the distributed running sum.
+SMALL_HISTOGRAM = 100_000
 
 
 def count_strictly_below(df: DataFrame, value_col: str, out: str, descending: bool = False) -> DataFrame:
@@ -83,5 +106,9 @@ def count_strictly_below(df: DataFrame, value_col: str, out: str, descending: bo
     hist = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("__n"))
     order_val = F.col(value_col)
     keyed = hist.withColumn("__ord", -order_val if descending else order_val)
+    if _at_most(hist, SMALL_HISTOGRAM):
+        w = Window.orderBy("__ord").rowsBetween(Window.unboundedPreceding, -1)
+        below = keyed.select(value_col, F.coalesce(F.sum("__n").over(w), F.lit(0)).alias(out))
+        return df.join(F.broadcast(below), value_col, "inner")
     below = running_sum(keyed, ["__ord"], F.col("__n"), out, inclusive=False).drop("__ord", "__n")
     return df.join(below, value_col, "inner")

@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.ranking import running_sum
+from strata.operators.ranking import offsets_fit_broadcast, range_partitioned, running_sum_in_parts
 from strata.sources.contracts import BRONZE_TABLES, TableContract
 
 # A valid record can hold at most this many characters (all fields at their
@@ -52,10 +52,15 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     """
     df = lines.select("file_name", "line_no", "line")
     df = df.withColumn("__quotes", F.length("line") - F.length(F.translate("line", '"', "")))
-    df = running_sum(df, ["line_no"], F.col("__quotes"), "__quotes_before",
-                     group_cols=["file_name"], inclusive=False)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # One range partitioning (checkpointed) serves both running sums.
+    parts = range_partitioned(df, [F.col("file_name").asc_nulls_first(), F.col("line_no").asc_nulls_first()], n)
+    small = offsets_fit_broadcast(lines, ["file_name"], n)
+    df = running_sum_in_parts(parts, ["line_no"], F.col("__quotes"), "__quotes_before",
+                              group_cols=["file_name"], inclusive=False, broadcast_offsets=small)
     df = df.withColumn("__starts", (F.col("__quotes_before") % 2 == 0).cast("int"))
-    df = running_sum(df, ["line_no"], F.col("__starts"), "__record", group_cols=["file_name"])
+    df = running_sum_in_parts(df, ["line_no"], F.col("__starts"), "__record",
+                              group_cols=["file_name"], broadcast_offsets=small)
     per_record = df.groupBy("file_name", "__record").agg(
         F.min("line_no").alias("first_line"),
         F.count(F.lit(1)).alias("line_count"),
@@ -76,26 +81,25 @@ def assemble_records(lines: DataFrame) -> DataFrame:
         (F.col("__chars") > MAX_RECORD_CHARS).alias("too_long"))
 
 
-def _field_value(raw: Column) -> Column:
-    """Unquote a raw field; empty fields are NULL."""
-    quoted = raw.startswith('"')
+def _unquote(raw: Column) -> Column:
+    """Field text without its surrounding quotes, doubled quotes undone;
+    empty fields are NULL."""
     inner = F.regexp_replace(F.regexp_extract(raw, r'(?s)^"(.*)"$', 1), '""', '"')
-    value = F.when(quoted, inner).otherwise(raw)
+    value = F.when(raw.startswith('"'), inner).otherwise(raw)
     return F.when(F.length(value) == 0, F.lit(None).cast("string")).otherwise(value)
 
 
 def _type_check(value: Column, spark_type: str, max_len: int) -> tuple[Column, Column]:
-    """(is valid, typed value) for one field of a declared type."""
+    """(is valid, typed value) for one non-NULL field of a declared type."""
     if spark_type in ("int", "bigint"):
-        ok = value.rlike(r"^[+-]?[0-9]+$") & value.try_cast(spark_type).isNotNull()
-        return ok, value.try_cast(spark_type)
+        typed = value.try_cast(spark_type)
+        return value.rlike(r"^[+-]?[0-9]+$") & typed.isNotNull(), typed
     if spark_type == "date":
-        parsed = F.try_to_date(value, "yyyy-MM-dd")
-        return value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & parsed.isNotNull(), parsed
+        typed = F.try_to_date(value, "yyyy-MM-dd")
+        return value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & typed.isNotNull(), typed
     if spark_type.startswith("decimal"):
-        ok = value.rlike(r"^[+-]?[0-9]+(\.[0-9]{1,2})?$") & (
-            F.length(F.regexp_replace(value, r"[^0-9]", ""))
-            - F.length(F.regexp_extract(value, r"\.([0-9]*)$", 1)) <= 8)
+        # At most 2 fraction digits and 10 digits in all (8 before the point).
+        ok = value.rlike(r"^[+-]?[0-9]{1,8}(\.[0-9]{1,2})?$")
         return ok, value.try_cast(spark_type)
     return F.length(value) <= max_len, value
 
@@ -103,30 +107,28 @@ def _type_check(value: Column, spark_type: str, max_len: int) -> tuple[Column, C
 def parse_records(records: DataFrame, contract: TableContract) -> DataFrame:
     """Split, validate and type the records of one table.
 
-    Returns the table's typed columns plus file_name, first_line, is_valid and
-    reason (NULL for valid records)."""
-    df = records.where(F.col("table_name") == contract.name)
-    fields = F.regexp_extract_all(F.coalesce("record", F.lit("")), F.lit(_FIELD), 1)
-    df = df.withColumn("__fields", fields)
-    well_formed = F.array_join("__fields", ",") == F.col("record")
+    The fields are split once into an array and unquoted once with a
+    higher-order function; every check then reads array elements, which
+    keeps the generated code small.  Returns the table's typed columns plus
+    file_name, first_line, is_valid and reason (NULL for valid records)."""
     n = len(contract.columns)
-    checks, typed = [], []
-    for i, (name, t) in enumerate(contract.columns):
-        raw = F.col("__fields")[i]
-        value = _field_value(raw)
-        ok, cast = _type_check(F.col(f"__v{i}"), t, contract.max_length(name))
-        df = df.withColumn(f"__v{i}", F.when(F.size("__fields") > i, value))
-        checks.append((name, F.col(f"__v{i}").isNull() | ok))
-        typed.append(F.when(F.col(f"__v{i}").isNotNull(), cast).cast(t).alias(name))
+    df = records.where(F.col("table_name") == contract.name).select(
+        "file_name", "first_line", "too_long", "record",
+        F.regexp_extract_all(F.coalesce("record", F.lit("")), F.lit(_FIELD), 1).alias("__raw"))
+    df = df.select("*", F.transform("__raw", _unquote).alias("__vals"),
+                   (F.array_join("__raw", ",") == F.col("record")).alias("__well_formed"))
     reason = (F.when(F.col("too_long") | F.col("record").isNull(), F.lit("record too long or unclosed quote"))
-              .when(~well_formed, F.lit("malformed quoting"))
-              .when(F.size("__fields") != n, F.concat(F.lit("expected %d fields, found " % n),
-                                                      F.size("__fields").cast("string"))))
-    for name, ok in checks:
-        reason = reason.when(~ok, F.lit(f"invalid {name}"))
+              .when(~F.col("__well_formed"), F.lit("malformed quoting"))
+              .when(F.size("__vals") != n, F.concat(F.lit("expected %d fields, found " % n),
+                                                    F.size("__vals").cast("string"))))
+    typed = []
+    for i, (name, t) in enumerate(contract.columns):
+        v = F.get(F.col("__vals"), i)
+        ok, cast = _type_check(v, t, contract.max_length(name))
+        reason = reason.when(v.isNotNull() & ~ok, F.lit(f"invalid {name}"))
+        typed.append(F.when(v.isNotNull(), cast).cast(t).alias(name))
     df = df.withColumn("reason", reason)
-    valid = F.col("reason").isNull()
-    return df.select(*typed, "file_name", "first_line", valid.alias("is_valid"), "reason")
+    return df.select(*typed, "file_name", "first_line", F.col("reason").isNull().alias("is_valid"), "reason")
 
 
 def parse_tables(records: DataFrame) -> dict[str, DataFrame]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions import (month_start, pct, repaired_price, repaired_sales,
                               whole_years_between)
 from strata.operators.ranking import count_strictly_below
+from strata.session import checkpoint_dir
 
 REVENUE = "decimal(20,2)"
 
@@ -173,7 +174,10 @@ def customer_rfm_scores(sales: DataFrame, reference: _dt.date) -> DataFrame:
     The counts of strictly worse customers come from distributed running
     sums over the distinct values, never from a single-task global window.
     """
-    rfm = customer_rfm(sales, reference)
+    # One row per customer, computed once and checkpointed (to the shared
+    # checkpoint folder): the count and the three ranks all read it.
+    checkpoint_dir(sales.sparkSession)
+    rfm = customer_rfm(sales, reference).checkpoint()
     n = rfm.count()   # one number: the customer count N
     scored = count_strictly_below(rfm, "recency_days", "__wr", descending=True)
     scored = count_strictly_below(scored, "frequency", "__wf")

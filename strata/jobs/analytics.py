@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -221,6 +222,14 @@ def customer_scd2_history(spark: SparkSession, root: str) -> DataFrame:
     return CU.customer_scd2_history(bronze(spark, root, C.CUSTOMERS.name))
 
 
+HISTORY_DAY = dt.date(2022, 1, 1)
+
+
+def customer_history_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's cleansed attributes as they stood on 2022-01-01."""
+    return CU.history_as_of(CU.customer_scd2_history(bronze(spark, root, C.CUSTOMERS.name)), HISTORY_DAY)
+
+
 def customer_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Customer ids grouped into identities through shared keys."""
     return CU.customer_identity_resolution(spark, bronze(spark, root, C.CUSTOMERS.name),

@@ -11,7 +11,7 @@ from strata.jobs.common import AS_OF, bronze, store
 from strata.jobs.gold import GOLD_LAYER, GOLD_OBJECTS, publish_gold
 from strata.jobs.silver import SILVER_LAYER, labelled_counts, refresh_silver
 from strata.sources import contracts as C
-from strata.sources.extracts import assemble_records, parse_tables, quarantine, valid_rows
+from strata.sources.extracts import assemble_records, parse_extracts, parse_tables, quarantine, valid_rows
 from strata.streaming import extracts as SX
 
 BRONZE_LAYER = "bronze"
@@ -41,6 +41,14 @@ def load_bronze_extracts(spark: SparkSession, root: str) -> DataFrame:
     return labelled_counts([(c.label, tables[c.name]) for c in C.BRONZE_TABLES], "TableName", "RecordCount")
 
 
+def extract_quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid delivered records per file, table and reason, with the first
+    offending line, so deliveries can be corrected at the source."""
+    parsed = parse_extracts(bronze(spark, root, RAW_LINES))
+    return (quarantine(parsed).groupBy("file_name", "table_name", "reason")
+            .agg(F.count(F.lit(1)).alias("records"), F.min("line_no").alias("first_line")))
+
+
 def warehouse_full_run(spark: SparkSession, root: str) -> DataFrame:
     """Bronze from the delivered lines, then Silver, then Gold; every table's rows.
 

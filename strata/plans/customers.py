@@ -41,6 +41,14 @@ def customer_scd2_history(bronze: DataFrame) -> DataFrame:
     return close_periods(customer_versions(bronze))
 
 
+def history_as_of(history: DataFrame, day) -> DataFrame:
+    """Each customer's version in force on ``day`` (a plain filter on the
+    validity period: periods neither overlap nor leave gaps)."""
+    d = F.lit(day)
+    return history.where((F.col("valid_from") <= d) & (F.col("valid_to").isNull() | (F.col("valid_to") >= d))) \
+        .drop("valid_to", "is_current")
+
+
 def merge_customer_history(history: DataFrame, delivery: DataFrame) -> DataFrame:
     """Merge a later customer delivery into an existing type-2 history.
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.ranking import offsets_fit_broadcast, range_partitioned, running_sum_in_parts
+from strata.session import checkpoint_dir
 from strata.sources.contracts import BRONZE_TABLES, TableContract
 
 # A valid record can hold at most this many characters (all fields at their
@@ -137,8 +138,12 @@ def parse_tables(records: DataFrame) -> dict[str, DataFrame]:
 
 
 def parse_extracts(lines: DataFrame) -> dict[str, DataFrame]:
-    """Parsed records of every extract found in ``lines``, per Bronze table."""
-    return parse_tables(assemble_records(lines))
+    """Parsed records of every extract found in ``lines``, per Bronze table.
+
+    The assembled records are checkpointed (to the shared checkpoint folder)
+    once, since all six table parsers read them."""
+    checkpoint_dir(lines.sparkSession)
+    return parse_tables(assemble_records(lines).checkpoint())
 
 
 def valid_rows(parsed: DataFrame, contract: TableContract) -> DataFrame:

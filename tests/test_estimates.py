@@ -169,3 +169,14 @@ def test_fuzzy_duplicates_group_records_with_equal_fingerprints(spark):
                                   ("CK3", dt.date(1990, 5, 5), "F")], "cid string, bdate date, gen string")
     out = CU.fuzzy_duplicate_customers(cust, demo).collect()
     assert sorted((r.group_id, r.cst_id) for r in out) == [(1, 1), (1, 2)]
+
+
+def test_history_as_of_picks_the_latest_version_not_after_the_day(spark):
+    root = data_dir("odd")
+    got = {r.cst_id: r.valid_from for r in analytics.customer_history_as_of(spark, root).collect()}
+    day = analytics.HISTORY_DAY
+    best = {}
+    for r in read_table(spark, root, "crm_cust_info").collect():
+        if r.cst_id is not None and r.cst_create_date is not None and r.cst_create_date <= day:
+            best[r.cst_id] = max(best.get(r.cst_id, r.cst_create_date), r.cst_create_date)
+    assert got == best

@@ -93,3 +93,13 @@ def test_count_strictly_below_matches_brute_force(spark):
     assert got == {i: sum(1 for w in vals if w < v) for i, v in enumerate(vals)}
     got_desc = {r.id: r.above for r in count_strictly_below(df, "v", "above", descending=True).collect()}
     assert got_desc == {i: sum(1 for w in vals if w > v) for i, v in enumerate(vals)}
+
+
+def test_quarantine_summary_counts_each_invalid_record(spark):
+    from strata.sources.extracts import quarantine
+    from pyspark.sql import functions as F
+    lines = lines_frame(spark, {CUST: LINES})
+    q = quarantine(parse_tables(assemble_records(lines)))
+    summary = {(r.reason): r.n for r in q.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert sum(summary.values()) == 5
+    assert summary["invalid cst_id"] == 1 and summary["invalid cst_create_date"] == 1

@@ -144,9 +144,9 @@ def new_vs_returning_revenue(sales: DataFrame) -> DataFrame:
     zero = F.lit(0).cast(REVENUE)
     return cm.groupBy("order_month").agg(
         F.count_if(is_new).alias("new_customers"),
-        F.coalesce(F.sum(F.when(is_new, F.col("revenue"))), zero).alias("new_revenue"),
+        F.coalesce(F.sum(F.when(is_new, F.col("revenue"))), zero).cast(REVENUE).alias("new_revenue"),
         F.count_if(~is_new).alias("returning_customers"),
-        F.coalesce(F.sum(F.when(~is_new, F.col("revenue"))), zero).alias("returning_revenue"))
+        F.coalesce(F.sum(F.when(~is_new, F.col("revenue"))), zero).cast(REVENUE).alias("returning_revenue"))
 
 
 def customer_cohort_retention(sales: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from strata.jobs.common import AS_OF, bronze, store
 from strata.jobs.gold import GOLD_LAYER, GOLD_OBJECTS, publish_gold
 from strata.jobs.silver import SILVER_LAYER, labelled_counts, refresh_silver
 from strata.sources import contracts as C
+from strata.sources.csv_files import find_extracts, read_extract
 from strata.sources.extracts import assemble_records, parse_extracts, parse_tables, quarantine, valid_rows
 from strata.streaming import extracts as SX
 
@@ -35,6 +36,28 @@ def load_bronze(spark: SparkSession, lines: DataFrame, layer: str = BRONZE_LAYER
     return {c.name: st.replace(valid_rows(parsed[c.name], c), layer, c.name) for c in C.BRONZE_TABLES}
 
 
+def load_bronze_files(spark: SparkSession, source_dir: str, layer: str = BRONZE_LAYER) -> DataFrame:
+    """Load the delivered CSV extract files found under ``source_dir`` (by
+    their file names) into the six Bronze tables with Spark's CSV source,
+    replacing them; invalid records go to the quarantine table.  Returns each
+    table's valid record count."""
+    st = store(spark)
+    files = find_extracts(spark, source_dir)
+    tables, bad = {}, []
+    for c in C.BRONZE_TABLES:
+        if files[c.name]:
+            parsed = read_extract(spark, files[c.name], c)
+        else:
+            parsed = spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in c.columns)).select(
+                "*", F.lit(None).cast("string").alias("raw_record"), F.lit(True).alias("is_valid"),
+                F.lit(None).cast("string").alias("reason"), F.lit(None).cast("string").alias("file_name"))
+        tables[c.name] = st.replace(parsed.where("is_valid").select(*[n for n, _ in c.columns]), layer, c.name)
+        bad.append(parsed.where(~F.col("is_valid")).select(
+            "file_name", F.lit(c.name).alias("table_name"), "reason", "raw_record"))
+    st.replace(reduce(DataFrame.unionByName, bad), layer, QUARANTINE_TABLE)
+    return labelled_counts([(c.label, tables[c.name]) for c in C.BRONZE_TABLES], "TableName", "RecordCount")
+
+
 def load_bronze_extracts(spark: SparkSession, root: str) -> DataFrame:
     """Load the delivered extract lines into Bronze; valid records per table."""
     tables = load_bronze(spark, bronze(spark, root, RAW_LINES))

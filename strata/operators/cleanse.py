@@ -7,8 +7,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.dates import as_of_date, as_of_literal
-from strata.functions.text import trim_spaces
+from strata.functions.dates import as_of_date, as_of_literal, parse_yyyymmdd
+from strata.functions.money import repaired_price, repaired_quantity, repaired_sales
+from strata.functions.text import match_key, strip_line_breaks, trim_spaces
 
 
 def require_not_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
@@ -53,3 +54,53 @@ def conform(df: DataFrame, schema: Mapping[str, str]) -> DataFrame:
 def apply_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
     """Compute several columns from the *input* values at once."""
     return df.withColumns(dict(exprs))
+
+
+def strip_line_breaks_in(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Trim spaces, then delete every CR and LF, in the listed columns."""
+    return df.withColumns({c: strip_line_breaks(c) for c in cols})
+
+
+def decode_column(df: DataFrame, col: str, decoder, out: str | None = None) -> DataFrame:
+    """Replace (or add as ``out``) a column decoded by a code-table expression
+    such as :func:`strata.functions.decode_gender`."""
+    return df.withColumn(out or col, decoder(col))
+
+
+def split_product_key(df: DataFrame, col: str = "prd_key") -> DataFrame:
+    """Add ``cat_id`` (characters 1-5 of the raw key, ``-`` turned into ``_``)
+    and ``prd_key_clean`` (character 7 on, ``''`` when shorter)."""
+    return df.withColumns({
+        "cat_id": F.translate(F.substring(col, 1, 5), "-", "_"),
+        "prd_key_clean": F.substring(col, 7, 1 << 30),
+    })
+
+
+def parse_int_dates(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """``YYYYMMDD`` integers to dates (NULL unless eight digits and a real date)."""
+    return df.withColumns({c: parse_yyyymmdd(c) for c in cols})
+
+
+def repair_amounts(df: DataFrame, sales: str = "sls_sales", qty: str = "sls_quantity",
+                   price: str = "sls_price") -> DataFrame:
+    """Repair sales, quantity and price together; each rule reads the raw
+    values, so the three are computed side by side, never chained."""
+    return df.withColumns({
+        sales: repaired_sales(sales, qty, price),
+        qty: repaired_quantity(qty),
+        price: repaired_price(sales, qty, price),
+    })
+
+
+def strip_id_suffix_rule(df: DataFrame, col: str, suffix: str = "NAS", n: int = 3) -> DataFrame:
+    """When the id *ends* with ``suffix`` (ignoring case and trailing spaces),
+    drop its first ``n`` characters; other ids stay as they are."""
+    c = F.col(col)
+    return df.withColumn(col, F.when(match_key(c).endswith(suffix), F.substring(c, n + 1, 1 << 30)).otherwise(c))
+
+
+def strip_id_prefix(df: DataFrame, col: str, prefix: str = "NAS") -> DataFrame:
+    """Drop a leading ``prefix`` (ids are trimmed and upper-cased first)."""
+    key = F.upper(F.trim(col))
+    return df.withColumn(col, F.when(key.startswith(prefix), F.substring(key, len(prefix) + 1, 1 << 30))
+                         .otherwise(key))

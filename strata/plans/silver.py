@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions import (as_of_date, decode_gender, decode_marital_status,
-                              describe_product_line, match_key, parse_yyyymmdd, repaired_price,
-                              repaired_quantity, repaired_sales, standardize_flag,
-                              standardize_gender, trim_spaces)
-from strata.operators.cleanse import conform, require_not_null, stamp_load_time
+from strata.functions import (decode_gender, decode_marital_status, describe_product_line,
+                              standardize_flag, standardize_gender)
+from strata.operators.cleanse import (conform, decode_column, fill_defaults, null_future_dates,
+                                      parse_int_dates, repair_amounts, require_not_null,
+                                      split_product_key, stamp_load_time, strip_id_suffix_rule,
+                                      trim_columns)
 from strata.operators.history import close_validity, keep_latest, keep_one
 from strata.sources import contracts as C
 
@@ -43,12 +44,9 @@ def silver_customers(bronze: DataFrame, as_of=None) -> DataFrame:
     """Latest version per ``cst_id``, names trimmed, codes decoded."""
     df = require_not_null(bronze, ["cst_id"])
     df = keep_latest(df, ["cst_id"], "cst_create_date")
-    df = df.withColumns({
-        "cst_firstname": trim_spaces("cst_firstname"),
-        "cst_lastname": trim_spaces("cst_lastname"),
-        "cst_marital_status": decode_marital_status("cst_marital_status"),
-        "cst_gndr": decode_gender("cst_gndr"),
-    })
+    df = trim_columns(df, ["cst_firstname", "cst_lastname"])
+    df = decode_column(df, "cst_marital_status", decode_marital_status)
+    df = decode_column(df, "cst_gndr", decode_gender)
     return conform(stamp_load_time(df, as_of), SILVER_SCHEMAS[C.CUSTOMERS.name])
 
 
@@ -58,27 +56,18 @@ def silver_products(bronze: DataFrame, as_of=None) -> DataFrame:
     df = require_not_null(bronze, ["prd_id"])
     df = keep_latest(df, ["prd_id"], "prd_start_dt")
     df = close_validity(df, ["prd_key"], "prd_start_dt", "prd_end_dt")
-    df = df.withColumns({
-        "cat_id": F.translate(F.substring("prd_key", 1, 5), "-", "_"),
-        "prd_key_clean": F.substring("prd_key", 7, 1 << 30),
-        "prd_line_desc": describe_product_line("prd_line"),
-        "prd_cost": F.coalesce(F.col("prd_cost"), F.lit(0).cast("decimal(10,2)")),
-    }).withColumns({c: trim_spaces(c) for c in ("prd_key", "prd_nm", "prd_line")})
+    df = split_product_key(df, "prd_key")                     # from the raw, untrimmed key
+    df = decode_column(df, "prd_line", describe_product_line, out="prd_line_desc")
+    df = fill_defaults(df, {"prd_cost": 0})
+    df = trim_columns(df, ["prd_key", "prd_nm", "prd_line"])
     return conform(stamp_load_time(df, as_of), SILVER_SCHEMAS[C.PRODUCTS.name])
 
 
 def cleanse_sales_values(df: DataFrame) -> DataFrame:
     """Trim keys, parse the three dates and repair amounts from raw values."""
-    return df.withColumns({
-        "sls_ord_num": trim_spaces("sls_ord_num"),
-        "sls_prd_key": trim_spaces("sls_prd_key"),
-        "sls_order_dt": parse_yyyymmdd("sls_order_dt"),
-        "sls_ship_dt": parse_yyyymmdd("sls_ship_dt"),
-        "sls_due_dt": parse_yyyymmdd("sls_due_dt"),
-        "sls_sales": repaired_sales("sls_sales", "sls_quantity", "sls_price"),
-        "sls_quantity": repaired_quantity("sls_quantity"),
-        "sls_price": repaired_price("sls_sales", "sls_quantity", "sls_price"),
-    })
+    df = trim_columns(df, ["sls_ord_num", "sls_prd_key"])
+    df = parse_int_dates(df, ["sls_order_dt", "sls_ship_dt", "sls_due_dt"])
+    return repair_amounts(df)
 
 
 def dedup_sales(bronze: DataFrame) -> DataFrame:
@@ -93,23 +82,14 @@ def silver_sales(bronze: DataFrame, as_of=None) -> DataFrame:
     return conform(stamp_load_time(df, as_of), SILVER_SCHEMAS[C.SALES.name])
 
 
-def strip_nas_suffix_rule(c: str, pattern_suffix: str = "NAS", n: int = 3):
-    """The ERP id rule: when the id *ends* with NAS (ignoring case and trailing
-    spaces), its first ``n`` characters are removed; otherwise it is kept."""
-    col = F.col(c)
-    return F.when(match_key(col).endswith(pattern_suffix), F.substring(col, n + 1, 1 << 30)).otherwise(col)
-
-
 def silver_demographics(bronze: DataFrame, as_of=None) -> DataFrame:
     """Latest birth date per raw id, id prefix rule, future dates removed,
     gender standardised."""
     df = require_not_null(bronze, ["cid"])
     df = keep_latest(df, ["cid"], "bdate")
-    df = df.withColumns({
-        "cid": strip_nas_suffix_rule("cid"),
-        "bdate": F.when(F.col("bdate") <= as_of_date(as_of), F.col("bdate")),
-        "gen": standardize_gender("gen"),
-    })
+    df = strip_id_suffix_rule(df, "cid", "NAS", 3)
+    df = null_future_dates(df, ["bdate"], as_of)
+    df = decode_column(df, "gen", standardize_gender)
     return conform(stamp_load_time(df, as_of), SILVER_SCHEMAS[C.DEMOGRAPHICS.name])
 
 
@@ -117,7 +97,7 @@ def silver_locations(bronze: DataFrame, as_of=None) -> DataFrame:
     """One row per customer key that has a country; key and country trimmed."""
     df = require_not_null(bronze, ["cid", "cntry"])
     df = keep_one(df, ["cid"])
-    df = df.withColumns({"cid": trim_spaces("cid"), "cntry": trim_spaces("cntry")})
+    df = trim_columns(df, ["cid", "cntry"])
     return conform(stamp_load_time(df, as_of), SILVER_SCHEMAS[C.LOCATIONS.name])
 
 
@@ -125,10 +105,8 @@ def silver_categories(bronze: DataFrame, as_of=None) -> DataFrame:
     """One row per category id, text trimmed, maintenance flag standardised."""
     df = require_not_null(bronze, ["id"])
     df = keep_one(df, ["id"])
-    df = df.withColumns({
-        "id": trim_spaces("id"), "cat": trim_spaces("cat"), "subcat": trim_spaces("subcat"),
-        "maintenance": standardize_flag("maintenance"),
-    })
+    df = trim_columns(df, ["id", "cat", "subcat"])
+    df = decode_column(df, "maintenance", standardize_flag)
     return conform(stamp_load_time(df, as_of), SILVER_SCHEMAS[C.CATEGORIES.name])
 
 

@@ -32,7 +32,10 @@ from strata.sources.contracts import BRONZE_TABLES, TableContract
 # without being assembled.
 MAX_RECORD_CHARS = 4096
 
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# One field: a comma, then a quoted value (quotes doubled inside) or a run of
+# characters without commas and quotes.  Records are matched with a comma in
+# front, so every field match consumes its comma and none is empty.
+_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
 
 
 def extract_contract(file_name: Column) -> Column:
@@ -115,7 +118,8 @@ def parse_records(records: DataFrame, contract: TableContract) -> DataFrame:
     n = len(contract.columns)
     df = records.where(F.col("table_name") == contract.name).select(
         "file_name", "first_line", "too_long", "record",
-        F.regexp_extract_all(F.coalesce("record", F.lit("")), F.lit(_FIELD), 1).alias("__raw"))
+        F.regexp_extract_all(F.concat(F.lit(","), F.coalesce("record", F.lit(""))), F.lit(_FIELD), 1)
+        .alias("__raw"))
     df = df.select("*", F.transform("__raw", _unquote).alias("__vals"),
                    (F.array_join("__raw", ",") == F.col("record")).alias("__well_formed"))
     reason = (F.when(F.col("too_long") | F.col("record").isNull(), F.lit("record too long or unclosed quote"))

@@ -103,3 +103,13 @@ def test_quarantine_summary_counts_each_invalid_record(spark):
     summary = {(r.reason): r.n for r in q.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert sum(summary.values()) == 5
     assert summary["invalid cst_id"] == 1 and summary["invalid cst_create_date"] == 1
+
+
+def test_empty_first_and_last_fields(spark):
+    lines = lines_frame(spark, {CUST: [LINES[0], ",CK1,Ana,Roe,,F,2024-01-01\r", "2,CK2,,,,,\r", ',"",,,,,\r']})
+    cust = parse_tables(assemble_records(lines))[C.CUSTOMERS.name]
+    assert sorted((tuple(r) for r in valid_rows(cust, C.CUSTOMERS).collect()), key=repr) == sorted([
+        (None, "CK1", "Ana", "Roe", None, "F", dt.date(2024, 1, 1)),
+        (2, "CK2", None, None, None, None, None),
+        (None, None, None, None, None, None, None),
+    ], key=repr)

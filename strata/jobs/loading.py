@@ -36,17 +36,26 @@ def load_bronze(spark: SparkSession, lines: DataFrame, layer: str = BRONZE_LAYER
     return {c.name: st.replace(valid_rows(parsed[c.name], c), layer, c.name) for c in C.BRONZE_TABLES}
 
 
-def load_bronze_files(spark: SparkSession, source_dir: str, layer: str = BRONZE_LAYER) -> DataFrame:
+def load_bronze_files(spark: SparkSession, source_dir: str, layer: str = BRONZE_LAYER,
+                      multi_line: bool = False) -> DataFrame:
     """Load the delivered CSV extract files found under ``source_dir`` (by
     their file names) into the six Bronze tables with Spark's CSV source,
     replacing them; invalid records go to the quarantine table.  Returns each
-    table's valid record count."""
+    table's valid record count.
+
+    Files are read line by line, so large files split across tasks.  A quoted
+    value ending in a line break loses that break here (Spark's CSV source
+    keeps the rest of the record); ``multi_line`` reads files whole instead,
+    but then keeps the CR of CRLF line ends in the last field.  Deliveries
+    whose quoted values carry line breaks load exactly as lines through
+    :func:`load_bronze`, whose record assembly also spreads one file over
+    many tasks."""
     st = store(spark)
     files = find_extracts(spark, source_dir)
     tables, bad = {}, []
     for c in C.BRONZE_TABLES:
         if files[c.name]:
-            parsed = read_extract(spark, files[c.name], c)
+            parsed = read_extract(spark, files[c.name], c, multi_line=multi_line)
         else:
             parsed = spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in c.columns)).select(
                 "*", F.lit(None).cast("string").alias("raw_record"), F.lit(True).alias("is_valid"),

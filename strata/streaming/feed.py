@@ -24,8 +24,10 @@ from strata.sources import contracts as C
 FEED_STRUCT = ", ".join(f"{c} {t}" for c, t in C.FEED_SCHEMA.items())
 
 
-def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 32) -> DataFrame:
-    """The delivered feed files as a stream (schema fixed, never inferred)."""
+def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 128) -> DataFrame:
+    """The delivered feed files as a stream (schema fixed, never inferred).
+
+    ``files_per_batch`` bounds a micro-batch; results do not depend on it."""
     return (spark.readStream.schema(FEED_STRUCT).option("maxFilesPerTrigger", files_per_batch)
             .option("recursiveFileLookup", "true").parquet(landing))
 

@@ -104,7 +104,8 @@ def late_rows(feed: DataFrame) -> DataFrame:
         Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)).alias("__before"))
     joined = local.join(F.broadcast(earlier), F.col("__pid") == F.col("__opid"), "inner")
     prev_max = F.greatest("__prev_max", "__before")
-    lateness = F.unix_timestamp(prev_max.cast("timestamp")) - F.unix_timestamp(F.col("extracted_at").cast("timestamp"))
+    # Whole seconds between two zone-less times (no session time zone involved).
+    lateness = F.timestamp_diff("SECOND", F.col("extracted_at"), prev_max)
     out = joined.withColumn("lateness_seconds", lateness.cast("bigint"))
     return out.where(F.col("lateness_seconds") > 0).select(
         "feed_seq", "extract_file", "extracted_at", "lateness_seconds",

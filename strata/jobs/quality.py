@@ -104,7 +104,7 @@ def bronze_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_customers(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """Any ``n`` rows of the Bronze customer table (a spot check)."""
-    return _customers(spark, root).limit(n)
+    return Q.preview(_customers(spark, root), n)
 
 
 def sales_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:

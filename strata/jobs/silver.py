@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.jobs.common import AS_OF, bronze, store
-from strata.operators.quality import domain_conformance
+from strata.operators.quality import domain_conformance, row_counts
 from strata.plans import silver as S
 from strata.sources import contracts as C
 
@@ -52,9 +49,7 @@ def silver_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def labelled_counts(tables: list[tuple[str, DataFrame]], label_col: str, count_col: str) -> DataFrame:
     """One labelled row count per table, stacked (counts run as one Spark job)."""
-    parts = [df.agg(F.count(F.lit(1)).alias(count_col)).select(
-        F.lit(label).alias(label_col), F.col(count_col)) for label, df in tables]
-    return reduce(DataFrame.unionByName, parts)
+    return row_counts(tables, label_col, count_col)
 
 
 def refresh_silver(spark: SparkSession, bronze_tables: dict[str, DataFrame], as_of=AS_OF,

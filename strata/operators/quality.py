@@ -19,6 +19,21 @@ from strata.functions.text import char_length, is_blank, is_padded, match_key
 from strata.operators.history import key_columns
 
 
+def row_counts(tables: Sequence[tuple[str, DataFrame]], label_col: str = "table_name",
+               count_col: str = "row_count") -> DataFrame:
+    """One labelled row count per table, stacked; the counts run as one Spark
+    job (counts of Parquet tables read no column data)."""
+    parts = [df.agg(F.count(F.lit(1)).alias(count_col)).select(
+        F.lit(label).alias(label_col), F.col(count_col)) for label, df in tables]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
+    """Any ``n`` rows (a spot check); ordered first when ``order_by`` is given,
+    which makes the result repeatable."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def count_when(cond: Column) -> Column:
     """Conditional count that is NULL on an empty input (a SUM of 0/1)."""
     return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")

@@ -9,7 +9,6 @@ so the six loads are independent.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strata.functions import (decode_gender, decode_marital_status, describe_product_line,
                               standardize_flag, standardize_gender)

@@ -71,28 +71,56 @@ def customer_quality_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """The whole customer assessment in one result: every check's rows as
-    (check_name, metric, value, detail) so that one table holds them all."""
+    (check_name, metric, value, detail) so that one table holds them all.
+
+    The checks share work: completeness, string quality and the summary are
+    one aggregation over the table; duplicate keys, NULL keys and key issues
+    all come from one grouping by customer id; the two value frequencies are
+    one grouping each.  Four scans in all instead of eight.
+    """
     cust = _customers(spark, root)
-    parts = []
 
-    def long_form(name: str, df: DataFrame, key_cols: list[str]) -> DataFrame:
-        metrics = [c for c in df.columns if c not in key_cols and c != "check_type"]
+    def long_form(name: str, df: DataFrame, key_cols: list[str], metrics: list[str]) -> DataFrame:
         detail = (F.concat_ws(",", *[F.coalesce(F.col(k).cast("string"), F.lit("NULL")) for k in key_cols])
                   if key_cols else F.lit(None).cast("string"))
         return df.select(F.lit(name).alias("check_name"), detail.alias("detail"), F.explode(F.array(*[
             F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics
         ])).alias("m")).select("check_name", "m.metric", "m.value", "detail")
 
-    parts.append(long_form("duplicate_keys", Q.duplicate_keys(cust, ["cst_id"]), ["cst_id"]))
-    parts.append(long_form("null_keys", Q.null_keys(cust, "cst_id"), ["cst_id"]))
-    parts.append(long_form("key_issues", Q.key_issues(cust, "cst_id"), ["cst_id", "issue_type"]))
-    parts.append(long_form("completeness", customer_completeness(spark, root), []))
-    parts.append(long_form("gender_values", Q.value_frequencies(cust, "cst_gndr", "GENDER_VALUES"), ["cst_gndr"]))
-    parts.append(long_form("marital_values",
-                           Q.value_frequencies(cust, "cst_marital_status", "MARITAL_STATUS_VALUES"),
-                           ["cst_marital_status"]))
-    parts.append(long_form("string_quality", customer_string_quality(spark, root), []))
-    parts.append(long_form("quality_summary", customer_quality_summary(spark, root), []))
+    # One aggregation for every one-row check, unpivoted in place.
+    names = {"firstname": "cst_firstname", "lastname": "cst_lastname"}
+    combined = Q.one_row_checks(cust, CUSTOMER_NULL_COLUMNS, ["cst_firstname", "cst_lastname"], names,
+                                "cst_id", "cst_firstname")
+    one_row = {"completeness": list(CUSTOMER_NULL_COLUMNS) + ["total_records"],
+               "string_quality": [f"{p}_whitespace_issues" for p in names] + [f"empty_{p}" for p in names],
+               "quality_summary": ["total_records", "unique_customers", "duplicate_records", "null_primary_keys",
+                                   "incomplete_names", "data_uniqueness_pct", "data_quality_score_pct"]}
+    no_detail = F.lit(None).cast("string")
+    parts = [combined.select(F.explode(F.array(*[
+        F.struct(F.lit(check).alias("check_name"), F.lit(m).alias("metric"),
+                 F.col(m).cast("double").alias("value"), no_detail.alias("detail"))
+        for check, metrics in one_row.items() for m in metrics])).alias("r")).select("r.*")]
+
+    # One grouping by id for the three key checks, unpivoted in place.
+    per_id = cust.groupBy("cst_id").agg(F.count(F.lit(1)).alias("n")).where(
+        F.col("cst_id").isNull() | (F.col("n") > 1))
+    id_text = F.coalesce(F.col("cst_id").cast("string"), F.lit("NULL"))
+    issue = F.when(F.col("cst_id").isNull(), "NULL_PRIMARY_KEY").otherwise("DUPLICATE_PRIMARY_KEY")
+    n = F.col("n").cast("double")
+
+    def check_row(check: str, metric: str, detail):
+        return F.struct(F.lit(check).alias("check_name"), F.lit(metric).alias("metric"),
+                        n.alias("value"), detail.alias("detail"))
+
+    key_rows = F.array(
+        F.when(F.col("n") > 1, check_row("duplicate_keys", "duplicate_count", id_text)),
+        F.when(F.col("cst_id").isNull(), check_row("null_keys", "null_key_count", id_text)),
+        check_row("key_issues", "record_count", F.concat_ws(",", id_text, issue)))
+    parts.append(per_id.select(F.explode(key_rows).alias("r")).where(F.col("r").isNotNull()).select("r.*"))
+    parts.append(long_form("gender_values", Q.value_frequencies(cust, "cst_gndr", "GENDER_VALUES"),
+                           ["cst_gndr"], ["record_count"]))
+    parts.append(long_form("marital_values", Q.value_frequencies(cust, "cst_marital_status", "MARITAL_STATUS_VALUES"),
+                           ["cst_marital_status"], ["record_count"]))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -122,6 +122,30 @@ def quality_summary(df: DataFrame, key: str, name_col: str, check_type: str = "Q
     )
 
 
+def one_row_checks(df: DataFrame, null_columns: Mapping[str, str], blank_is_missing: Sequence[str],
+                   name_columns: Mapping[str, str], key: str, name_col: str) -> DataFrame:
+    """Completeness, string quality and the quality summary as one aggregation
+    (one scan), with the columns of all three reports."""
+    aggs = []
+    for out, c in null_columns.items():
+        missing = F.col(c).isNull() | (is_blank(c) if c in blank_is_missing else F.lit(False))
+        aggs.append(count_when(missing).alias(out))
+    for prefix, c in name_columns.items():
+        aggs.append(count_when(F.col(c).isNotNull() & (F.rtrim(c) != F.trim(c))).alias(f"{prefix}_whitespace_issues"))
+    for prefix, c in name_columns.items():
+        aggs.append(count_when(F.col(c).isNotNull() & is_blank(c)).alias(f"empty_{prefix}"))
+    aggs += [F.count(F.lit(1)).alias("total_records"),
+             F.count_distinct(key).alias("unique_customers"),
+             count_when(F.col(key).isNull()).alias("null_primary_keys"),
+             count_when(F.col(name_col).isNull() | is_blank(name_col)).alias("incomplete_names")]
+    dup = F.col("total_records") - F.col("unique_customers")
+    return df.agg(*aggs).select(
+        "*", dup.alias("duplicate_records"),
+        pct("unique_customers", "total_records").alias("data_uniqueness_pct"),
+        pct(F.col("total_records") - F.col("null_primary_keys") - dup - F.col("incomplete_names"),
+            "total_records").alias("data_quality_score_pct"))
+
+
 def domain_conformance(df: DataFrame, key: str, domains: Mapping[str, tuple[str, Sequence[str]]],
                        check_type: str) -> DataFrame:
     """Distinct keys, rows, and rows whose value lies in each allowed set."""

@@ -81,3 +81,24 @@ def test_key_scorecard_counts_exact_repeats(spark):
     r = Q.key_scorecard(df, "t", ["k"]).collect()[0]
     assert (r.total_records, r.null_key_rows, r.distinct_keys, r.duplicate_rows, r.exact_repeat_rows) == (4, 1, 1, 2, 1)
     assert r.key_quality_pct == 25.0
+
+
+def test_combined_assessment_matches_the_single_reports(spark, tmp_path):
+    from strata.jobs import quality
+    spark.createDataFrame(ROWS, SCHEMA).write.parquet(str(tmp_path / "crm_cust_info.parquet"))
+    got = {(r.check_name, r.metric, r.detail): r.value
+           for r in quality.customer_quality_checks(spark, str(tmp_path)).collect()}
+    assert got[("completeness", "null_cst_id", None)] == 2
+    assert got[("completeness", "null_empty_firstname", None)] == 2
+    assert got[("completeness", "total_records", None)] == 7
+    assert got[("string_quality", "firstname_whitespace_issues", None)] == 1
+    assert got[("quality_summary", "data_uniqueness_pct", None)] == 42.86
+    assert got[("quality_summary", "data_quality_score_pct", None)] == -14.29
+    assert got[("duplicate_keys", "duplicate_count", "1")] == 3
+    assert got[("duplicate_keys", "duplicate_count", "NULL")] == 2
+    assert got[("null_keys", "null_key_count", "NULL")] == 2
+    assert got[("key_issues", "record_count", "NULL,NULL_PRIMARY_KEY")] == 2
+    assert got[("key_issues", "record_count", "1,DUPLICATE_PRIMARY_KEY")] == 3
+    assert got[("gender_values", "record_count", "F")] == 3
+    assert got[("marital_values", "record_count", " S")] == 1
+    assert len(got) == 8 + 4 + 7 + 2 + 1 + 2 + 2 + 3

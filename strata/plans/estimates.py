@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import month_start
+from strata.session import checkpoint_dir
 
 REVENUE = "decimal(20,2)"
 
@@ -69,15 +70,21 @@ def basket_product_pairs(sales: DataFrame, min_orders: int = 5) -> DataFrame:
     """
     from pyspark.ml.fpm import FPGrowth
 
-    baskets = (sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
-               .groupBy("sls_ord_num").agg(F.array_sort(F.collect_set("sls_prd_key")).alias("items")))
-    all_orders = sales.where(F.col("sls_ord_num").isNotNull()).select("sls_ord_num").distinct()
-    n_orders = all_orders.count()
+    # Orders with their distinct product keys (a NULL key adds no item), computed
+    # once and checkpointed: the order count and every FP-growth pass read them.
+    checkpoint_dir(sales.sparkSession)
+    baskets = (sales.where(F.col("sls_ord_num").isNotNull())
+               .groupBy("sls_ord_num").agg(F.array_sort(F.collect_set("sls_prd_key")).alias("items"))
+               .checkpoint())
+    n_orders = baskets.count()
     if n_orders == 0:
         return sales.sparkSession.createDataFrame(
             [], "prd_key_a string, prd_key_b string, orders bigint, support double")
+    # Pattern growth is spread over as many partitions as a shuffle uses (by
+    # default FP-growth would follow the input's partitioning).
+    parts = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     model = FPGrowth(itemsCol="items", minSupport=(min_orders - 0.5) / n_orders,
-                     minConfidence=1.0).fit(baskets)
+                     minConfidence=1.0, numPartitions=parts).fit(baskets)
     pairs = model.freqItemsets.where(F.size("items") == 2)
     a, b = F.col("items")[0], F.col("items")[1]
     return pairs.select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strata.jobs.common import AS_OF, bronze, store
 from strata.jobs.gold import GOLD_LAYER, GOLD_OBJECTS, publish_gold
 from strata.jobs.silver import SILVER_LAYER, labelled_counts, refresh_silver
+from strata.plans import gold as G
 from strata.sources import contracts as C
 from strata.sources.csv_files import find_extracts, read_extract
 from strata.sources.extracts import assemble_records, parse_extracts, parse_tables, quarantine, valid_rows
@@ -81,21 +82,46 @@ def extract_quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records"), F.min("line_no").alias("first_line")))
 
 
+def input_fingerprint(df: DataFrame) -> str:
+    """Row count and an order-free hash of every row: the same input gives the
+    same fingerprint however it is partitioned."""
+    r = df.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*df.columns)).alias("h")).first()
+    return f"{r.n}-{r.h & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
 def warehouse_full_run(spark: SparkSession, root: str) -> DataFrame:
     """Bronze from the delivered lines, then Silver, then Gold; every table's rows.
 
-    Each layer is read back from storage by the next, so a stopped run can be
-    restarted from the layer that failed."""
-    bronze_tables = load_bronze(spark, bronze(spark, root, RAW_LINES))
-    silver_tables = refresh_silver(spark, bronze_tables, AS_OF)
-    gold = publish_gold(spark, silver_tables, bronze_tables, AS_OF)
+    Each layer is read back from storage by the next, and each finished layer
+    records the table versions it wrote under the input's fingerprint, so a
+    rerun after a stop skips the layers that finished and restarts from the
+    one that failed, yielding the same tables."""
+    st = store(spark)
+    lines = bronze(spark, root, RAW_LINES)
+    run = f"warehouse_full_run/{input_fingerprint(lines)}"
+
+    def layer(step: str, build, names) -> dict[str, DataFrame]:
+        done = st.finished_step(run, step)
+        if done is not None:
+            return {name: spark.read.parquet(path) for name, path in done.items()}
+        tables = build()
+        st.record_step(run, step, {name: st.current_path(step, name) for name in names})
+        return tables
+
+    names = [c.name for c in C.BRONZE_TABLES]
+    bronze_tables = layer(BRONZE_LAYER, lambda: load_bronze(spark, lines), names)
+    silver_tables = layer(SILVER_LAYER, lambda: refresh_silver(spark, bronze_tables, AS_OF), names)
+    stored = ["dim_customers", "dim_products", "fact_sales"]
+    gold_stored = layer(GOLD_LAYER, lambda: publish_gold(spark, silver_tables, bronze_tables, AS_OF), stored)
+    flat = G.widen_fact(gold_stored["fact_sales"], gold_stored["dim_customers"], gold_stored["dim_products"])
+    gold = {**gold_stored, "sales_flat": flat, "sales_summary": G.sales_summary(flat)}
     parts = [(BRONZE_LAYER, c.name, bronze_tables[c.name]) for c in C.BRONZE_TABLES]
     parts += [(SILVER_LAYER, c.name, silver_tables[c.name]) for c in C.BRONZE_TABLES]
     parts += [(GOLD_LAYER, n, gold[n]) for n in GOLD_OBJECTS]
     return reduce(DataFrame.unionByName, [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
-        for layer, name, df in parts])
+            F.lit(layer_name).alias("layer"), F.lit(name).alias("table_name"), "row_count")
+        for layer_name, name, df in parts])
 
 
 def incremental_extract_load(spark: SparkSession, landing: str, state: str) -> DataFrame:

@@ -41,6 +41,21 @@ class TableStore:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
+    # -- run manifests: which table versions a finished step produced --
+    def record_step(self, run: str, step: str, tables: dict[str, str]) -> None:
+        """Record that ``step`` of ``run`` finished, with the table versions it
+        wrote (a tiny JSON table, committed by Spark like any other)."""
+        rows = [(name, path) for name, path in tables.items()]
+        (self.spark.createDataFrame(rows, "table_name string, path string").coalesce(1)
+             .write.mode("overwrite").json(f"{self.root}/_runs/{run}/{step}"))
+
+    def finished_step(self, run: str, step: str) -> dict[str, str] | None:
+        """Table versions of a finished step, or ``None`` if it never finished."""
+        path = f"{self.root}/_runs/{run}/{step}"
+        if not self._exists(f"{path}/{_SUCCESS}"):
+            return None
+        return {r.table_name: r.path for r in self.spark.read.json(path).collect()}
+
     def _subdirs(self, path: str) -> list[str]:
         fs, p = self._fs(path)
         if not fs.exists(p):

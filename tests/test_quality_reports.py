@@ -102,3 +102,24 @@ def test_combined_assessment_matches_the_single_reports(spark, tmp_path):
     assert got[("gender_values", "record_count", "F")] == 3
     assert got[("marital_values", "record_count", " S")] == 1
     assert len(got) == 8 + 4 + 7 + 2 + 1 + 2 + 2 + 3
+
+
+def test_preview_returns_rows_of_the_table(spark, tmp_path):
+    from strata.jobs import quality
+    spark.createDataFrame(ROWS, SCHEMA).write.parquet(str(tmp_path / "crm_cust_info.parquet"))
+    rows = [tuple(r) for r in quality.preview_customers(spark, str(tmp_path)).collect()]
+    assert len(rows) == 5
+    remaining = list(ROWS)
+    for r in rows:
+        remaining.remove(r)          # each returned row is a table row, used at most once
+
+
+def test_layer_inventory_lists_the_bronze_tables_with_counts(spark):
+    from strata.jobs import quality
+    from tests.conftest import data_dir
+    root = data_dir("sf0.001")
+    inv = quality.layer_inventory(spark, root).collect()
+    assert [r.table_name for r in inv] == sorted(c.name for c in C.BRONZE_TABLES)
+    exp = {c.name: spark.read.parquet(f"{root}/{c.name}.parquet").count() for c in C.BRONZE_TABLES}
+    assert {r.table_name: r.row_count for r in inv} == exp
+    assert all(r.created_at is not None for r in inv)

@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings the library relies on: ANSI semantics (overflow is an error),
-# adaptive execution that re-plans joins from measured sizes and splits
-# skewed partitions, and UTC so that dates do not shift with the host zone.
+# adaptive execution that re-plans joins from measured sizes, coalesces small
+# shuffle partitions towards a target size and splits skewed ones, UTC so that
+# dates do not shift with the host zone, and RocksDB for streaming state (the
+# current-state stream keeps one row per order line, which outgrows memory).
 RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 WAREHOUSE_CONF = "strata.warehouse.dir"

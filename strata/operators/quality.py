@@ -3,7 +3,7 @@
 Each report is a single aggregation (partial aggregates on every task, one
 small final merge), so it scales with the table and never gathers rows on
 the driver.  The reports accept any table; the customer presets in
-``strata.plans.quality`` fix the columns and labels.
+``strata.jobs.quality`` fix the columns and labels.
 """
 
 from __future__ import annotations

@@ -96,7 +96,7 @@ def dormant_customers(sales: DataFrame, customers: DataFrame, reference: _dt.dat
     per = (dated_customer_lines(sales).groupBy("sls_cust_id")
            .agg(F.max("sls_order_dt").alias("last_order"), F.sum("sls_sales").alias("lifetime_revenue")))
     ref = F.lit(reference)
-    idle = per.where(F.col("last_order") < F.date_sub(ref, idle_days - 1))
+    idle = per.where(F.datediff(ref, F.col("last_order")) > idle_days)     # more than a year ago
     keys = customers.select(F.col("cst_id").alias("sls_cust_id"), "cst_key")
     return idle.join(keys, "sls_cust_id", "left").select(
         "sls_cust_id", "last_order", F.datediff(ref, "last_order").alias("days_since"),

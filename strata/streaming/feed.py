@@ -33,11 +33,14 @@ def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
 
 
 def feed_row_is_valid() -> F.Column:
-    """Rows a feed delivery must satisfy: delivery metadata present, a known change code."""
+    """Rows that satisfy the feed schema: the delivery metadata is present.
+
+    Content is not judged here: a change code other than I, U or D is kept in
+    the history (it counts as none of the three downstream)."""
     filled = F.lit(True)
     for c in ("feed_seq", "extract_file", "extracted_at", "change_type"):
         filled = filled & F.col(c).isNotNull()
-    return filled & F.upper(F.trim("change_type")).isin("I", "U", "D")
+    return filled
 
 
 def _run(query) -> None:

@@ -180,3 +180,15 @@ def test_history_as_of_picks_the_latest_version_not_after_the_day(spark):
         if r.cst_id is not None and r.cst_create_date is not None and r.cst_create_date <= day:
             best[r.cst_id] = max(best.get(r.cst_id, r.cst_create_date), r.cst_create_date)
     assert got == best
+
+
+def test_dormant_boundary_is_more_than_365_days(spark):
+    # Made-up lines: customer 1 last bought exactly 365 days before the reference date, 2 one day earlier.
+    sales = spark.createDataFrame([
+        ("O1", "P", 1, dt.date(2024, 1, 2), 10), ("O2", "P", 2, dt.date(2024, 1, 1), 20),
+        ("O3", "P", 2, dt.date(2020, 1, 1), 5), ("O4", "P", None, dt.date(2019, 1, 1), 1),
+    ], "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, sls_sales int") \
+        .withColumn("sls_sales", F.col("sls_sales").cast("decimal(10,2)"))
+    customers = spark.createDataFrame([(2, "CK2")], "cst_id bigint, cst_key string")
+    out = [tuple(r) for r in A.dormant_customers(sales, customers, dt.date(2025, 1, 1)).collect()]
+    assert out == [(2, dt.date(2024, 1, 1), 366, 25, "CK2")]

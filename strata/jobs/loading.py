@@ -33,8 +33,10 @@ def load_bronze(spark: SparkSession, lines: DataFrame, layer: str = BRONZE_LAYER
     # Records are assembled once and staged, then each table parses them.
     records = st.replace(assemble_records(lines), layer, RECORDS_TABLE)
     parsed = parse_tables(records)
-    st.replace(quarantine(parsed), layer, QUARANTINE_TABLE)
-    return {c.name: st.replace(valid_rows(parsed[c.name], c), layer, c.name) for c in C.BRONZE_TABLES}
+    st.ensure_layer(layer)
+    written = st.replace_many([(quarantine(parsed), layer, QUARANTINE_TABLE)]
+                              + [(valid_rows(parsed[c.name], c), layer, c.name) for c in C.BRONZE_TABLES], parallel=7)
+    return {c.name: written[c.name] for c in C.BRONZE_TABLES}
 
 
 def load_bronze_files(spark: SparkSession, source_dir: str, layer: str = BRONZE_LAYER,

@@ -56,8 +56,9 @@ def refresh_silver(spark: SparkSession, bronze_tables: dict[str, DataFrame], as_
                    layer: str = SILVER_LAYER) -> dict[str, DataFrame]:
     """Rebuild all six Silver tables; each becomes current only once written."""
     st = store(spark)
-    return {c.name: st.replace(S.SILVER_BUILDERS[c.name](bronze_tables[c.name], as_of), layer, c.name)
-            for c in C.BRONZE_TABLES}
+    st.ensure_layer(layer)
+    return st.replace_many([(S.SILVER_BUILDERS[c.name](bronze_tables[c.name], as_of), layer, c.name)
+                            for c in C.BRONZE_TABLES])
 
 
 def refresh_silver_layer(spark: SparkSession, root: str) -> DataFrame:

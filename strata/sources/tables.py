@@ -102,6 +102,17 @@ class TableStore:
             self.register(layer, table, target)
         return self.spark.read.parquet(target)
 
+    def replace_many(self, items: list[tuple[DataFrame, str, str]], parallel: int = 6) -> dict[str, DataFrame]:
+        """Replace several tables at once: each write is its own Spark job,
+        submitted from its own thread, so small tables do not leave the cluster
+        idle while they run one after another.  Each table still becomes
+        current only once its own write has committed."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(items)))) as pool:
+            futures = {table: pool.submit(self.replace, df, layer, table) for df, layer, table in items}
+            return {table: f.result() for table, f in futures.items()}
+
     # -- catalog --
     def ensure_layer(self, layer: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")

@@ -62,12 +62,15 @@ def publish_gold(spark: SparkSession, silver_tables: dict[str, DataFrame],
     The customer dimension reads the raw ERP extracts (``bronze_tables``),
     whose ids it normalises itself."""
     st = store(spark)
-    dim_c = st.replace(G.dim_customers(silver_tables[C.CUSTOMERS.name],
-                                       bronze_tables[C.DEMOGRAPHICS.name],
-                                       bronze_tables[C.LOCATIONS.name], as_of),
-                       layer, "dim_customers")
-    dim_p = st.replace(G.dim_products(silver_tables[C.PRODUCTS.name], silver_tables[C.CATEGORIES.name]),
-                       layer, "dim_products")
+    st.ensure_layer(layer)
+    # The two dimensions are independent and written together; the fact reads
+    # the stored dimensions.
+    dims = st.replace_many([
+        (G.dim_customers(silver_tables[C.CUSTOMERS.name], bronze_tables[C.DEMOGRAPHICS.name],
+                         bronze_tables[C.LOCATIONS.name], as_of), layer, "dim_customers"),
+        (G.dim_products(silver_tables[C.PRODUCTS.name], silver_tables[C.CATEGORIES.name]), layer, "dim_products"),
+    ])
+    dim_c, dim_p = dims["dim_customers"], dims["dim_products"]
     fact = st.replace(G.fact_sales(silver_tables[C.SALES.name], dim_c, dim_p), layer, "fact_sales")
     spark.sql(f"""CREATE OR REPLACE VIEW `{layer}`.sales_flat AS
         SELECT f.sls_ord_num, f.order_date, f.sales_amount, f.quantity, f.price, f.cst_id,

@@ -138,6 +138,24 @@ def test_identity_resolution_matches_union_find(spark):
     for members in groups.values():
         for i in members:
             assert out[i].cluster_id == min(members) and out[i].cluster_size == len(members)
+    # ERP rows reached by each identity: rows whose normalised id is one of its keys.
+    keys_of = collections.defaultdict(set)
+    for r in cust:
+        if r.cst_id is not None and r.cst_key is not None:
+            keys_of[find(("id", r.cst_id))].add(r.cst_key.strip(" ").upper())
+
+    def norm_demo(cid):
+        k = cid.strip(" ").upper()
+        return k[3:] if k.startswith("NAS") else k
+
+    demo = collections.Counter(norm_demo(r.cid) for r in read_table(spark, root, "erp_cust_demographics").collect()
+                               if r.cid is not None)
+    loc = collections.Counter(r.cid.strip(" ").upper() for r in read_table(spark, root, "erp_cust_location").collect()
+                              if r.cid is not None)
+    for i in ids:
+        keys = keys_of.get(find(("id", i)), set())
+        assert out[i].demographics_rows == sum(demo[k] for k in keys)
+        assert out[i].location_rows == sum(loc[k] for k in keys)
 
 
 def test_merged_history_equals_full_history(spark):

@@ -92,3 +92,21 @@ def test_merge_is_idempotent(spark):
     once = FD.merge_into_silver(base, feed, dt.datetime(2025, 1, 1))
     twice = FD.merge_into_silver(once, feed, dt.datetime(2025, 1, 1))
     assert rows(once) == rows(twice)
+
+
+def test_watermark_windows_equal_batch_sums_when_nothing_is_late(spark, feed, files):
+    from strata.plans.silver import cleanse_sales_values
+    from strata.streaming import feed as SF
+    tmp = tempfile.mkdtemp(prefix="wm-")
+    landing, state = os.path.join(tmp, "landing"), os.path.join(tmp, "state")
+    land(feed, landing, files)
+    # Rows arrive at most 20 days late, so a 30-day watermark drops none of them.
+    SF.windowed_revenue_stream(spark, landing, f"{state}/w", f"{state}/ck", delay="30 days")
+    emitted = {r.window_start: (r.revenue, r.lines) for r in spark.read.parquet(f"{state}/w").collect()}
+    batch = (cleanse_sales_values(feed.where(FD.change_code().isin("I", "U")))
+             .groupBy(F.date_trunc("hour", "extracted_at").cast("timestamp_ntz").alias("w"))
+             .agg(F.sum("sls_sales").alias("revenue"), F.count(F.lit(1)).alias("lines")))
+    expected = {r.w: (r.revenue, r.lines) for r in batch.collect()}
+    assert emitted
+    for start, value in emitted.items():
+        assert expected[start] == value

@@ -52,9 +52,6 @@ def current_lines(deciding: DataFrame) -> DataFrame:
     return cleanse_sales_values(live)
 
 
-STATE_COLUMNS = SALES_COLUMNS + ["last_feed_seq", "last_extracted_at"]
-
-
 def current_state(feed: DataFrame) -> DataFrame:
     """Current cleansed state of every line in the feed."""
     df = current_lines(deciding_changes(feed))

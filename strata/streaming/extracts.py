@@ -11,6 +11,8 @@ neither loads a file twice nor skips one.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,23 +32,28 @@ def load_extract_stream(spark: SparkSession, landing: str, state: str, files_per
         records_path = f"{state}/records/batch_id={batch_id}"
         assemble_records(batch).write.mode("overwrite").parquet(records_path)
         parsed = parse_tables(spark.read.parquet(records_path))
-        counts = []
+        # Valid rows, quarantined rows and per-file counts of every table are
+        # written concurrently (one Spark job each, each folder named by the
+        # batch id so a replayed batch overwrites its own output).
+        writes = []
         for c in C.BRONZE_TABLES:
-            p = parsed[c.name].persist()
-            valid_rows(p, c).write.mode("overwrite").parquet(f"{state}/bronze/{c.name}/batch_id={batch_id}")
-            invalid_rows(p).withColumn("table_name", F.lit(c.name)).write.mode("overwrite").parquet(
-                f"{state}/quarantine/{c.name}/batch_id={batch_id}")
-            counts.append(p.groupBy("file_name").agg(
-                F.count_if("is_valid").alias("valid_records"),
-                F.count_if(~F.col("is_valid")).alias("invalid_records"))
-                .withColumn("target_table", F.lit(c.name)))
-            p.unpersist()
-        files = batch.select("file_name").distinct()
-        per_file = files.join(_union(counts), "file_name", "left")
-        per_file.select("file_name", "target_table",
-                        F.coalesce("valid_records", F.lit(0).cast("bigint")).alias("valid_records"),
-                        F.coalesce("invalid_records", F.lit(0).cast("bigint")).alias("invalid_records")) \
-            .write.mode("overwrite").parquet(f"{state}/file_counts/batch_id={batch_id}")
+            p = parsed[c.name]
+            writes.append((valid_rows(p, c), f"{state}/bronze/{c.name}/batch_id={batch_id}"))
+            writes.append((invalid_rows(p).withColumn("table_name", F.lit(c.name)),
+                           f"{state}/quarantine/{c.name}/batch_id={batch_id}"))
+        counts = _union([parsed[c.name].groupBy("file_name").agg(
+            F.count_if("is_valid").alias("valid_records"),
+            F.count_if(~F.col("is_valid")).alias("invalid_records")).withColumn("target_table", F.lit(c.name))
+            for c in C.BRONZE_TABLES])
+        per_file = batch.select("file_name").distinct().join(counts, "file_name", "left").select(
+            "file_name", "target_table",
+            F.coalesce("valid_records", F.lit(0).cast("bigint")).alias("valid_records"),
+            F.coalesce("invalid_records", F.lit(0).cast("bigint")).alias("invalid_records"))
+        writes.append((per_file, f"{state}/file_counts/batch_id={batch_id}"))
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            for f in [pool.submit(lambda d, path: d.write.mode("overwrite").parquet(path), d, path)
+                      for d, path in writes]:
+                f.result()
 
     q = (stream.writeStream.foreachBatch(load).option("checkpointLocation", f"{state}/_checkpoint")
          .trigger(availableNow=True).start())

@@ -58,10 +58,18 @@ def feed_append_bronze_sales(spark: SparkSession, landing: str, state: str) -> D
     return SF.feed_file_summary(spark.read.parquet(f"{state}/history"))
 
 
+CURRENT_SALES_TABLE = "crm_sales_current"
+
+
 def stream_feed_silver_sales(spark: SparkSession, landing: str, state: str) -> DataFrame:
-    """Stream delivered feed files into the current state of every line."""
+    """Stream delivered feed files into the current state of every line.
+
+    The stream appends each micro-batch's changed lines to a change log; the
+    run then publishes the compacted current state as the Silver table
+    ``crm_sales_current`` (a new version per run) and returns it."""
     SF.maintain_current_state(spark, landing, f"{state}/changes", f"{state}/_checkpoint")
-    return SF.current_state_table(spark.read.parquet(f"{state}/changes"))
+    current = SF.current_state_table(spark.read.parquet(f"{state}/changes"))
+    return store(spark).replace(current, SILVER_LAYER, CURRENT_SALES_TABLE)
 
 
 def feed_daily_change_counts(spark: SparkSession, landing: str, state: str) -> DataFrame:

@@ -51,11 +51,16 @@ def merge_feed(spark: SparkSession, feed: DataFrame, as_of=AS_OF) -> DataFrame:
     return st.replace(FD.merge_into_silver(current, feed, as_of), SILVER_LAYER, C.SALES.name)
 
 
+HISTORY_TABLE = "crm_sales_feed_history"
+
+
 def feed_append_bronze_sales(spark: SparkSession, landing: str, state: str) -> DataFrame:
     """Stream delivered feed files into the append-only Bronze history and
-    report what each file added."""
+    report what each file added.  The history is also the catalog table
+    ``bronze.crm_sales_feed_history`` (reads follow the sink's commit log)."""
     SF.append_feed_history(spark, landing, f"{state}/history", f"{state}/quarantine", f"{state}/_checkpoints")
-    return SF.feed_file_summary(spark.read.parquet(f"{state}/history"))
+    store(spark).register("bronze", HISTORY_TABLE, f"{state}/history")
+    return SF.feed_file_summary(spark.table(f"bronze.{HISTORY_TABLE}"))
 
 
 CURRENT_SALES_TABLE = "crm_sales_current"

@@ -6,13 +6,18 @@ import functools
 import heapq
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from strata.llm.words import slices
+
 CAPACITY = 4096
 GROUP_TOKENS = 1 << 22
 _CACHED_WORDS = 1 << 20
+_JOINED_WORDS = 64
+_WORD_END = "</w>"
 _ID_BYTES = 4
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
@@ -53,27 +58,50 @@ class _Encoder:
     """Token ids of texts as little-endian bytes, with the ids of known words kept.
 
     The tokenizer never joins words across white space, so a text's ids are
-    those of its words in a row.
+    those of its words in a row.  It marks the token that ends a run of letters,
+    so words of letters alone can be encoded many at once and told apart again.
     """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_str(tokenizer), {}
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(_WORD_END)]] = True
 
-    def __call__(self, text: bytes) -> bytes:
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
         # Folding A-Z first saves entries; it would turn other text into special tokens.
-        words = (text if b"<|" in text else text.lower()).split()
-        try:
-            return b"".join([self.known[w] for w in words])
-        except KeyError:
-            pass
+        words = [(text if b"<|" in text else text.lower()).split() for text in texts]
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.known.update((w, b"".join(i.to_bytes(_ID_BYTES, "little") for i in e.ids)) for w, e in zip(new, found))
-        return b"".join([self.known[w] for w in words])
+        self._learn(set().union(*words).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+
+    def _learn(self, words: set[bytes]) -> None:
+        # A comma or full stop after a plain letter or digit is a token of its own.
+        marked = {w for w in words if w[-1] in b",." and w[-2:-1].isalnum()}
+        cores = (words - marked).union((w[:-1] for w in marked), (b",", b".")).difference(self.known)
+        new = [(w, w.decode()) for w in cores]
+        letters = [pair for pair in new if pair[1].isalpha()]
+        for i in range(0, len(letters), _JOINED_WORDS):
+            some = letters[i:i + _JOINED_WORDS]
+            ids = np.array(self._ids([" ".join(w for _, w in some)])[0], "<u4")
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            if len(ends) != len(some):  # normalising took a word apart
+                new += some
+                continue
+            data, at = ids.tobytes(), 0
+            for (word, _), end in zip(some, (_ID_BYTES * ends).tolist()):
+                self.known[word] = data[at:end]
+                at = end
+        rest = [pair for pair in new if pair[0] not in self.known]
+        for (word, _), ids in zip(rest, self._ids([w for _, w in rest])):
+            self.known[word] = np.array(ids, "<u4").tobytes()
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @functools.lru_cache(maxsize=1)
@@ -113,18 +141,18 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACIT
                 columns = zip(*pieces[i:i + 4096])
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES)], _NAMES)
 
-        for batch in batches:
-            for name, text in zip(batch.column(0), batch.column(1)):
-                value = text.as_buffer() if text.is_valid else None
-                names.append(name.as_py())
-                ids.append(encode(value.to_pybytes() if value else b"") + end)
-                held += len(ids[-1]) // _ID_BYTES
-                if held >= group_tokens:
-                    yield from flush()
-                    names, ids, held = [], [], 0
+        for batch in slices(batches, "text"):
+            names += batch.column("id").to_pylist()
+            found = encode([text or b"" for text in batch.column("text").to_pylist()])
+            ids += [tokens + end for tokens in found]
+            held += sum(map(len, found)) // _ID_BYTES
+            if held >= group_tokens:
+                yield from flush()
+                names, ids, held = [], [], 0
         yield from flush()
 
-    return docs.select(docs[id_column].cast("long"), docs[text_column].cast("binary")).mapInArrow(pack, PIECES)
+    return (docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].cast("binary").alias("text"))
+            .mapInArrow(pack, PIECES))
 
 
 _NAMES = [field.split()[0] for field in PIECES.split(", ")]

@@ -39,9 +39,10 @@ def repaired_price(sales: ColumnOrName, qty: ColumnOrName, price: ColumnOrName)
 def pct(numerator: ColumnOrName, denominator: ColumnOrName, scale: int = 2) -> Column:
     """``numerator / denominator x 100`` rounded half away from zero, as a double.
 
-    Computed in decimal arithmetic so that exact halves round as written;
-    NULL when the denominator is 0 or NULL.
+    Rounded once, by integer division: a quotient of limited digits that is
+    rounded again would lift values just below a half.  NULL when the
+    denominator is 0 or NULL.
     """
-    n = col(numerator).cast("decimal(38,6)")
-    d = col(denominator).cast("decimal(38,6)")
-    return F.round(F.try_divide(n * 100, d), scale).cast("double")
+    n, d = (col(c).cast("decimal(28,6)") for c in (numerator, denominator))
+    units = F.call_function("div", F.abs(n) * (2 * 100 * 10**scale) + F.abs(d), F.nullif(F.abs(d) * 2, F.lit(0)))
+    return (F.signum(n) * F.signum(d) * units / 10**scale).cast("double")

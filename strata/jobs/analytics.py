@@ -156,7 +156,7 @@ def stratified_sales_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Units forecast per category for the next three months."""
-    return E.monthly_demand_forecast(sales_flat_from(spark, root))
+    return E.monthly_demand_forecast(sales_flat_from(spark, root), REFERENCE_DATE)
 
 
 def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:

@@ -39,8 +39,8 @@ def dim_products(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
     """Sales fact with customer and product keys."""
-    return G.fact_sales(common.sales(spark, root), dim_customers_from(spark, root),
-                        dim_products_from(spark, root))
+    return G.fact_sales(common.sales(spark, root), common.customers(spark, root),
+                        G.current_products(common.products(spark, root)))
 
 
 def sales_flat(spark: SparkSession, root: str) -> DataFrame:

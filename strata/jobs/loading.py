@@ -14,6 +14,7 @@ from strata.plans import gold as G
 from strata.sources import contracts as C
 from strata.sources.csv_files import find_extracts, read_extract
 from strata.sources.extracts import assemble_records, parse_extracts, parse_tables, quarantine, valid_rows
+from strata.sources.shared import stored
 from strata.streaming import extracts as SX
 
 BRONZE_LAYER = "bronze"
@@ -40,25 +41,23 @@ def load_bronze(spark: SparkSession, lines: DataFrame, layer: str = BRONZE_LAYER
 
 
 def load_bronze_files(spark: SparkSession, source_dir: str, layer: str = BRONZE_LAYER,
-                      multi_line: bool = False) -> DataFrame:
+                      multi_line: bool = True) -> DataFrame:
     """Load the delivered CSV extract files found under ``source_dir`` (by
     their file names) into the six Bronze tables with Spark's CSV source,
     replacing them; invalid records go to the quarantine table.  Returns each
     table's valid record count.
 
-    Files are read line by line, so large files split across tasks.  A quoted
-    value ending in a line break loses that break here (Spark's CSV source
-    keeps the rest of the record); ``multi_line`` reads files whole instead,
-    but then keeps the CR of CRLF line ends in the last field.  Deliveries
-    whose quoted values carry line breaks load exactly as lines through
-    :func:`load_bronze`, whose record assembly also spreads one file over
-    many tasks."""
+    Each extract is read and judged once; what is valid and what isn't are then
+    two parts of one stored result, so no record can miss both.  A file goes to
+    one task, as quoted values may hold line breaks; without such values,
+    ``multi_line=False`` splits large files.  One huge file with them loads in
+    parallel as lines through :func:`load_bronze`."""
     st = store(spark)
     files = find_extracts(spark, source_dir)
     tables, bad = {}, []
     for c in C.BRONZE_TABLES:
         if files[c.name]:
-            parsed = read_extract(spark, files[c.name], c, multi_line=multi_line)
+            parsed = stored(read_extract(spark, files[c.name], c, multi_line=multi_line), c.name)
         else:
             parsed = spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in c.columns)).select(
                 "*", F.lit(None).cast("string").alias("raw_record"), F.lit(True).alias("is_valid"),
@@ -95,12 +94,15 @@ def warehouse_full_run(spark: SparkSession, root: str) -> DataFrame:
     """Bronze from the delivered lines, then Silver, then Gold; every table's rows.
 
     Each layer is read back from storage by the next, and each finished layer
-    records the table versions it wrote under the input's fingerprint, so a
-    rerun after a stop skips the layers that finished and restarts from the
-    one that failed, yielding the same tables."""
+    records the table versions it wrote under the input's fingerprint.  A run
+    after a stop skips the layers that finished; a run after a complete one
+    writes all layers anew."""
     st = store(spark)
     lines = bronze(spark, root, RAW_LINES)
-    run = f"warehouse_full_run/{input_fingerprint(lines)}"
+    runs, attempt = f"warehouse_full_run/{input_fingerprint(lines)}", 0
+    while st.finished_step(f"{runs}/{attempt}", GOLD_LAYER) is not None:
+        attempt += 1
+    run = f"{runs}/{attempt}"
 
     def layer(step: str, build, names) -> dict[str, DataFrame]:
         done = st.finished_step(run, step)
@@ -113,8 +115,8 @@ def warehouse_full_run(spark: SparkSession, root: str) -> DataFrame:
     names = [c.name for c in C.BRONZE_TABLES]
     bronze_tables = layer(BRONZE_LAYER, lambda: load_bronze(spark, lines), names)
     silver_tables = layer(SILVER_LAYER, lambda: refresh_silver(spark, bronze_tables, AS_OF), names)
-    stored = ["dim_customers", "dim_products", "fact_sales"]
-    gold_stored = layer(GOLD_LAYER, lambda: publish_gold(spark, silver_tables, bronze_tables, AS_OF), stored)
+    published = ["dim_customers", "dim_products", "fact_sales"]
+    gold_stored = layer(GOLD_LAYER, lambda: publish_gold(spark, silver_tables, bronze_tables, AS_OF), published)
     flat = G.widen_fact(gold_stored["fact_sales"], gold_stored["dim_customers"], gold_stored["dim_products"])
     gold = {**gold_stored, "sales_flat": flat, "sales_summary": G.sales_summary(flat)}
     parts = [(BRONZE_LAYER, c.name, bronze_tables[c.name]) for c in C.BRONZE_TABLES]

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from strata.functions import parse_yyyymmdd
 from strata.functions.text import match_key
-from strata.jobs.common import bronze, store
-from strata.jobs.silver import labelled_counts
+from strata.jobs.common import AS_OF, bronze
+from strata.jobs.silver import SILVER_LAYER, labelled_counts, refresh_silver
 from strata.operators import quality as Q
+from strata.plans.silver import SILVER_BUILDERS
 from strata.sources import contracts as C
 from strata.sources.tables import catalog_created_at
 
@@ -188,21 +189,24 @@ def oversize_text_values(spark: SparkSession, root: str) -> DataFrame:
         for c in C.BRONZE_TABLES])
 
 
-def layer_inventory(spark: SparkSession, root: str, layer: str = "bronze") -> DataFrame:
-    """Register the given Bronze tables in the layer's catalog database, then
-    list the layer's tables with creation time and row count, by name."""
-    st = store(spark)
-    for c in C.BRONZE_TABLES:
-        st.register(layer, c.name, f"{root.rstrip('/')}/{c.name}.parquet")
-    return table_inventory(spark, layer)
-
-
-def table_inventory(spark: SparkSession, layer: str) -> DataFrame:
-    """Tables of a catalog database with creation time and row count."""
-    names = sorted(t.name for t in spark.catalog.listTables(layer) if not t.isTemporary)
-    created = {n: catalog_created_at(spark, f"`{layer}`.`{n}`") for n in names}
-    meta = spark.createDataFrame([(n, created[n]) for n in names],
-                                 "table_name string, created_at timestamp_ntz")
-    counts = labelled_counts([(n, spark.table(f"`{layer}`.`{n}`")) for n in names],
-                             "table_name", "row_count")
-    return meta.join(counts, "table_name", "inner").orderBy("table_name")
+def layer_inventory(spark: SparkSession, layer: str) -> DataFrame:
+    """The source tables that a layer's catalog database holds, by name, with
+    creation time and row count.  Only reads the catalog; other jobs' tables in
+    the layer are not listed."""
+    names = sorted(c.name for c in C.BRONZE_TABLES if spark.catalog.tableExists(f"{layer}.{c.name}"))
+    created = [(n, catalog_created_at(spark, f"`{layer}`.`{n}`")) for n in names]
+    meta = spark.createDataFrame(created, "table_name string, created_at timestamp_ntz")
+    if not names:
+        return meta.withColumn("row_count", F.lit(0).cast("bigint"))
+    counts = labelled_counts([(n, spark.table(f"`{layer}`.`{n}`")) for n in names], "table_name", "row_count")
+    return meta.join(counts, "table_name").orderBy("table_name")
+
+
+def silver_layer_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the Silver layer, then list its tables with creation time, row
+    count and whether their columns are those that the cleansing declares."""
+    refresh_silver(spark, {c.name: bronze(spark, root, c.name) for c in C.BRONZE_TABLES})
+    declared = [(c.name, spark.table(f"`{SILVER_LAYER}`.`{c.name}`").dtypes
+                 == SILVER_BUILDERS[c.name](spark.createDataFrame([], c.struct), AS_OF).dtypes) for c in C.BRONZE_TABLES]
+    return (layer_inventory(spark, SILVER_LAYER)
+            .join(spark.createDataFrame(declared, "table_name string, schema_as_declared boolean"), "table_name").orderBy("table_name"))

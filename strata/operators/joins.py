@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and the as-of join."""
+"""The as-of join."""
 
 from __future__ import annotations
 
@@ -7,20 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast by :func:`broadcast_if_small`.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it is proven to hold at most
-    ``max_rows`` rows (a bounded count: at most ``max_rows + 1`` rows are
-    read).  Larger sides are left to the planner, where adaptive execution
-    picks the join from measured sizes."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def asof_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
               left_time: str, right_time: str, right_cols: Sequence[str]) -> DataFrame:
     """Attach to each left row the right row with the same key and the latest

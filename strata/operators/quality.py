@@ -181,9 +181,11 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         F.count(v).alias("distinct_count"),
     )
     order = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(c), F.lit(i))])
-    return out.select(
+    # An empty table has no values, but its columns are listed all the same.
+    every = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return every.join(out, "column_name", "left").select(
         F.lit(table_name).alias("table_name"), "column_name",
-        *[F.col(c).cast("bigint").alias(c) for c in
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
           ("total_rows", "null_count", "blank_count", "padded_count", "distinct_count")],
     ).orderBy(order[F.col("column_name")])
 

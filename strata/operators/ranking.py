@@ -4,7 +4,7 @@ A window with no partition (or a partition as large as the table) runs in a
 single task.  :func:`running_sum` instead range-partitions the rows on the
 ordering, sums within each range partition, and adds the totals of the
 earlier partitions (a table with one row per partition, which is small and
-bounded by the partition count, so it is broadcast).
+bounded by the partition count; the join with it is planned from its size).
 """
 
 from __future__ import annotations
@@ -14,16 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.joins import BROADCAST_MAX_ROWS
 from strata.session import checkpoint_dir
 
 _PID = "__pid"
 
 
-def _at_most(df: DataFrame, n: int) -> bool:
-    return n > 0 and df.limit(n + 1).count() <= n
-
-
 def range_partitioned(df: DataFrame, sort_cols: Sequence, n: int) -> DataFrame:
     """Rows range-partitioned on ``sort_cols`` into ``n`` partitions, each
     tagged with its partition id, and checkpointed.
@@ -39,8 +34,7 @@ def range_partitioned(df: DataFrame, sort_cols: Sequence, n: int) -> DataFrame:
 
 
 def running_sum_in_parts(parts: DataFrame, order_cols: Sequence[str], value: Column, out: str,
-                         group_cols: Sequence[str] = (), inclusive: bool = True,
-                         broadcast_offsets: bool = True) -> DataFrame:
+                         group_cols: Sequence[str] = (), inclusive: bool = True) -> DataFrame:
     """:func:`running_sum` over rows already produced by
     :func:`range_partitioned` on ``(*group_cols, *order_cols)``; the partition
     id column is kept, so several running sums can share one partitioning."""
@@ -57,8 +51,6 @@ def running_sum_in_parts(parts: DataFrame, order_cols: Sequence[str], value: Col
     offsets = totals.select(F.col(_PID).alias("__opid"),
                             *[F.col(g).alias(a) for g, a in zip(group_cols, gnames)],
                             F.coalesce(F.sum("__total").over(off_w), F.lit(0)).alias("__offset"))
-    if broadcast_offsets:
-        offsets = F.broadcast(offsets)
     cond = F.col(_PID) == F.col("__opid")
     for g, a in zip(group_cols, gnames):
         cond = cond & F.col(g).eqNullSafe(F.col(a))
@@ -68,16 +60,6 @@ def running_sum_in_parts(parts: DataFrame, order_cols: Sequence[str], value: Col
     return local.join(offsets, cond, "inner").select(*cols, total.alias(out))
 
 
-def offsets_fit_broadcast(df: DataFrame, group_cols: Sequence[str], n: int) -> bool:
-    """Whether the per-(partition, group) offsets are provably small.
-
-    Groups are contiguous in the range order, so there are at most
-    ``groups + n - 1`` (partition, group) pairs: ``n`` without groups, and
-    otherwise bounded by a count of the distinct groups (a scan of the group
-    columns only)."""
-    return not group_cols or _at_most(df.select(*group_cols).distinct(), BROADCAST_MAX_ROWS - n)
-
-
 def running_sum(df: DataFrame, order_cols: Sequence[str], value: Column, out: str,
                 group_cols: Sequence[str] = (), inclusive: bool = True,
                 partitions: int | None = None) -> DataFrame:
@@ -89,16 +71,10 @@ def running_sum(df: DataFrame, order_cols: Sequence[str], value: Column, out: st
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [*group_cols, *order_cols]
     parts = range_partitioned(df, [F.col(c).asc_nulls_first() for c in sort_cols], n)
-    out_df = running_sum_in_parts(parts, order_cols, value, out, group_cols, inclusive,
-                                  offsets_fit_broadcast(df, group_cols, n))
+    out_df = running_sum_in_parts(parts, order_cols, value, out, group_cols, inclusive)
     return out_df.drop(_PID)
 
 
-# Distinct values up to this many are ranked in one task (a proven bound);
-# more go through the distributed running sum.
-SMALL_HISTOGRAM = 100_000
-
-
 def count_strictly_below(df: DataFrame, value_col: str, out: str, descending: bool = False) -> DataFrame:
     """Per row, how many rows have a strictly smaller ``value_col`` (strictly
     greater when ``descending``).  Works on the distinct values, so equal
@@ -106,9 +82,5 @@ def count_strictly_below(df: DataFrame, value_col: str, out: str, descending: bo
     hist = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("__n"))
     order_val = F.col(value_col)
     keyed = hist.withColumn("__ord", -order_val if descending else order_val)
-    if _at_most(hist, SMALL_HISTOGRAM):
-        w = Window.orderBy("__ord").rowsBetween(Window.unboundedPreceding, -1)
-        below = keyed.select(value_col, F.coalesce(F.sum("__n").over(w), F.lit(0)).alias(out))
-        return df.join(F.broadcast(below), value_col, "inner")
     below = running_sum(keyed, ["__ord"], F.col("__n"), out, inclusive=False).drop("__ord", "__n")
     return df.join(below, value_col, "inner")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from strata.functions import (decode_gender, decode_marital_status, erp_customer_key, normalized_key,
                               trim_spaces)
+from strata.operators.components import connected_components
 from strata.operators.history import first_per_group, tiebreak
-from strata.session import checkpoint_dir
 
 SCD2_COLUMNS = ["cst_id", "valid_from", "valid_to", "is_current", "cst_key", "first_name", "last_name",
                 "marital_status", "gender"]
@@ -70,34 +70,17 @@ def _links(bronze_customers: DataFrame) -> DataFrame:
             .select("cst_id", normalized_key("cst_key").alias("key")).distinct())
 
 
-def connected_ids(spark: SparkSession, links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest id of each connected group of ids, ids being linked through
-    shared keys (label propagation on DataFrames).
-
-    Each round moves every id to the smallest label among the ids sharing
-    one of its keys; it stops when no label changes.  Labels are checkpointed
-    each round (to the cluster's checkpoint folder) so the lineage stays
-    short however many rounds a long chain needs.
-    """
-    checkpoint_dir(spark)
-    labels = links.select("cst_id").distinct().withColumn("label", F.col("cst_id"))
-    for _ in range(max_rounds):
-        key_label = links.join(labels, "cst_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        new = (links.join(key_label, "key").groupBy("cst_id").agg(F.min("key_label").alias("new_label"))
-               .join(labels, "cst_id")
-               .select("cst_id", F.least("label", "new_label").alias("label"),
-                       (F.col("new_label") < F.col("label")).alias("changed")))
-        new = new.checkpoint()
-        if new.where("changed").limit(1).count() == 0:
-            return new.select("cst_id", "label")
-        labels = new.select("cst_id", "label")
-    raise RuntimeError("identity resolution did not converge")
+def connected_ids(links: DataFrame) -> DataFrame:
+    """Smallest id of each group of ids that shared keys connect, chains included."""
+    first = links.groupBy("key").agg(F.min("cst_id").alias("first"))
+    found = connected_components(links.join(first, "key"), "cst_id", "first")
+    return found.select(F.col("node").alias("cst_id"), F.col("component").alias("label"))
 
 
 def customer_identity_resolution(spark: SparkSession, bronze_customers: DataFrame,
                                  demographics: DataFrame, locations: DataFrame) -> DataFrame:
     links = _links(bronze_customers)
-    labels = connected_ids(spark, links)
+    labels = connected_ids(links)
     ids = bronze_customers.where(F.col("cst_id").isNotNull()).select("cst_id").distinct()
     clusters = ids.join(labels, "cst_id", "left").select(
         "cst_id", F.coalesce("label", "cst_id").alias("cluster_id"))

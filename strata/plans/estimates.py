@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import month_start
-from strata.session import checkpoint_dir
 
 REVENUE = "decimal(20,2)"
 
@@ -46,77 +47,55 @@ def frequent_products(sales: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def stratified_sample(sales: DataFrame, fraction: float = 0.01, seed: int = 42,
                       stratum: str = "order_month") -> DataFrame:
-    """A reproducible ``fraction`` of the lines of every order month.
+    """A reproducible ``fraction`` of the lines of every order month, one at least.
 
-    Each line is kept when a hash of its whole content (and the seed) falls
-    below the fraction, so every month keeps about ``fraction`` of its lines,
-    the same lines are drawn whatever the partitioning, and no stratum is
-    gathered in one task.  Lines without an order date form their own
-    stratum.
+    A line is kept when a hash of its whole content (and the seed) falls below
+    the fraction, or is its month's least.  The same lines are drawn whatever
+    the partitioning, and no month is gathered in one task.  Lines without an
+    order date form their own stratum.
     """
-    cols = [F.col(c) for c in sales.columns]
     buckets = 1_000_000
-    h = F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(buckets))
-    return (sales.withColumn(stratum, month_start("sls_order_dt"))
-            .where(h < F.lit(int(round(fraction * buckets)))))
+    lines = (sales.withColumn("__hash", F.xxhash64(F.lit(seed), *sales.columns))
+             .withColumn(stratum, month_start("sls_order_dt")))
+    least = lines.groupBy(F.col(stratum).alias("__month")).agg(F.min("__hash").alias("__least"))
+    drawn = F.pmod("__hash", F.lit(buckets)) < round(fraction * buckets)
+    return (lines.join(F.broadcast(least), F.col(stratum).eqNullSafe(F.col("__month")))   # a row per month
+            .where(drawn | (F.col("__hash") == F.col("__least"))).select(*sales.columns, stratum))
 
 
 def basket_product_pairs(sales: DataFrame, min_orders: int = 5) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` orders.
 
-    Frequent itemsets come from Spark ML's FP-growth, which grows patterns
-    from per-item conditional baskets instead of listing every pair of every
-    order; pairs are its itemsets of size two.
+    An order holds few products, so its pairs are listed and counted, each task
+    adding up its own first.  A NULL key is no product.
     """
-    from pyspark.ml.fpm import FPGrowth
-
-    # Orders with their distinct product keys (a NULL key adds no item), computed
-    # once and checkpointed: the order count and every FP-growth pass read them.
-    checkpoint_dir(sales.sparkSession)
     baskets = (sales.where(F.col("sls_ord_num").isNotNull())
-               .groupBy("sls_ord_num").agg(F.array_sort(F.collect_set("sls_prd_key")).alias("items"))
-               .checkpoint())
-    n_orders = baskets.count()
-    if n_orders == 0:
-        return sales.sparkSession.createDataFrame(
-            [], "prd_key_a string, prd_key_b string, orders bigint, support double")
-    # Pattern growth is spread over as many partitions as a shuffle uses (by
-    # default FP-growth would follow the input's partitioning).
-    parts = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    model = FPGrowth(itemsCol="items", minSupport=(min_orders - 0.5) / n_orders,
-                     minConfidence=1.0, numPartitions=parts).fit(baskets)
-    pairs = model.freqItemsets.where(F.size("items") == 2)
-    a, b = F.col("items")[0], F.col("items")[1]
-    return pairs.select(
-        F.least(a, b).alias("prd_key_a"), F.greatest(a, b).alias("prd_key_b"),
-        F.col("freq").alias("orders"),
-        (F.col("freq") / F.lit(n_orders)).cast("double").alias("support"),
-    ).where(F.col("orders") >= min_orders)
-
-
-def monthly_demand_forecast(flat: DataFrame, horizon: int = 3, history_months: int = 24) -> DataFrame:
-    """Units per product category for the next ``horizon`` months.
-
-    Per category, an ordinary least-squares trend is fitted to the monthly
-    units of the last ``history_months`` months (closed form from sums, so it
-    is one aggregation), then scaled by the category's average seasonal
-    factor for the target calendar month.  Forecasts are never negative.
-    The fit is checked by a hold-out test: forecasting the last months from
-    the earlier ones.
+               .groupBy("sls_ord_num").agg(F.array_sort(F.collect_set("sls_prd_key")).alias("items")))
+    firsts = baskets.select("items", F.posexplode("items").alias("at", "prd_key_a"))
+    pairs = firsts.select("prd_key_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("prd_key_b"))
+    counted = pairs.groupBy("prd_key_a", "prd_key_b").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
+    total = sales.agg(F.count_distinct("sls_ord_num")).scalar()
+    return counted.select("prd_key_a", "prd_key_b", "orders", (F.col("orders") / total).cast("double").alias("support"))
+
+
+def monthly_demand_forecast(flat: DataFrame, first_month: dt.date, horizon: int = 3) -> DataFrame:
+    """Units per product category for ``horizon`` months from ``first_month`` on.
+
+    Per category, an ordinary least-squares trend is fitted to the units of all
+    months before ``first_month`` (closed form from sums, so it is one
+    aggregation), then scaled by the category's average seasonal factor for the
+    target calendar month.  Orders dated later don't count, however far ahead a
+    wrong date lies.  Forecasts are never negative.  The fit is checked by a
+    hold-out test: forecasting the last months from the earlier ones.
     """
-    monthly = (flat.where(F.col("order_date").isNotNull())
-               .groupBy(F.col("cat").alias("category"), month_start("order_date").alias("month"))
-               .agg(F.sum("quantity").cast("double").alias("units")))
-    # Each category's latest month anchors its trend (one row per month per
-    # category, so the window is small).
-    m = monthly.withColumn("__last", F.max("month").over(Window.partitionBy("category")))
-    t = F.months_between("month", "__last").cast("int")   # 0 for the last month, negative before
-    m = m.withColumn("t", t)
-    recent = m.where(F.col("t") > -history_months)
-    fit = recent.groupBy("category").agg(
+    last = F.add_months(F.lit(first_month), -1)
+    m = (flat.where(F.col("order_date") < F.lit(first_month))
+         .groupBy(F.col("cat").alias("category"), month_start("order_date").alias("month"))
+         .agg(F.sum("quantity").cast("double").alias("units"))
+         .withColumn("t", F.months_between("month", last).cast("int")))   # 0 for the last month, negative before
+    fit = m.groupBy("category").agg(
         F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("units").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("units")).alias("sty"),
-        F.max("__last").alias("__last"))
+        F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("units")).alias("sty"))
     denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
     slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(0.0)
     fit = fit.withColumn("slope", slope).withColumn(
@@ -125,9 +104,9 @@ def monthly_demand_forecast(flat: DataFrame, horizon: int = 3, history_months: i
               .where(F.col("__avg") > 0)
               .groupBy(F.col("category").alias("__scat"), F.month("month").alias("cal_month"))
               .agg(F.avg(F.col("units") / F.col("__avg")).alias("factor")))
-    steps = fit.select("category", "slope", "intercept", "__last",
+    steps = fit.select("category", "slope", "intercept",
                        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    steps = steps.withColumn("forecast_month", F.add_months("__last", F.col("step")))
+    steps = steps.withColumn("forecast_month", F.add_months(last, F.col("step")))
     out = steps.join(season, F.col("category").eqNullSafe(F.col("__scat"))
                      & (F.month("forecast_month") == F.col("cal_month")), "left")
     trend = F.col("intercept") + F.col("slope") * F.col("step")

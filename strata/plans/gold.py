@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from strata.functions import as_of_date, erp_customer_key, normalized_key, standardize_gender
 from strata.functions.dates import month_start
 from strata.operators.history import first_per_group
-from strata.operators.joins import broadcast_if_small
 
 
 def erp_by_customer_key(df: DataFrame, key_col: str = "cid", drop_nas: bool = True) -> DataFrame:
@@ -59,16 +58,19 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     )
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Current version of each product (latest start date) with its category."""
-    current = first_per_group(
+def current_products(products: DataFrame) -> DataFrame:
+    """The version of each product with the latest start date."""
+    return first_per_group(
         products, [F.col("prd_key_clean")],
         [F.col("prd_start_dt").desc_nulls_last()] +
         [F.col(c).asc_nulls_last() for c in products.columns if c not in ("prd_key_clean", "prd_start_dt")])
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Current version of each product with its category."""
     cats = one_per_key(categories.withColumn("__cat_key", normalized_key("id"))
                        .select("__cat_key", "cat", "subcat", "maintenance"), "__cat_key", [])
-    joined = current.withColumn("__cat_key", normalized_key("cat_id")).join(
-        broadcast_if_small(cats), "__cat_key", "left")
+    joined = current_products(products).withColumn("__cat_key", normalized_key("cat_id")).join(cats, "__cat_key", "left")
     return joined.select("prd_key_clean", "prd_id", "prd_nm", "cat_id", "cat", "subcat", "maintenance",
                          "prd_cost", "prd_line_desc", "prd_start_dt")
 
@@ -84,14 +86,19 @@ def _attach_dimensions(sales: DataFrame, customers: DataFrame, products: DataFra
                        customer_cols: list[str], product_cols: list[str]) -> DataFrame:
     c = customers.select(F.col("cst_id").alias("__cid"), *customer_cols)
     p = products.select(F.col("prd_key_clean").alias("__pkey"), "prd_id", *product_cols)
-    return (sales.join(c, sales["sls_cust_id"] == c["__cid"], "left")
+    # Lines without a customer match none; a hash in place of the id spreads them over the tasks.
+    customer = F.coalesce(sales["sls_cust_id"], F.xxhash64(sales["sls_ord_num"], sales["sls_prd_key"]))
+    return (sales.join(c, (customer == c["__cid"]) & sales["sls_cust_id"].isNotNull(), "left")
                  .withColumn("cst_id", F.col("__cid"))
                  .join(p, sales["sls_prd_key"] == p["__pkey"], "left"))
 
 
 def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per Silver order line with customer and product keys (NULL when
-    the line's customer or product has no dimension row)."""
+    the line's customer or product has no dimension row).
+
+    Only the keys are needed, so Silver customers and current products will do
+    in place of the dimensions."""
     return _attach_dimensions(sales, customers, products, [], []).select(*_fact_columns(sales))
 
 

@@ -3,48 +3,46 @@
 This is the load path for extracts that arrive as files on shared storage:
 one header row, comma separated, fields quoted with ``"`` (doubled inside
 quotes), CRLF or LF line ends, empty fields meaning NULL, padding kept.
-The schema comes from the table contract and is applied on read (never
-inferred).  Malformed rows land in a corrupt-record column instead of
-failing the load, and text longer than its declared length is flagged, so
-the caller can quarantine both.
+Every record comes out as valid or with the reason why it isn't, so the
+caller can load the one kind and quarantine the other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.sources.contracts import BRONZE_TABLES, TableContract
+from strata.sources.extracts import typed_fields
 
 CORRUPT = "_corrupt_record"
 
 
 def read_extract(spark: SparkSession, paths: str | list[str], contract: TableContract,
-                 multi_line: bool = False) -> DataFrame:
-    """Typed scan of one extract's delivered files, with ``is_valid`` and
-    ``reason`` per record.
+                 multi_line: bool = True) -> DataFrame:
+    """One extract's delivered files: typed columns, with ``is_valid``,
+    ``reason`` and ``raw_record`` per record.
 
-    ``multi_line`` lets quoted fields hold line breaks; it stops Spark from
-    splitting a file across tasks, so it is an option for the extracts that
-    need it, off by default.
+    Fields are read as text and checked like those of delivered lines, so a
+    value that Spark would round or cut is invalid here too.  ``multi_line``
+    lets quoted fields hold line breaks, one task reading a file; turned off,
+    large files without such fields are split across tasks.
     """
-    schema = T.StructType(contract.struct.fields + [T.StructField(CORRUPT, T.StringType())])
+    names = [name for name, _ in contract.columns]
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in [*names, CORRUPT]])
     df = (spark.read.schema(schema)
           .option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", CORRUPT)
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .option("dateFormat", "yyyy-MM-dd").option("multiLine", multi_line)
+          .option("multiLine", multi_line)
           .csv(paths if isinstance(paths, list) else [paths]))
-    # The corrupt-record column must be read together with the data columns.
-    df = df.withColumn("__bad_row", F.col(CORRUPT).isNotNull())
-    reason: Column = F.when(F.col("__bad_row"), F.lit("malformed or mistyped record"))
-    for name in contract.text_columns:
-        reason = reason.when(F.length(name) > contract.max_length(name), F.lit(f"invalid {name}"))
-    return (df.withColumn("reason", reason)
-              .select(*[c for c, _ in contract.columns], F.col(CORRUPT).alias("raw_record"),
-                      F.col("reason").isNull().alias("is_valid"), "reason",
-                      F.col("_metadata.file_path").alias("file_name")))
+    fields = [F.col(name) for name in names[:-1]] + [F.regexp_replace(names[-1], "\r$", "")]
+    values = F.transform(F.array(*fields), lambda v: F.when(F.length(v) > 0, v))
+    df = df.select(values.alias("__vals"), CORRUPT, F.col("_metadata.file_path").alias("file_name"))
+    typed, reason = typed_fields(F.col("__vals"), contract, F.when(F.col(CORRUPT).isNotNull(), F.lit("malformed record")))
+    raw = F.coalesce(CORRUPT, F.array_join("__vals", ",", ""))
+    return df.select(*typed, raw.alias("raw_record"), reason.isNull().alias("is_valid"), reason.alias("reason"), "file_name")
 
 
 def find_extracts(spark: SparkSession, source_dir: str) -> dict[str, list[str]]:

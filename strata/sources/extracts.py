@@ -22,16 +22,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.ranking import offsets_fit_broadcast, range_partitioned, running_sum_in_parts
+from strata.operators.ranking import running_sum
 from strata.session import checkpoint_dir
 from strata.sources.contracts import BRONZE_TABLES, TableContract
 
-# A valid record can hold at most this many characters (all fields at their
-# declared maximum, quoted, with doubled quotes, plus separators).  Longer
-# "records" can only come from an unclosed quote and are quarantined whole
-# without being assembled.
-MAX_RECORD_CHARS = 4096
-
 # One field: a comma, then a quoted value (quotes doubled inside) or a run of
 # characters without commas and quotes.  Records are matched with a comma in
 # front, so every field match consumes its comma and none is empty.
@@ -51,38 +45,32 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     """Physical lines (file_name, line_no, line) to logical records.
 
     Returns file_name, table_name, first_line, line_count, record (text with
-    the inner line breaks restored and the final CR removed) and too_long.
-    The header record (the one holding line 1) is dropped.
+    the inner line breaks restored and the final CR removed; NULL if a quote is
+    never closed).  The header record (the one holding line 1) is dropped.
+
+    Most records are one line and pass straight through; only lines of longer
+    records are grouped.  An open quote takes the rest of its file, so those
+    lines are counted but never gathered.
     """
-    df = lines.select("file_name", "line_no", "line")
-    df = df.withColumn("__quotes", F.length("line") - F.length(F.translate("line", '"', "")))
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # One range partitioning (checkpointed) serves both running sums.
-    parts = range_partitioned(df, [F.col("file_name").asc_nulls_first(), F.col("line_no").asc_nulls_first()], n)
-    small = offsets_fit_broadcast(lines, ["file_name"], n)
-    df = running_sum_in_parts(parts, ["line_no"], F.col("__quotes"), "__quotes_before",
-                              group_cols=["file_name"], inclusive=False, broadcast_offsets=small)
-    df = df.withColumn("__starts", (F.col("__quotes_before") % 2 == 0).cast("int"))
-    df = running_sum_in_parts(df, ["line_no"], F.col("__starts"), "__record",
-                              group_cols=["file_name"], broadcast_offsets=small)
-    per_record = df.groupBy("file_name", "__record").agg(
-        F.min("line_no").alias("first_line"),
-        F.count(F.lit(1)).alias("line_count"),
-        F.sum(F.length("line") + 1).alias("__chars"))
-    # Assemble only records that can be valid; longer ones are quarantined
-    # without gathering their lines.
-    bounded = per_record.where(F.col("__chars") <= MAX_RECORD_CHARS).select("file_name", "__record")
-    text = (df.join(bounded, ["file_name", "__record"], "left_semi")
-              .groupBy("file_name", "__record")
-              .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))),
-                                            lambda s: s["line"]), "\n").alias("__text")))
-    out = per_record.join(text, ["file_name", "__record"], "left")
-    out = out.where(F.col("first_line") != 1)
-    record = F.regexp_replace("__text", "\r$", "")
-    return out.select(
-        "file_name", extract_contract(F.col("file_name")).alias("table_name"),
-        "first_line", "line_count", record.alias("record"),
-        (F.col("__chars") > MAX_RECORD_CHARS).alias("too_long"))
+    odd = (F.length("line") - F.length(F.translate("line", '"', ""))) % 2
+    df = running_sum(lines.select("file_name", "line_no", "line").withColumn("__odd", odd), ["line_no"], F.col("__odd"),
+                     "__open", group_cols=["file_name"], inclusive=False)
+    alone = (F.col("__odd") == 0) & (F.col("__open") % 2 == 0)
+    single = df.where(alone).select("file_name", F.col("line_no").alias("first_line"), F.lit(1).cast("bigint").alias("line_count"),
+                                    F.col("line").alias("__text"))
+    # Every second line with an odd number of quotes closes a record.
+    parts = df.where(~alone).withColumn("__record", F.floor(F.col("__open") / 2))
+    record = ["file_name", "__record"]
+    found = parts.groupBy(*record).agg(F.min("line_no").alias("first_line"), F.count(F.lit(1)).alias("line_count"),
+                                       F.sum("__odd").alias("__odd"))
+    closed = found.where("__odd = 2").select(*record)
+    text = (parts.join(closed, record, "left_semi").groupBy(*record)
+            .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))),
+                                          lambda s: s["line"]), "\n").alias("__text")))
+    several = found.join(text, record, "left").select(*single.columns)
+    return single.unionByName(several).where(F.col("first_line") != 1).select(
+        "file_name", extract_contract(F.col("file_name")).alias("table_name"), "first_line", "line_count",
+        F.regexp_replace("__text", "\r$", "").alias("record"))
 
 
 def _unquote(raw: Column) -> Column:
@@ -108,6 +96,18 @@ def _type_check(value: Column, spark_type: str, max_len: int) -> tuple[Column, C
     return F.length(value) <= max_len, value
 
 
+def typed_fields(values: Column, contract: TableContract, reason: Column) -> tuple[list[Column], Column]:
+    """A record's fields (an array of strings) as the table's columns, and why it
+    is invalid: ``reason``, or the first field that breaks the contract."""
+    typed = []
+    for i, (name, t) in enumerate(contract.columns):
+        v = F.get(values, i)
+        ok, cast = _type_check(v, t, contract.max_length(name))
+        reason = reason.when(v.isNotNull() & ~ok, F.lit(f"invalid {name}"))
+        typed.append(F.when(v.isNotNull(), cast).cast(t).alias(name))
+    return typed, reason
+
+
 def parse_records(records: DataFrame, contract: TableContract) -> DataFrame:
     """Split, validate and type the records of one table.
 
@@ -117,21 +117,16 @@ def parse_records(records: DataFrame, contract: TableContract) -> DataFrame:
     file_name, first_line, is_valid and reason (NULL for valid records)."""
     n = len(contract.columns)
     df = records.where(F.col("table_name") == contract.name).select(
-        "file_name", "first_line", "too_long", "record",
+        "file_name", "first_line", "record",
         F.regexp_extract_all(F.concat(F.lit(","), F.coalesce("record", F.lit(""))), F.lit(_FIELD), 1)
         .alias("__raw"))
     df = df.select("*", F.transform("__raw", _unquote).alias("__vals"),
                    (F.array_join("__raw", ",") == F.col("record")).alias("__well_formed"))
-    reason = (F.when(F.col("too_long") | F.col("record").isNull(), F.lit("record too long or unclosed quote"))
+    reason = (F.when(F.col("record").isNull(), F.lit("unclosed quote"))
               .when(~F.col("__well_formed"), F.lit("malformed quoting"))
               .when(F.size("__vals") != n, F.concat(F.lit("expected %d fields, found " % n),
                                                     F.size("__vals").cast("string"))))
-    typed = []
-    for i, (name, t) in enumerate(contract.columns):
-        v = F.get(F.col("__vals"), i)
-        ok, cast = _type_check(v, t, contract.max_length(name))
-        reason = reason.when(v.isNotNull() & ~ok, F.lit(f"invalid {name}"))
-        typed.append(F.when(v.isNotNull(), cast).cast(t).alias(name))
+    typed, reason = typed_fields(F.col("__vals"), contract, reason)
     df = df.withColumn("reason", reason)
     return df.select(*typed, "file_name", "first_line", F.col("reason").isNull().alias("is_valid"), "reason")
 

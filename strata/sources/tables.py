@@ -87,11 +87,17 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def replace(self, df: DataFrame, layer: str, table: str,
-                partition_by: list[str] | None = None) -> DataFrame:
-        """Replace the table's rows (and schema) with ``df``; returns the stored table.
+                partition_by: list[str] | None = None, change_columns: bool = False) -> DataFrame:
+        """Replace the table's rows with ``df``; returns the stored table.
 
-        The new version becomes current only after its write has committed.
+        The new version becomes current only after its write has committed.  A
+        ``df`` whose columns differ in name, order or type from the stored ones
+        is refused, unless ``change_columns`` asks for it.
         """
+        if not table.startswith("_") and not change_columns and self.exists(layer, table):
+            known = self.read(layer, table).dtypes
+            if known != df.dtypes:
+                raise ValueError(f"{layer}.{table} has the columns {known}, not {df.dtypes}")
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.table_path(layer, table)}/{version}"
         writer = df.write.mode("errorifexists")

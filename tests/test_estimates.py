@@ -86,6 +86,8 @@ def test_sample_is_reproducible_and_covers_months(spark, sales):
     b = E.stratified_sample(sales.repartition(7))
     key = ["sls_ord_num", "sls_prd_key", "sls_sales", "sls_order_dt"]
     assert sorted(map(tuple, a.select(key).collect()), key=repr) == sorted(map(tuple, b.select(key).collect()), key=repr)
+    months = sales.select(F.trunc("sls_order_dt", "month")).distinct()
+    assert a.select("order_month").distinct().count() == months.count()
     total = sales.count()
     assert 0.005 * total < a.count() < 0.02 * total
 
@@ -93,7 +95,7 @@ def test_sample_is_reproducible_and_covers_months(spark, sales):
 def test_forecast_holds_out_better_than_zero(spark, sf001):
     flat = sales_flat_from(spark, sf001)
     cutoff = dt.date(2024, 10, 1)
-    fc = E.monthly_demand_forecast(flat.where(F.col("order_date") < F.lit(cutoff)), horizon=3)
+    fc = E.monthly_demand_forecast(flat, cutoff, horizon=3)
     actual = (flat.where(F.col("order_date") >= F.lit(cutoff))
               .groupBy(F.col("cat").alias("a_cat"), F.trunc("order_date", "month").alias("a_month"))
               .agg(F.sum("quantity").alias("units")))

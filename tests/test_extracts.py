@@ -64,13 +64,18 @@ def test_records_and_validation(spark):
 
 
 def test_unclosed_quote_is_quarantined_without_assembly(spark):
-    from strata.sources.extracts import MAX_RECORD_CHARS
-    body = ['9,CK9,"open,A,S,F,2024-01-01\r'] + ["x" * 100 + "\r"] * (MAX_RECORD_CHARS // 100 + 5)
+    body = ['9,CK9,"open,A,S,F,2024-01-01\r'] + ["x" * 100 + "\r"] * 50
     lines = lines_frame(spark, {CUST: LINES[:2] + body})
     cust = parse_tables(assemble_records(lines))[C.CUSTOMERS.name]
     out = {r.first_line: (r.is_valid, r.reason) for r in cust.collect()}
     assert out[2][0] is True
-    assert out[3] == (False, "record too long or unclosed quote")
+    assert out[3] == (False, "unclosed quote")
+
+
+def test_a_valid_record_may_be_long(spark):
+    lines = lines_frame(spark, {CUST: [LINES[0], "0" * 5000 + '7,CK7,"a\r', 'b",B,S,F,2024-01-01\r', "8,CK8,c,C,S,F,2024-01-01\r"]})
+    found = valid_rows(parse_tables(assemble_records(lines))[C.CUSTOMERS.name], C.CUSTOMERS).collect()
+    assert sorted((r.cst_id, r.cst_firstname) for r in found) == [(7, "a\r\nb"), (8, "c")]
 
 
 def test_running_sum_matches_a_window(spark):

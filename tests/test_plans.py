@@ -14,8 +14,8 @@ LAZY_JOBS = {
     name: fn for module in (analytics, quality, feed, gold)
     for name, fn in inspect.getmembers(module, inspect.isfunction)
     if fn.__module__ == module.__name__ and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]
-    and name not in {"layer_inventory", "merge_feed_into_silver_sales", "build_gold_layer",
-                     "customer_identity_resolution", "customer_rfm_scores", "basket_product_pairs",
+    and name not in {"silver_layer_inventory", "merge_feed_into_silver_sales", "build_gold_layer",
+                     "customer_identity_resolution", "customer_rfm_scores",
                      "customer_segments_kmeans", "approx_top_products", "late_feed_rows"}
 }
 LAZY_JOBS["verify_silver_customers"] = silver.verify_silver_customers
@@ -38,3 +38,9 @@ def test_scans_read_only_needed_columns(spark):
     assert "PushedFilters: [IsNotNull(sls_ord_num), IsNotNull(sls_prd_key)]" in plan
     df2 = quality.customer_null_keys(spark, data_dir("sf0.001"))
     assert "ReadSchema: struct<cst_id:bigint>" in plan_text(df2)
+
+
+def test_fact_reads_only_the_tables_that_hold_its_keys(spark):
+    plan = plan_text(gold.fact_sales(spark, data_dir("sf0.001")))
+    assert "crm_cust_info" in plan and "crm_prd_info" in plan
+    assert "erp_" not in plan

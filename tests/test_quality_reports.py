@@ -114,12 +114,41 @@ def test_preview_returns_rows_of_the_table(spark, tmp_path):
         remaining.remove(r)          # each returned row is a table row, used at most once
 
 
-def test_layer_inventory_lists_the_bronze_tables_with_counts(spark):
+def test_inventories_list_source_tables_and_change_nothing(spark):
     from strata.jobs import quality
+    from strata.jobs.common import store
     from tests.conftest import data_dir
-    root = data_dir("sf0.001")
-    inv = quality.layer_inventory(spark, root).collect()
+    root, st = data_dir("sf0.001"), store(spark)
+    for name in [c.name for c in C.BRONZE_TABLES]:
+        st.register("delivered", name, f"{root}/{name}.parquet")
+    st.register("delivered", "another", f"{root}/crm_cust_info.parquet")
+    inv = quality.layer_inventory(spark, "delivered").collect()
     assert [r.table_name for r in inv] == sorted(c.name for c in C.BRONZE_TABLES)
-    exp = {c.name: spark.read.parquet(f"{root}/{c.name}.parquet").count() for c in C.BRONZE_TABLES}
-    assert {r.table_name: r.row_count for r in inv} == exp
-    assert all(r.created_at is not None for r in inv)
+    assert {r.table_name: r.row_count for r in inv} == {c.name: spark.read.parquet(f"{root}/{c.name}.parquet").count()
+                                                        for c in C.BRONZE_TABLES}
+    assert quality.layer_inventory(spark, "delivered").collect() == inv and all(r.created_at for r in inv)
+    silver = quality.silver_layer_inventory(spark, root).collect()
+    assert len(silver) == 6 and all(r.schema_as_declared and r.row_count for r in silver)
+
+
+def test_a_refresh_with_other_columns_is_refused(spark):
+    from strata.jobs.common import store
+    st = store(spark)
+    st.replace(spark.range(3), "checked", "t")
+    with pytest.raises(ValueError):
+        st.replace(spark.range(2).selectExpr("id", "1 AS more"), "checked", "t")
+    assert st.read("checked", "t").count() == 3
+    assert st.replace(spark.range(2).selectExpr("id", "1 AS more"), "checked", "t", change_columns=True).count() == 2
+
+
+def test_profile_lists_the_columns_of_an_empty_table(spark):
+    from strata.operators.quality import column_profile
+    found = column_profile(spark.createDataFrame([], "a int, b string"), "t").collect()
+    assert [tuple(r) for r in found] == [("t", "a", 0, 0, 0, 0, 0), ("t", "b", 0, 0, 0, 0, 0)]
+
+
+def test_percentages_are_rounded_once(spark):
+    from strata.functions.money import pct
+    rows = [(5001, 10001, 50.00), (1, 8, 12.5), (-1, 800, -0.13), (1, 800, 0.13), (1, 0, None), (None, 3, None), (0, 5, 0.0)]
+    df = spark.createDataFrame(rows, "n int, d int, e double")
+    assert all(r.p == r.e for r in df.select("e", pct("n", "d").alias("p")).collect())

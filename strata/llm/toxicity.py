@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.llm.words import PUNCTUATION, Words, mixed, slices, words_of
 
 SLOT_BITS = 20
-EXAMPLES = 16_000
+EXAMPLES = 12_000
 EPOCHS = 5
 # FTRL-proximal: learning rate, its smoothing, and the L1 and L2 penalties.
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 10.0, 1.0

@@ -15,7 +15,7 @@ from strata.llm.words import slices
 
 CAPACITY = 4096
 GROUP_TOKENS = 1 << 22
-_CACHED_WORDS = 1 << 20
+_CACHED_WORDS = 3 << 18
 _JOINED_WORDS = 64
 _WORD_END = "</w>"
 _ID_BYTES = 4

@@ -63,7 +63,12 @@ def fit_ftrl(examples: list[tuple[np.ndarray, int]], epochs: int = EPOCHS) -> np
 
 def _fit(examples: pd.DataFrame) -> pd.DataFrame:
     examples = examples.sort_values(["order", "id"])
-    weights = fit_ftrl([(np.append(0, s), y) for s, y in zip(examples["slots"], examples["label"])])
+    times = np.zeros(1 << SLOT_BITS, np.int32)
+    for slots in examples["slots"]:
+        times[slots] += 1
+    # An example moves a slot by one at most in each epoch, so rarer ones can't outweigh the penalty.
+    often = times * EPOCHS > L1
+    weights = fit_ftrl([(np.append(np.int32(0), s[often[s]]), y) for s, y in zip(examples["slots"], examples["label"])])
     slots = np.flatnonzero(weights)
     return pd.DataFrame({"slot": slots, "weight": weights[slots]})
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import heapq
 from collections.abc import Iterator
 
@@ -104,12 +103,6 @@ class _Encoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-@functools.lru_cache(maxsize=1)
-def _encoder(tokenizer: str) -> _Encoder:
-    """One for each Python worker, so that later tasks find the words known."""
-    return _Encoder(tokenizer)
-
-
 def packed(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY, width: int = 1024,
            group_tokens: int = GROUP_TOKENS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Pieces of all documents, laid out in sequences of at most ``capacity`` tokens.
@@ -127,7 +120,7 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACIT
     end = end_id.to_bytes(_ID_BYTES, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer)
+        encode = _Encoder(tokenizer)  # goes with the task, and the words it knows too
         sequence_id = TaskContext.get().partitionId() << 33
         names, ids, held = [], [], 0
 

@@ -97,7 +97,7 @@ def words_of(texts: pa.Array, separators: np.ndarray, fold_case: bool = False) -
     return Words(data, found, start, end, np.searchsorted(start, at), at)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds about ``most`` bytes in each, one row at least."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)

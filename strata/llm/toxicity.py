@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,16 +60,20 @@ def fit_ftrl(examples: list[tuple[np.ndarray, int]], epochs: int = EPOCHS) -> np
     return weights(slice(None))
 
 
-def _fit(examples: pd.DataFrame) -> pd.DataFrame:
-    examples = examples.sort_values(["order", "id"])
-    times = np.zeros(1 << SLOT_BITS, np.int32)
-    for slots in examples["slots"]:
-        times[slots] += 1
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    labels, texts, times = [], [], np.zeros(1 << SLOT_BITS, np.int32)
+    for batch in batches:
+        labels += batch.column("label").to_pylist()
+        for slots in batch.column("slots"):
+            texts.append(slots.values.to_numpy().copy())  # a view would keep the whole batch
+            times[texts[-1]] += 1
     # An example moves a slot by one at most in each epoch, so rarer ones can't outweigh the penalty.
     often = times * EPOCHS > L1
-    weights = fit_ftrl([(np.append(np.int32(0), s[often[s]]), y) for s, y in zip(examples["slots"], examples["label"])])
+    for i, slots in enumerate(texts):
+        texts[i] = np.append(np.int32(0), slots[often[slots]])
+    weights = fit_ftrl(list(zip(texts, labels)))
     slots = np.flatnonzero(weights)
-    return pd.DataFrame({"slot": slots, "weight": weights[slots]})
+    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(weights[slots])], ["slot", "weight"])
 
 
 def trained_weights(docs: DataFrame, labels: DataFrame, usable, most: int = EXAMPLES, id_column: str = "doc_id",
@@ -89,7 +92,7 @@ def trained_weights(docs: DataFrame, labels: DataFrame, usable, most: int = EXAM
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     examples = (texts.join(F.broadcast(chosen), "id").select("id", "order", "label", "text")
                 .mapInArrow(_features, "id long, order long, label int, slots array<int>").dropDuplicates(["id"]))
-    model = examples.groupBy(F.lit(True)).applyInPandas(_fit, "slot long, weight double").toPandas()
+    model = examples.coalesce(1).sortWithinPartitions("order", "id").mapInArrow(_fit, "slot long, weight double").toPandas()
     if model.empty:
         return np.array([0]), np.array([-np.inf])
     return model["slot"].to_numpy(np.int64), model["weight"].to_numpy(np.float64)

@@ -70,9 +70,9 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 
     docs = _table(spark, root, "documents")
     model = toxicity.trained_weights(docs, _table(spark, root, "labels"), ~held_out(F.col("doc_id")))
-    scored = toxicity.toxicity_scores(docs, model, ["doc_id"])
-    return scored.select("kept.doc_id", held_out(F.col("kept.doc_id")).alias("held_out"), "score",
-                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                         toxicity.toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def license_labels(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.words import PUNCTUATION, Words, mixed, slices, words_of
@@ -98,25 +98,25 @@ def trained_weights(docs: DataFrame, labels: DataFrame, usable, most: int = EXAM
     return model["slot"].to_numpy(np.int64), model["weight"].to_numpy(np.float64)
 
 
-def toxicity_scores(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], keep: list[str], text_column: str = "text") -> DataFrame:
-    """``kept`` (a struct of the columns in ``keep``) and ``score``, the probability
-    that the text is toxic.  NULL and empty texts get that of the intercept alone."""
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def toxicity_score(text: Column, model: tuple[np.ndarray, np.ndarray]) -> Column:
+    """The probability that ``text`` is toxic.  NULL and empty texts get that of the intercept alone."""
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights = np.zeros(1 << SLOT_BITS)
         weights[model[0]] = model[1]
-        for batch in slices(batches, "text"):
-            text, slot = _slots(words_of(batch.column("text"), PUNCTUATION, fold_case=True))
-            counted = np.flatnonzero(weights[slot])
-            pairs = np.unique(text[counted] << SLOT_BITS | slot[counted])
-            total = np.bincount(pairs >> SLOT_BITS, weights[pairs & ((1 << SLOT_BITS) - 1)], len(batch)) + weights[0]
-            yield pa.RecordBatch.from_arrays([batch.column("kept"), pa.array(1 / (1 + np.exp(-total)))], ["kept", "score"])
+        for whole in texts:
+            totals = [np.empty(0)]
+            for part in slices([pa.RecordBatch.from_arrays([whole], ["text"])], "text"):
+                owner, slot = _slots(words_of(part.column("text"), PUNCTUATION, fold_case=True))
+                counted = np.flatnonzero(weights[slot])
+                pairs = np.unique(owner[counted] << SLOT_BITS | slot[counted])
+                totals.append(np.bincount(pairs >> SLOT_BITS, weights[pairs & ((1 << SLOT_BITS) - 1)], len(part)) + weights[0])
+            yield pa.array(1 / (1 + np.exp(-np.concatenate(totals))))
 
-    texts = docs.select(F.struct(*keep).alias("kept"), F.col(text_column).alias("text"))
-    kept = texts.schema["kept"].dataType.simpleString()
-    return texts.mapInArrow(score, f"kept {kept}, score double")
+    return score(text)
 
 
-def without_toxic(docs: DataFrame, labels: DataFrame, most_score: float = 0.5, **options) -> DataFrame:
+def without_toxic(docs: DataFrame, labels: DataFrame, most_score: float = 0.5, text_column: str = "text", **options) -> DataFrame:
     """``docs`` whose texts score below ``most_score``, by a model fitted on ``labels``."""
-    scored = toxicity_scores(docs, trained_weights(docs, labels, F.lit(True), **options), docs.columns)
-    return scored.where(F.col("score") < most_score).select("kept.*")
+    model = trained_weights(docs, labels, F.lit(True), text_column=text_column, **options)
+    return docs.where(toxicity_score(docs[text_column], model) < most_score)

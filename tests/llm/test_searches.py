@@ -102,7 +102,7 @@ def test_toxicity_on_held_out_texts(spark):
     label = spark.createDataFrame([*labels, (None, 1), (3, None)], "doc_id long, toxic int")
     model = toxicity.trained_weights(docs, label, F.col("doc_id") % 5 != 0)
     assert len(model[0]) < 100
-    scores = {x.kept.doc_id: x.score for x in toxicity.toxicity_scores(docs, model, ["doc_id"]).collect()}
+    scores = {x.doc_id: x.score for x in docs.select("doc_id", toxicity.toxicity_score(F.col("text"), model).alias("score")).collect()}
     held = [(scores[i] >= 0.5) == bool(y) for i, y in labels if i % 5 == 0]
     assert sum(held) / len(held) > 0.95 and 0 <= scores[None] < 0.5
     assert toxicity.without_toxic(docs, label.limit(0)).count() == docs.count()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs import common
 from strata.jobs.common import REFERENCE_DATE, bronze
-from strata.jobs.gold import dim_customers_from, sales_flat_from
+from strata.jobs.gold import dim_customers_from, product_months_from, sales_flat_from
 from strata.plans import analytics as A
 from strata.plans import customers as CU
 from strata.plans import estimates as E
@@ -36,7 +36,7 @@ def revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
     """Ten highest-revenue products per category (ties kept)."""
-    return A.top_products_per_category(sales_flat_from(spark, root))
+    return A.top_products_per_category(product_months_from(spark, root))
 
 
 def top_customers_per_country(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +96,7 @@ def age_band_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def product_line_mix_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per category with one column per product line."""
-    return A.product_line_mix_pivot(sales_flat_from(spark, root))
+    return A.product_line_mix_pivot(product_months_from(spark, root))
 
 
 def yearly_country_revenue_pivot(spark: SparkSession, root: str) -> DataFrame:
@@ -106,7 +106,7 @@ def yearly_country_revenue_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 def category_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
     """Year-over-year revenue growth per category."""
-    return A.category_yoy_growth(sales_flat_from(spark, root))
+    return A.category_yoy_growth(product_months_from(spark, root))
 
 
 def order_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -156,7 +156,7 @@ def stratified_sales_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Units forecast per category for the next three months."""
-    return E.monthly_demand_forecast(sales_flat_from(spark, root), REFERENCE_DATE)
+    return E.monthly_demand_forecast(product_months_from(spark, root), REFERENCE_DATE)
 
 
 def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:

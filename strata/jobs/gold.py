@@ -27,6 +27,10 @@ def sales_flat_from(spark: SparkSession, root: str) -> DataFrame:
                         dim_products_from(spark, root))
 
 
+def product_months_from(spark: SparkSession, root: str) -> DataFrame:
+    return G.product_months(common.sales(spark, root), dim_products_from(spark, root))
+
+
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customer dimension: Silver customers enriched from the ERP extracts."""
     return dim_customers_from(spark, root)

@@ -11,6 +11,7 @@ from strata.jobs.common import AS_OF, bronze, store
 from strata.jobs.gold import GOLD_LAYER, GOLD_OBJECTS, publish_gold
 from strata.jobs.silver import SILVER_LAYER, labelled_counts, refresh_silver
 from strata.plans import gold as G
+from strata.plans.integrity import record_fates
 from strata.sources import contracts as C
 from strata.sources.csv_files import find_extracts, read_extract
 from strata.sources.extracts import assemble_records, parse_extracts, parse_tables, quarantine, valid_rows
@@ -83,6 +84,13 @@ def extract_quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records"), F.min("line_no").alias("first_line")))
 
 
+def trace_extract_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered record with its table and what became of it: invalid,
+    dropped for a missing key, outdated by a later record, or current in Silver."""
+    parsed = parse_extracts(bronze(spark, root, RAW_LINES))
+    return reduce(DataFrame.unionByName, [record_fates(df, table) for table, df in parsed.items()])
+
+
 def input_fingerprint(df: DataFrame) -> str:
     """Row count and an order-free hash of every row: the same input gives the
     same fingerprint however it is partitioned."""

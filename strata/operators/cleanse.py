@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.dates import as_of_date, as_of_literal, parse_yyyymmdd
 from strata.functions.money import repaired_price, repaired_quantity, repaired_sales
-from strata.functions.text import match_key, strip_line_breaks, trim_spaces
+from strata.functions.text import match_key, trim_spaces
 
 
 def require_not_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
@@ -51,16 +51,6 @@ def conform(df: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in schema.items()])
 
 
-def apply_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Compute several columns from the *input* values at once."""
-    return df.withColumns(dict(exprs))
-
-
-def strip_line_breaks_in(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Trim spaces, then delete every CR and LF, in the listed columns."""
-    return df.withColumns({c: strip_line_breaks(c) for c in cols})
-
-
 def decode_column(df: DataFrame, col: str, decoder, out: str | None = None) -> DataFrame:
     """Replace (or add as ``out``) a column decoded by a code-table expression
     such as :func:`strata.functions.decode_gender`."""
@@ -97,10 +87,3 @@ def strip_id_suffix_rule(df: DataFrame, col: str, suffix: str = "NAS", n: int =
     drop its first ``n`` characters; other ids stay as they are."""
     c = F.col(col)
     return df.withColumn(col, F.when(match_key(c).endswith(suffix), F.substring(c, n + 1, 1 << 30)).otherwise(c))
-
-
-def strip_id_prefix(df: DataFrame, col: str, prefix: str = "NAS") -> DataFrame:
-    """Drop a leading ``prefix`` (ids are trimmed and upper-cased first)."""
-    key = F.upper(F.trim(col))
-    return df.withColumn(col, F.when(key.startswith(prefix), F.substring(key, len(prefix) + 1, 1 << 30))
-                         .otherwise(key))

@@ -75,10 +75,10 @@ def top_per_group(df: DataFrame, group: str, measure: str, k: int, rank_col: str
     return df.withColumn(rank_col, F.rank().over(w)).where(F.col(rank_col) <= k)
 
 
-def top_products_per_category(flat: DataFrame, k: int = 10) -> DataFrame:
-    per = (flat.where(F.col("prd_id").isNotNull())
+def top_products_per_category(months: DataFrame, k: int = 10) -> DataFrame:
+    per = (months.where(F.col("prd_id").isNotNull())
            .groupBy(F.col("cat").alias("category"), "prd_id")
-           .agg(F.max("prd_nm").alias("prd_nm"), F.sum("sales_amount").alias("revenue")))
+           .agg(F.max("prd_nm").alias("prd_nm"), F.sum("sales_amount").cast(REVENUE).alias("revenue")))
     return top_per_group(per, "category", "revenue", k, "revenue_rank") \
         .select("category", "prd_id", "prd_nm", "revenue", "revenue_rank")
 
@@ -244,8 +244,8 @@ def conditional_sums(df: DataFrame, group: list, key, cases: dict, measure: str)
         for name, value in cases.items()])
 
 
-def product_line_mix_pivot(flat: DataFrame) -> DataFrame:
-    df = flat.where(F.col("prd_id").isNotNull())
+def product_line_mix_pivot(months: DataFrame) -> DataFrame:
+    df = months.where(F.col("prd_id").isNotNull())
     out = conditional_sums(df, [F.col("cat").alias("category")], F.col("prd_line_desc"),
                            PRODUCT_LINES, "sales_amount")
     total = sum((F.col(c) for c in PRODUCT_LINES), F.lit(0).cast(REVENUE))
@@ -259,10 +259,10 @@ def yearly_country_revenue_pivot(flat: DataFrame, first_year: int = 2019, last_y
                             {f"y{y}": y for y in range(first_year, last_year + 1)}, "sales_amount")
 
 
-def category_yoy_growth(flat: DataFrame) -> DataFrame:
-    per = (flat.where(F.col("order_date").isNotNull())
+def category_yoy_growth(months: DataFrame) -> DataFrame:
+    per = (months.where(F.col("order_date").isNotNull())
            .groupBy(F.col("cat").alias("category"), F.year("order_date").alias("order_year"))
-           .agg(F.sum("sales_amount").alias("revenue")))
+           .agg(F.sum("sales_amount").cast(REVENUE).alias("revenue")))
     prev = per.select(F.col("category").alias("__c"), (F.col("order_year") + 1).alias("__y"),
                       F.col("revenue").alias("prev_revenue"))
     joined = per.join(prev, per["category"].eqNullSafe(prev["__c"]) & (per["order_year"] == prev["__y"]), "left")

@@ -119,6 +119,19 @@ def sales_flat(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
                      "prd_id", *FLAT_PRODUCT_COLUMNS)
 
 
+def product_months(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales per product and order month, with the product's attributes.
+
+    For reports that need neither single lines nor customers.  Columns are named
+    as in :func:`sales_flat`; ``order_date`` is the month's first day.  Lines are
+    summed before the join, so it sees one row per product key and month.
+    """
+    months = sales.groupBy("sls_prd_key", month_start("sls_order_dt").alias("order_date")).agg(
+        F.sum("sls_sales").alias("sales_amount"), F.sum("sls_quantity").alias("quantity"))
+    p = products.select(F.col("prd_key_clean").alias("sls_prd_key"), "prd_id", *FLAT_PRODUCT_COLUMNS)
+    return months.join(p, "sls_prd_key", "left").drop("sls_prd_key")
+
+
 def widen_fact(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The flat table from a stored fact and stored dimensions (by their keys)."""
     c = customers.select(F.col("cst_id").alias("__cid"), *FLAT_CUSTOMER_COLUMNS)

@@ -115,3 +115,24 @@ def product_validity_issues(products: DataFrame) -> DataFrame:
         F.count_if(e.isNull()).alias("open_versions"),
         F.count_if(s.isNull()).alias("missing_start"))
     return per.where((F.col("inverted_versions") + F.col("missing_start") > 0) | (F.col("open_versions") > 1))
+
+
+def record_fates(parsed: DataFrame, table: str) -> DataFrame:
+    """What became of each parsed record of one extract on its way to Silver.
+
+    ``invalid``: it breaks the table's contract.  ``no_key``: Silver drops it for
+    a NULL.  ``outdated``: another record of its key has a later date.
+    ``current``: none has; tied records all are.  The latest dates are found by an
+    aggregation and joined, so a key with many records isn't gathered in one task.
+    """
+    required, latest = S.SILVER_REQUIRED[table], S.SILVER_LATEST.get(table)
+    no_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
+    known = F.when(~F.col("is_valid"), "invalid").when(no_key, "no_key")
+    if latest:
+        keys = [f"__key{i}" for i in range(len(required))]
+        parsed = parsed.withColumns({k: F.when(known.isNull(), c) for k, c in zip(keys, key_columns(parsed, required))})
+        newest = parsed.where(F.col(keys[0]).isNotNull()).groupBy(*keys).agg(F.max(latest).alias("__newest"))
+        parsed = parsed.join(newest, keys, "left")
+        known = known.when(~F.col("__newest").eqNullSafe(F.col(latest)), "outdated")
+    return parsed.select("file_name", F.col("first_line").cast("int").alias("line_no"),
+                         F.lit(table).alias("target_table"), known.otherwise("current").alias("fate"))

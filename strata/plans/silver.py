@@ -127,3 +127,11 @@ SILVER_REQUIRED = {
     C.LOCATIONS.name: ["cid", "cntry"],
     C.CATEGORIES.name: ["id"],
 }
+
+# The column whose greatest value a Silver load keeps per key (the columns above).
+SILVER_LATEST = {
+    C.CUSTOMERS.name: "cst_create_date",
+    C.PRODUCTS.name: "prd_start_dt",
+    C.SALES.name: "sls_order_dt",
+    C.DEMOGRAPHICS.name: "bdate",
+}

@@ -73,8 +73,3 @@ def file_counts(spark: SparkSession, state: str) -> DataFrame:
         F.max("target_table").alias("target_table"),
         F.sum("valid_records").cast("bigint").alias("valid_records"),
         F.sum("invalid_records").cast("bigint").alias("invalid_records"))
-
-
-def bronze_table(spark: SparkSession, state: str, table: str) -> DataFrame:
-    """The appended Bronze table (all committed batches)."""
-    return spark.read.parquet(f"{state}/bronze/{table}").drop("batch_id")

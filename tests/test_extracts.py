@@ -14,6 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.operators.ranking import count_strictly_below, running_sum
+from strata.plans.integrity import record_fates
 from strata.sources import contracts as C
 from strata.sources.extracts import assemble_records, parse_tables, valid_rows
 
@@ -118,3 +119,18 @@ def test_empty_first_and_last_fields(spark):
         (2, "CK2", None, None, None, None, None),
         (None, None, None, None, None, None, None),
     ], key=repr)
+
+
+def test_every_record_has_a_fate(spark):
+    later = ["header\r", "1,CK1,Ana,Roe,M,F,2024-05-01\r", "1,CK1,Ana,Roe,S,F,2024-05-01\r", ",CK9,,,,,2024-01-01\r", "7,CK7,,,,,2023-01-01\r"]
+    countries = "d1/source_erp/LOC_A101.csv"
+    lines = lines_frame(spark, {CUST: LINES, "d2/source_crm/cust_info.csv": later, countries: ["cid,cntry", "A,", "A,US", "A,US"]})
+    parsed = parse_tables(assemble_records(lines))
+    fates = record_fates(parsed[C.CUSTOMERS.name], C.CUSTOMERS.name).collect()
+    assert {(r.file_name[:2], r.line_no): r.fate for r in fates} == {
+        ("d1", 2): "outdated", ("d1", 3): "current", ("d1", 4): "current", ("d1", 6): "invalid", ("d1", 7): "invalid",
+        ("d1", 8): "invalid", ("d1", 9): "invalid", ("d1", 10): "outdated", ("d1", 11): "invalid",
+        ("d2", 2): "current", ("d2", 3): "current", ("d2", 4): "no_key", ("d2", 5): "current"}
+    assert len(fates) == 13
+    places = record_fates(parsed[C.LOCATIONS.name], C.LOCATIONS.name).collect()
+    assert sorted((r.line_no, r.fate) for r in places) == [(2, "no_key"), (3, "current"), (4, "current")]

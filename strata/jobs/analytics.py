@@ -164,6 +164,14 @@ def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
     return CU.customer_segments_kmeans(A.customer_rfm(common.sales(spark, root), REFERENCE_DATE))
 
 
+SCORE_DATE = dt.date(2024, 10, 1)
+
+
+def customer_return_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each customer was, on 2024-10-01, to order again within 90 days, and whether they did."""
+    return CU.customer_return_scores(common.sales(spark, root), SCORE_DATE)
+
+
 def customers_without_sales(spark: SparkSession, root: str) -> DataFrame:
     """Cleansed customers on no order line."""
     return I.customers_without_sales(common.customers(spark, root), bronze(spark, root, C.SALES.name))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from strata.functions import (decode_gender, decode_marital_status, erp_customer
                               trim_spaces)
 from strata.operators.components import connected_components
 from strata.operators.history import first_per_group, tiebreak
+from strata.sources.shared import stored
 
 SCD2_COLUMNS = ["cst_id", "valid_from", "valid_to", "is_current", "cst_key", "first_name", "last_name",
                 "marital_status", "gender"]
@@ -147,3 +150,46 @@ def customer_segments_kmeans(rfm: DataFrame, k: int = 4, seed: int = 42) -> Data
     model = pipe.fit(feats)
     return model.transform(feats).select("sls_cust_id", "recency_days", "frequency", "monetary",
                                          F.col("segment").cast("int").alias("segment"))
+
+
+def order_habits(sales: DataFrame, day: dt.date, horizon: int) -> DataFrame:
+    """Each customer's orders before ``day``, and whether one came within ``horizon`` days from it."""
+    date = F.col("sls_order_dt")
+    last_day = day + dt.timedelta(days=horizon - 1)
+    habits = (sales.where(F.col("sls_cust_id").isNotNull() & (date <= F.lit(last_day))).groupBy("sls_cust_id")
+              .agg(F.count_distinct(F.when(date < F.lit(day), F.col("sls_ord_num"))).alias("orders_before"),
+                   F.max(F.when(date < F.lit(day), date)).alias("last_order"), F.min(date).alias("first_order"),
+                   F.bool_or(date >= F.lit(day)).alias("returned")))
+    return habits.where(F.col("last_order").isNotNull())
+
+
+def customer_return_scores(sales: DataFrame, day: dt.date, horizon: int = 90) -> DataFrame:
+    """How likely each customer is to order within ``horizon`` days from ``day``.
+
+    A logistic regression learns from the ``horizon`` days before ``day`` which
+    customers came back, by how often, how long and how lately they had ordered;
+    nothing dated later reaches a score.  When all or none of them came back,
+    every customer gets the smoothed share that did.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    def described(at: dt.date) -> DataFrame:
+        idle, known = F.datediff(F.lit(at), "last_order"), F.datediff(F.lit(at), "first_order")
+        return order_habits(sales, at, horizon).withColumns({
+            "label": F.col("returned").cast("double"), "idle": F.log(idle.cast("double")), "known": F.log(known.cast("double")),
+            "orders": F.log(F.col("orders_before").cast("double"))})
+
+    examples = stored(described(day - dt.timedelta(days=horizon)), "order-habits")
+    n, came_back = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    now = described(day)
+    if 0 < came_back < n:
+        steps = [VectorAssembler(inputCols=["idle", "known", "orders"], outputCol="features"),
+                 LogisticRegression(regParam=1e-3)]
+        now = Pipeline(stages=steps).fit(examples).transform(now)
+        score = vector_to_array("probability")[1]
+    else:
+        score = F.lit((came_back + 1) / (n + 2))
+    return now.select("sls_cust_id", "orders_before", "last_order", "returned", score.alias("score"))

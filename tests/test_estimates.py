@@ -212,3 +212,22 @@ def test_dormant_boundary_is_more_than_365_days(spark):
     customers = spark.createDataFrame([(2, "CK2")], "cst_id bigint, cst_key string")
     out = [tuple(r) for r in A.dormant_customers(sales, customers, dt.date(2025, 1, 1)).collect()]
     assert out == [(2, dt.date(2024, 1, 1), 366, 25, "CK2")]
+
+
+def test_return_scores_learn_from_earlier_orders_only(spark):
+    day = dt.date(2024, 10, 1)
+    orders = [(f"{c}-{n}", c, day - dt.timedelta(days=200 - 3 * n if c % 2 else 190 + n))
+              for c in range(1, 61) for n in range(65 if c % 2 else 3)]   # odd ids keep ordering, even ones stopped
+    orders += [("A", 2, day - dt.timedelta(days=60)), ("B", None, day), ("C", 99, None), ("D", 98, day)]
+    later = [("E", 4, day + dt.timedelta(days=89)), ("F", 6, day + dt.timedelta(days=90))]
+
+    def scores(rows):
+        sales = spark.createDataFrame(rows, "sls_ord_num string, sls_cust_id long, sls_order_dt date")
+        return {r.sls_cust_id: r for r in CU.customer_return_scores(sales, day).collect()}
+
+    before, after = scores(orders), scores(orders + later)
+    assert set(before) == set(after) == set(range(1, 61))
+    assert all(abs(before[c].score - after[c].score) < 1e-9 for c in before)
+    assert {c for c in after if after[c].returned} == {4}
+    assert min(before[c].score for c in before if c % 2) > max(before[c].score for c in before if not c % 2)
+    assert {r.score for r in scores([("A", 1, day - dt.timedelta(days=5))]).values()} == {0.5}

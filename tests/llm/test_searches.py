@@ -77,6 +77,70 @@ def test_license_notices(spark):
     assert found[8] == (0, [])
 
 
+# Published notices; holders are made up for the test.
+GNU_HEADER = """
+ * This program is free software{colon} you can redistribute it and/or modify
+ * it under the terms of the GNU {name} as published by
+ * the Free Software Foundation{comma} either version {version} of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU {name} for more details.
+ *
+ * You should have received a copy of the GNU {name}
+ * along with this program{end}"""
+STREET = """; if not, write to the Free Software Foundation, Inc.,
+ * 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA"""
+BSD = """Copyright (c) 2019, Jo Doe and the Example Authors. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer
+   in the documentation and/or other materials provided with the distribution.
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived
+   from this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT
+NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL
+THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES
+(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE
+OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+PUBLISHED = [
+    ("gpl", GNU_HEADER.format(name="General Public License", colon=":", comma=",", version=3,
+                              end=".  If not, see <https://www.gnu.org/licenses/>.")),
+    ("gpl", GNU_HEADER.format(name="General Public License", colon=";", comma=";", version=2, end=STREET)),
+    ("lgpl", GNU_HEADER.format(name="Lesser General Public License", colon=";", comma=";", version="2.1", end=STREET)
+     .replace("program", "library")),
+    ("agpl", GNU_HEADER.format(name="Affero General Public License", colon=":", comma=",", version=3,
+                               end=".  If not, see <https://www.gnu.org/licenses/>.")),
+    ("bsd", BSD), ("bsd", BSD.replace(BSD[BSD.index("3. Neither"):BSD.index("THIS SOFTWARE IS")], "")),
+    ("mpl", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
+    ("unlicense", """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a
+compiled binary, for any purpose, commercial or non-commercial, and by any means."""),
+]
+
+
+def test_published_notices_and_whole_texts(spark):
+    whole = [(name.split("/")[0], text) for name, text in sorted(licenses.whole_texts().items())]
+    assert [label for label, _ in whole] == ["agpl", "gpl", "gpl", "gpl", "lgpl", "lgpl", "lgpl", "mpl", "mpl"]
+    # As published: an address in place of each replaceable part.
+    whole = [(label, re.sub("<<(optional|end)>>", " ", re.sub("<<var .*?>>", "https", text))) for label, text in whole]
+    texts = PUBLISHED + whole
+    found = {x.kept.doc_id: x for x in licenses.license_notices(documents(spark, [(i, t) for i, (_, t) in enumerate(texts)]),
+                                                                ["doc_id"]).collect()}
+    for i, (label, text) in enumerate(texts):
+        longest = max(found[i].places, key=lambda p: p.end - p.start)
+        assert (longest.label, longest.start, longest.end) == (label, 0, found[i].n_words), text[:200]
+    assert all({p.label for p in found[i].places} == {label} for i, (label, _) in enumerate(PUBLISHED))
+
+
 def test_secret_spans(spark):
     # All credentials here are made up for the test.
     own, copied = "q7Zx91LmKp02VbNc44Ty", "example0KEY1for2docs3"

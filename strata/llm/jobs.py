@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,19 +93,25 @@ def license_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def secret_ownership(spark: SparkSession, root: str) -> DataFrame:
-    """Likely credentials per document, those that few owners hold told from copied examples."""
+    """Likely credentials per document, those that few owners hold told from copied examples.
+
+    ``verdicts`` has every one as kind:start:end:verdict:repositories:owners.
+    """
     found = secrets.secret_spans(_table(spark, root, "documents"))
     base = F.filter("spans", lambda s: s["kind"] != "live")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    def listed(spans: Column, *more: Callable[[Column], Column]) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"], *(f(s) for f in more))), ",")
+
+    verdicts = listed(F.col("judged"), lambda s: F.when(s["copied"], "copied").otherwise("own"),
+                      lambda s: s["repositories"], lambda s: s["owners"])
 
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
                         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
-                        count("live").alias("n_live"), "n_copied")
+                        count("live").alias("n_live"), "n_copied", verdicts.alias("verdicts"))
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -40,19 +40,22 @@ def secret_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                  repository_column: str = "doc_id", most_owners: int = MOST_OWNERS) -> DataFrame:
     """One row per document with the places of likely credentials in its text.
 
-    ``assign``, ``access`` and ``hex`` spans are what the patterns find.  Bare
-    values that look generated are hashed and counted over the whole corpus: in
-    how many repositories they occur, and of how many owners.  One that at most
-    ``most_owners`` hold is a ``live`` span; one copied more widely is an
-    example that people pass on, and only counted.
+    ``assign``, ``access`` and ``hex`` spans are what the patterns find; ``live``
+    ones are bare values that look generated.  Every value (of an assignment,
+    what is assigned) is hashed and counted over the whole corpus: in how many
+    repositories it occurs, and of how many owners, whatever pattern found it.
+    One that more than ``most_owners`` hold is copied: an example that people
+    pass on, no credential of theirs.
 
     Text is read once and never shuffled; only matches are.  A value in a large
     part of the documents is counted per task first, and its matches can be
     split over tasks when they meet its counts.
 
-    Columns: the id, ``spans`` (structs of ``start``, ``rank`` in ``PATTERNS``,
-    ``kind`` and ``end``, sorted; in code points, end exclusive),
-    ``n_copied`` and ``most_repositories`` (that hold one of its values).  NULL texts count as empty, NULL owners as one owner.
+    Columns: the id; ``spans`` (structs of ``start``, ``rank`` in ``PATTERNS``,
+    ``kind`` and ``end``, sorted; in code points, end exclusive) without copied
+    ``live`` ones; ``judged``, all spans with ``copied``, ``repositories`` and
+    ``owners`` of their values; and ``n_copied``, the places where a copied value
+    begins.  NULL texts count as empty, NULL owners as one owner.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     kinds = F.filter(F.array(*(_matches(text, kind, p) for kind, p in PATTERNS.items())), lambda k: F.size(k["matches"]) > 0)
@@ -65,23 +68,23 @@ def secret_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str =
              .where("m.matches is not null")
              .withColumn("end", F.sum(F.length("m.matches") + F.col("m.between")).over(before))
              .where(_holds(F.col("kind"), F.col("m.matches"))))
+    value = F.when(F.col("kind") == "assign", F.regexp_extract("m.matches", ASSIGNMENT, 2)).otherwise(F.col("m.matches"))
     match = stored(match.select("row", "owner", "repository", "kind", (F.col("end") - F.length("m.matches")).alias("start"), "end",
-                                F.when(F.col("kind") == "live", F.sha2("m.matches", 256)).alias("value")), "spans")
+                                (F.col("end") - F.length(value)).alias("value_start"), F.sha2(value, 256).alias("value")), "spans")
 
-    base, bare = match.where("value is null"), match.where("value is not null")
-    held = (bare.select("value", "owner", "repository").distinct()
+    held = (match.select("value", "owner", "repository").distinct()
             .groupBy("value", "owner").agg(F.count("*").alias("repositories"))
             .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
-    judged = bare.join(stored(held, "owners"), "value")
-    columns = ["row", "kind", "start", "end", "owners", "repositories"]
-    every = judged.select(columns).union(base.withColumns({"owners": F.lit(None), "repositories": F.lit(None)}).select(columns))
+    every = match.select("row", "kind", "start", "end", "value_start", "value").join(stored(held, "owners"), "value")
 
     rank = F.array_position(F.array(*map(F.lit, PATTERNS)), F.col("kind"))
-    copied = F.coalesce(F.col("owners") > most_owners, F.lit(False))
-    span = F.struct("start", rank.alias("rank"), "kind", "end")
-    spans = every.groupBy("row").agg(F.array_sort(F.collect_list(F.when(~copied, span))).alias("spans"),
-                                     F.count_if(copied).alias("n_copied"),
-                                     F.max("repositories").alias("most_repositories"))
-    return (rows.select("row", "id").join(spans, "row", "left")
-            .select(F.col("id").alias(id_column), F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)).alias("spans"),
-                    F.coalesce("n_copied", F.lit(0)).alias("n_copied"), "most_repositories"))
+    copied = F.col("owners") > most_owners
+    span = F.struct("start", rank.alias("rank"), "kind", "end", copied.alias("copied"), "repositories", "owners")
+    spans = every.groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("judged"),
+                                     F.size(F.collect_set(F.when(copied, F.col("value_start")))).cast("long").alias("n_copied"))
+    judged = F.coalesce("judged", F.array().cast(spans.schema["judged"].dataType))
+    own = F.filter("judged", lambda s: (s["kind"] != "live") | ~s["copied"])
+    return (rows.select("row", "id").join(spans, "row", "left").withColumn("judged", judged)
+            .select(F.col("id").alias(id_column),
+                    F.transform(own, lambda s: F.struct(*(s[c].alias(c) for c in ("start", "rank", "kind", "end")))).alias("spans"),
+                    "judged", F.coalesce("n_copied", F.lit(0)).alias("n_copied")))

@@ -153,6 +153,19 @@ def test_secret_spans(spark):
     assert [x.n_copied for x in found if (x.doc_id or 0) >= 10] == [1] * 9
 
 
+def test_owners_of_every_value_are_counted(spark):
+    # All credentials here are made up for the test.
+    key = "AKIA" + "EXAMPLE9" * 2
+    rows = [(i, "password=changeme1", f"s{i}") for i in range(5)]
+    rows += [(10, "password: 'tr0ub4dor' ", "s1"), (11, "passwd=tr0ub4dor", "s1"), (12, f"{key} api_key={key}", "s2"), (13, key, None)]
+    found = secrets.secret_spans(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    judged = {x.doc_id: [(s.kind, s.copied, s.repositories, s.owners) for s in x.judged if s.kind != "live"] for x in found}
+    assert judged == {**{i: [("assign", True, 5, 5)] for i in range(5)}, 10: [("assign", False, 2, 1)], 11: [("assign", False, 2, 1)],
+                      12: [("access", False, 2, 2), ("assign", False, 2, 2), ("access", False, 2, 2)], 13: [("access", False, 2, 2)]}
+    assert all([s.kind for s in x.spans] == ["assign"] and x.n_copied == 1 for x in found if x.doc_id < 5)
+    assert all(x.n_copied == 0 for x in found if x.doc_id >= 10)
+
+
 def test_toxicity_on_held_out_texts(spark):
     r = random.Random(5)
     texts, labels = [], []

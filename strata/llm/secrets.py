@@ -10,15 +10,27 @@ from strata.sources.shared import stored
 
 # What is searched for, in the order in which spans at one place are listed.
 ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+# Links are found too, so that no value is sought inside them, except for a user's
+# part and for parameters whose names speak of credentials.
+LINK = (r"(?<![\w.-])(?:[A-Za-z][A-Za-z0-9+-]*+://(?![^\s/@]*+@)|(?:[A-Za-z0-9-]++\.){1,9}[A-Za-z]{2,}(?::[0-9]+)?/)"
+        r"[A-Za-z0-9/._~:#@!$*+=%-]*")
+PARAMETER = (r"[?&;](?![\w-]{0,40}(?i:key|sig|signature|token|secret|auth|password|credential)=)"
+             r"[A-Za-z0-9_.-]+=[A-Za-z0-9+/_.~%:-]*")
+BARE = r"[A-Za-z0-9+/_-]{20,}"
 PATTERNS = {
     "assign": ASSIGNMENT,
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"[0-9a-f]{24,}",
-    "live": r"[A-Za-z0-9+/_-]{20,}",
+    "live": f"{LINK}|{PARAMETER}|://|{BARE}",
 }
 MOST_OWNERS = 2
 LEAST_ASSIGNED = 6     # characters of an assigned value
 LEAST_CHARACTERS = 8   # different ones in a bare value
+LEAST_RANDOM = 16      # characters of a bare value outside plain words and numbers
+MOST_IN_A_RUN = 3.5    # letters of one case or digits in a row, on average, in a random value
+
+# Parts of paths and hyphenated names: words, numbers, and the likes of utf8 and 1080p.
+PLAIN_PART = r"(?<![A-Za-z0-9])(?:(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]{0,4}|[0-9]+[a-z]{0,2})(?![A-Za-z0-9])"
 
 
 def _matches(text: Column, kind: str, pattern: str) -> Column:
@@ -29,11 +41,19 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
         F.when(F.size(m) > 0, F.transform(F.split(text, pattern, -1), F.length)).alias("between")))[0]
 
 
+def _generated(match: Column) -> Column:
+    """Whether a bare value looks random: its characters change between cases and digits more often than in names."""
+    core = F.regexp_replace(F.regexp_replace(match, PLAIN_PART, ""), "[+/_-]", "")
+    runs = F.regexp_count(core, F.lit("[A-Z]?[a-z]+|[A-Z]+|[0-9]+"))
+    return (match.rlike(f"^{BARE}$") & (F.length(core) >= LEAST_RANDOM) & core.rlike("[0-9]") & core.rlike("[A-Za-z]")
+            & (F.size(F.array_distinct(F.split(core, ""))) >= LEAST_CHARACTERS)
+            & (core.rlike("^([0-9a-f]+|[0-9A-F]+)$") | (F.length(core) <= runs * MOST_IN_A_RUN)))
+
+
 def _holds(kind: Column, match: Column) -> Column:
     """Whether an assigned value is long enough, and a bare one looks generated."""
-    generated = match.rlike("[0-9]") & match.rlike("[A-Za-z]") & (F.size(F.array_distinct(F.split(match, ""))) >= LEAST_CHARACTERS)
     return (F.when(kind == "assign", F.length(F.regexp_extract(match, ASSIGNMENT, 2)) >= LEAST_ASSIGNED)
-            .when(kind == "live", generated).otherwise(True))
+            .when(kind == "live", _generated(match)).otherwise(True))
 
 
 def secret_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", owner_column: str = "source",

@@ -166,6 +166,21 @@ def test_owners_of_every_value_are_counted(spark):
     assert all(x.n_copied == 0 for x in found if x.doc_id >= 10)
 
 
+def test_links_paths_and_names_are_no_credentials(spark):
+    # All links and credentials here are made up for the test.
+    key, mixed = "q7Zx91LmKp02VbNc44Ty", "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"
+    clean = ["See example.org/2024/05/how-to-cook-rice for more.", "https://www.example.org/2024/05/12/ten-ways-to-cook-rice/",
+             "2024/05/how-to-cook-rice-in-10-minutes", "/usr/lib/python3/site-packages/utf8/base64/x86_64/mp3",
+             "a state-of-the-art-2024-washing-machine", "getElementById2fromTheDocument", f"https://example.org/watch/{key}/1?list={key}",
+             f"(example.org:8080/{key})", "IMG_20240512_123456789_Holiday"]
+    held = [(f"uses {key} here", 5), (f"{mixed}.", 0), (f"https://{key}@example.org/how-to", 8),
+            (f"https://example.org/map?v=3&key={key}", 32), (f"example.org/a-b {key}", 16)]
+    texts = clean + [t for t, _ in held]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {x.doc_id: [(s.kind, s.start) for s in x.judged if s.kind == "live"] for x in secrets.secret_spans(docs).collect()}
+    assert {t: found[i] for i, t in enumerate(texts)} == {**{t: [] for t in clean}, **{t: [("live", at)] for t, at in held}}
+
+
 def test_toxicity_on_held_out_texts(spark):
     r = random.Random(5)
     texts, labels = [], []

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -97,9 +99,13 @@ def _parsed(pieces: Iterator[bytes]) -> Iterator[tuple]:
             size += len(parts[-2]) + len(gap)
         http, _, payload = b"".join(parts)[:need].partition(gap)
         full = int(http.lower().partition(b"content-length:")[2].split(b"\r\n")[0])
+        digest = fields["warc-payload-digest"].removeprefix("sha1:")
+        if fields["warc-type"] == "revisit":
+            payload = None
+        elif (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()) != (full, digest):
+            raise ValueError(f"the payload of {fields['warc-record-id']} is not what its headers say")
         yield (fields["warc-record-id"], fields["warc-type"], int(fields["page-id"]) if "page-id" in fields else None,
-               fields.get("warc-target-uri"), fields.get("warc-refers-to"), fields["warc-payload-digest"].removeprefix("sha1:"), full,
-               None if fields["warc-type"] == "revisit" else payload)
+               fields.get("warc-target-uri"), fields.get("warc-refers-to"), digest, full, payload)
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +129,10 @@ _TYPES = [{"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}[fie
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all archives in the folder ``path``; revisits have no payload."""
+    """The records of all archives in the folder ``path``; revisits have no payload.
+
+    Fails if a response's payload has another length or digest than its headers say.
+    """
     text = spark.read.option("lineSep", _GAP).text(path)
     return text.select(F.col("value").cast("binary")).mapInArrow(_records, RECORDS)
 

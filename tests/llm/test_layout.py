@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import os
 import struct
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -91,6 +93,18 @@ def test_archives_round_trip(spark, tmp_path):
     assert all(r.refers_to == first[r.payload_digest] and r.payload is None for r in records if r.record_type == "revisit")
 
 
+def test_altered_payloads_are_noticed(spark, tmp_path):
+    warc.write_archives(spark.createDataFrame([(1, "u", "<p>whole</p>")], "page_id long, url string, html string"), str(tmp_path / "good"))
+    records = b"".join(gzip.decompress(f.read_bytes()) for f in (tmp_path / "good").glob("*.gz"))
+    # Corrupted on purpose for the test: one letter differs, and a length.
+    for name, old, new in [("letter", b"whole", b"whale"), ("length", b"Content-Length: 12\r\n", b"Content-Length: 13\r\n")]:
+        assert records.count(old) == 1
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "part.txt.gz").write_bytes(gzip.compress(records.replace(old, new)))
+        with pytest.raises(Exception, match="is not what its headers say"):
+            warc.read_archives(spark, str(tmp_path / name)).drop("payload").collect()
+
+
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark):
     root = data_dir("sf0.001")
     docs = spark.read.parquet(os.path.join(root, "documents.parquet"))

@@ -1,4 +1,4 @@
-"""Long passages that repeat within or across documents, found by recompression."""
+"""Long passages that repeat within or across documents, found by anchors that equal windows share."""
 
 from __future__ import annotations
 

@@ -10,11 +10,13 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import benchmark, exact, licenses, packing, repeats, secrets, shards, simhash, toxicity, warc
+from strata.llm import (alignment, benchmark, exact, licenses, packing, repeats, search, secrets, shards, simhash, toxicity, vectors,
+                        warc)
 from strata.session import checkpoint_dir
 from strata.sources.shared import stored
 
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
+BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SHARDS = 24
 
 
@@ -126,3 +128,19 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document stand in passages that occur elsewhere, and what is left."""
     left = repeats.without_repeats(_table(spark, root, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match in each document."""
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    return alignment.aligned(_table(spark, root, "documents"), (folder / BYTE_LEVEL).read_text(), (folder / PIECES).read_bytes())
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.best_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding's near copies and the group that they form."""
+    return vectors.near_vectors(_table(spark, root, "embeddings"))

@@ -91,7 +91,7 @@ def bucket_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(keys), np.concatenate(owners)
 
 
-class _Forest:
+class Forest:
     """Groups of 0 to n - 1 that grow by links; each is named by its smallest member."""
 
     def __init__(self, n: int):
@@ -114,7 +114,7 @@ def linked(keys: np.ndarray, prints: np.ndarray, most_bits: int = MOST_BITS) ->
     become by changing bits, so the work grows with the rows, not their pairs.
     """
     nodes, at = np.unique(prints, return_inverse=True)
-    forest = _Forest(len(nodes))
+    forest = Forest(len(nodes))
     first = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
     size = np.diff(np.append(first, len(keys)))
     left = np.flatnonzero(np.repeat((size > 1) & (size <= _COMPARED), size))

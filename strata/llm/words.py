@@ -59,6 +59,11 @@ def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.n
     return mixed((sums[end] - sums[start]) * _DOWN.upto(len(values) + 1)[start])
 
 
+def ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """first[0], first[0] + 1, ... for size[0] numbers, then the same for the next ones."""
+    return np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+
+
 class Words(NamedTuple):
     """The words of some texts, in order; text i has words first[i] to first[i + 1]."""
 

@@ -85,7 +85,7 @@ def test_large_buckets_give_the_links_of_pairwise_comparison():
     order = np.lexsort((owners, keys))
     a, b = simhash.linked(keys[order], owners[order])
     assert np.unique(keys, return_counts=True)[1].max() > 256 and len(a) < len(prints)
-    forest, direct = simhash._Forest(len(prints)), simhash._Forest(len(prints))
+    forest, direct = simhash.Forest(len(prints)), simhash.Forest(len(prints))
     forest.link(np.searchsorted(prints, a), np.searchsorted(prints, b))
     direct.link(*np.nonzero(np.bitwise_count(prints[:, None] ^ prints) <= 2))
     assert np.array_equal(forest.root, direct.root)

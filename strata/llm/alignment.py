@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.llm.words import ranges, slices
 from strata.sources.shared import stored
 
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 _SPACE = 0x20
 # First bytes of characters that may be white space; no stretch begins before one.
 _MAYBE_BLANK = np.isin(np.arange(256), [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])

@@ -27,7 +27,8 @@ def read_extract(spark: SparkSession, paths: str | list[str], contract: TableCon
     Fields are read as text and checked like those of delivered lines, so a
     value that Spark would round or cut is invalid here too.  ``multi_line``
     lets quoted fields hold line breaks, one task reading a file; turned off,
-    large files without such fields are split across tasks.
+    large files without such fields are split across tasks.  Lines end like the
+    first one of their file; a carriage return within quotes is part of the value.
     """
     names = [name for name, _ in contract.columns]
     schema = T.StructType([T.StructField(name, T.StringType()) for name in [*names, CORRUPT]])
@@ -37,8 +38,7 @@ def read_extract(spark: SparkSession, paths: str | list[str], contract: TableCon
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("multiLine", multi_line)
           .csv(paths if isinstance(paths, list) else [paths]))
-    fields = [F.col(name) for name in names[:-1]] + [F.regexp_replace(names[-1], "\r$", "")]
-    values = F.transform(F.array(*fields), lambda v: F.when(F.length(v) > 0, v))
+    values = F.transform(F.array(*names), lambda v: F.when(F.length(v) > 0, v))
     df = df.select(values.alias("__vals"), CORRUPT, F.col("_metadata.file_path").alias("file_name"))
     typed, reason = typed_fields(F.col("__vals"), contract, F.when(F.col(CORRUPT).isNotNull(), F.lit("malformed record")))
     raw = F.coalesce(CORRUPT, F.array_join("__vals", ",", ""))

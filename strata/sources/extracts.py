@@ -28,8 +28,9 @@ from strata.sources.contracts import BRONZE_TABLES, TableContract
 
 # One field: a comma, then a quoted value (quotes doubled inside) or a run of
 # characters without commas and quotes.  Records are matched with a comma in
-# front, so every field match consumes its comma and none is empty.
-_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
+# front, so every field match consumes its comma and none is empty.  What is
+# matched is never given back, so that long fields need no deep stack.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 
 
 def extract_contract(file_name: Column) -> Column:
@@ -70,13 +71,13 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     several = found.join(text, record, "left").select(*single.columns)
     return single.unionByName(several).where(F.col("first_line") != 1).select(
         "file_name", extract_contract(F.col("file_name")).alias("table_name"), "first_line", "line_count",
-        F.regexp_replace("__text", "\r$", "").alias("record"))
+        F.regexp_replace("__text", r"\r\z", "").alias("record"))
 
 
 def _unquote(raw: Column) -> Column:
     """Field text without its surrounding quotes, doubled quotes undone;
     empty fields are NULL."""
-    inner = F.regexp_replace(F.regexp_extract(raw, r'(?s)^"(.*)"$', 1), '""', '"')
+    inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
     value = F.when(raw.startswith('"'), inner).otherwise(raw)
     return F.when(F.length(value) == 0, F.lit(None).cast("string")).otherwise(value)
 
@@ -85,13 +86,13 @@ def _type_check(value: Column, spark_type: str, max_len: int) -> tuple[Column, C
     """(is valid, typed value) for one non-NULL field of a declared type."""
     if spark_type in ("int", "bigint"):
         typed = value.try_cast(spark_type)
-        return value.rlike(r"^[+-]?[0-9]+$") & typed.isNotNull(), typed
+        return value.rlike(r"^[+-]?[0-9]+\z") & typed.isNotNull(), typed
     if spark_type == "date":
         typed = F.try_to_date(value, "yyyy-MM-dd")
-        return value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & typed.isNotNull(), typed
+        return value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & typed.isNotNull(), typed
     if spark_type.startswith("decimal"):
         # At most 2 fraction digits and 10 digits in all (8 before the point).
-        ok = value.rlike(r"^[+-]?[0-9]{1,8}(\.[0-9]{1,2})?$")
+        ok = value.rlike(r"^[+-]?[0-9]{1,8}(\.[0-9]{1,2})?\z")
         return ok, value.try_cast(spark_type)
     return F.length(value) <= max_len, value
 
@@ -108,6 +109,21 @@ def typed_fields(values: Column, contract: TableContract, reason: Column) -> tup
     return typed, reason
 
 
+def fields_of(record: Column) -> Column:
+    """A record's fields as they stand in the file, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), F.coalesce(record, F.lit(""))), F.lit(_FIELD), 1)
+
+
+def names_columns(header: Column, contract: TableContract) -> Column:
+    """Whether a header line names exactly the contract's columns in their order,
+    ignoring case and spaces around the names."""
+    line = F.regexp_replace(header, r"\r\z", "")
+    raw = fields_of(line)
+    names = F.transform(raw, lambda field: F.lower(F.trim(_unquote(field))))
+    wanted = F.array(*(F.lit(name) for name, _ in contract.columns))
+    return F.coalesce((F.array_join(raw, ",") == line) & (names == wanted), F.lit(False))
+
+
 def parse_records(records: DataFrame, contract: TableContract) -> DataFrame:
     """Split, validate and type the records of one table.
 
@@ -118,8 +134,7 @@ def parse_records(records: DataFrame, contract: TableContract) -> DataFrame:
     n = len(contract.columns)
     df = records.where(F.col("table_name") == contract.name).select(
         "file_name", "first_line", "record",
-        F.regexp_extract_all(F.concat(F.lit(","), F.coalesce("record", F.lit(""))), F.lit(_FIELD), 1)
-        .alias("__raw"))
+        fields_of(F.col("record")).alias("__raw"))
     df = df.select("*", F.transform("__raw", _unquote).alias("__vals"),
                    (F.array_join("__raw", ",") == F.col("record")).alias("__well_formed"))
     reason = (F.when(F.col("record").isNull(), F.lit("unclosed quote"))

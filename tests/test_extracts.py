@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from strata.operators.ranking import count_strictly_below, running_sum
 from strata.plans.integrity import record_fates
 from strata.sources import contracts as C
+from strata.sources.csv_files import read_extract
 from strata.sources.extracts import assemble_records, parse_tables, valid_rows
 
 CUST = "d1/source_crm/cust_info.csv"
@@ -134,3 +135,29 @@ def test_every_record_has_a_fate(spark):
     assert len(fates) == 13
     places = record_fates(parsed[C.LOCATIONS.name], C.LOCATIONS.name).collect()
     assert sorted((r.line_no, r.fate) for r in places) == [(2, "no_key"), (3, "current"), (4, "current")]
+
+
+def test_long_quoted_fields_are_judged_not_fatal(spark):
+    long, doubled = "x" * 200_000, '""' * 100_000
+    lines = lines_frame(spark, {CUST: [LINES[0], f'1,CK1,"{long}",B,S,F,2024-01-01', f'2,CK2,"{doubled}",B,S,F,2024-01-01', f"3,{long},A,B,S,F,2024-01-01",
+                                       '4,CK4,"a"b,B,S,F,2024-01-01', "5,CK5,A,B,S,F,2024-01-01"]})
+    found = {r.first_line: r.reason for r in parse_tables(assemble_records(lines))[C.CUSTOMERS.name].collect()}
+    assert found == {2: "invalid cst_firstname", 3: "invalid cst_firstname", 4: "invalid cst_key", 5: "malformed quoting", 6: None}
+
+
+def test_only_the_line_end_loses_its_carriage_return(spark):
+    lines = lines_frame(spark, {"a/LOC_A101.csv": ["cid,cntry\r", "A,one\r\r", 'B,"two\r"\r', 'C,"three\r"', "D,four\r"]})
+    found = valid_rows(parse_tables(assemble_records(lines))[C.LOCATIONS.name], C.LOCATIONS).collect()
+    assert sorted(map(tuple, found)) == [("A", "one\r"), ("B", "two\r"), ("C", "three\r"), ("D", "four")]
+
+
+def test_a_number_with_a_line_break_is_invalid(spark):
+    lines = lines_frame(spark, {CUST: [LINES[0], '"12', '",CK1,A,B,S,F,2024-01-01', '"13",CK2,A,B,S,F,2024-01-01', '14,CK3,A,B,S,F,"2024-01-01', '"']})
+    found = {r.first_line: r.reason for r in parse_tables(assemble_records(lines))[C.CUSTOMERS.name].collect()}
+    assert found == {2: "invalid cst_id", 4: None, 5: "invalid cst_create_date"}
+
+
+def test_files_keep_a_quoted_carriage_return(spark, tmp_path):
+    (tmp_path / "LOC_A101.csv").write_bytes(b'cid,cntry\r\nA,one\r\nB,"two\r"\r\nC,"three"\r\n')
+    found = read_extract(spark, str(tmp_path / "LOC_A101.csv"), C.LOCATIONS).select("cid", "cntry", "is_valid").collect()
+    assert sorted(map(tuple, found)) == [("A", "one", True), ("B", "two\r", True), ("C", "three", True)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strata.jobs.common import AS_OF, bronze, store
 from strata.jobs.gold import GOLD_LAYER, GOLD_OBJECTS, publish_gold
 from strata.jobs.silver import SILVER_LAYER, labelled_counts, refresh_silver
+from strata.plans import deliveries as D
 from strata.plans import gold as G
 from strata.plans.integrity import record_fates
 from strata.sources import contracts as C
@@ -22,6 +23,7 @@ BRONZE_LAYER = "bronze"
 QUARANTINE_TABLE = "_quarantine"
 RECORDS_TABLE = "_records"
 RAW_LINES = "raw_extract_lines"
+DATED_LINES = "dated_extract_lines"
 
 
 def load_bronze(spark: SparkSession, lines: DataFrame, layer: str = BRONZE_LAYER) -> dict[str, DataFrame]:
@@ -91,6 +93,50 @@ def trace_extract_records(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [record_fates(df, table) for table, df in parsed.items()])
 
 
+def _dated_records(lines: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Delivered files, and the parsed records of those that aren't refused, both stored."""
+    files = stored(D.delivered_files(lines), "files")
+    usable = lines.join(files.where(~F.col("refused")).select("file_name"), "file_name", "left_semi")
+    return files, parse_tables(stored(assemble_records(usable), "records"))
+
+
+def load_dated_deliveries(spark: SparkSession, lines: DataFrame, layer: str = BRONZE_LAYER) -> DataFrame:
+    """Bring Bronze to the newest usable file that each branch delivered of each
+    extract; one row per delivered file with what became of it.
+
+    ``lines`` holds all files delivered so far, in any order.  What is in force
+    follows from their names and headers alone, so a repeated load writes the
+    same tables.  Extracts that no file names keep their tables.
+    """
+    st = store(spark)
+    files, parsed = _dated_records(lines)
+    files = D.with_outcome(files)
+    in_force = files.where("outcome = 'in_force'").select("file_name")
+    named = {r[0] for r in files.select("target_table").distinct().collect()}
+    contracts = [c for c in C.BRONZE_TABLES if c.name in named]
+    st.ensure_layer(layer)
+    st.replace_many([(quarantine(parsed), layer, QUARANTINE_TABLE)]
+                    + [(valid_rows(parsed[c.name].join(in_force, "file_name", "left_semi"), c), layer, c.name) for c in contracts])
+    judged = reduce(DataFrame.unionByName, [parsed[c.name].select("file_name", "is_valid") for c in C.BRONZE_TABLES])
+    counts = judged.groupBy("file_name").agg(F.count_if("is_valid").alias("valid"), F.count_if(~F.col("is_valid")).alias("invalid"))
+    usable = F.col("outcome") != "refused"
+    return files.join(counts, "file_name", "left").select(
+        "file_name", "branch", "extract_date", "attempt", "target_table", "outcome",
+        *(F.when(usable, F.coalesce(c, F.lit(0).cast("bigint"))).alias(f"{c}_records") for c in ("valid", "invalid")))
+
+
+def load_dated_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Load the branches' dated full extracts; corrections replace, repeats add
+    nothing, files with other columns are refused."""
+    return load_dated_deliveries(spark, bronze(spark, root, DATED_LINES))
+
+
+def customer_delivery_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which customers each branch's successive full extracts added, dropped or changed."""
+    files, parsed = _dated_records(bronze(spark, root, DATED_LINES))
+    return D.customer_changes(parsed[C.CUSTOMERS.name].where("is_valid"), files)
+
+
 def input_fingerprint(df: DataFrame) -> str:
     """Row count and an order-free hash of every row: the same input gives the
     same fingerprint however it is partitioned."""

@@ -10,15 +10,26 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.jobs.common import AS_OF, bronze, store
+from strata.functions import as_of_literal
+from strata.jobs.common import AS_OF, bronze, silver, store
+from strata.jobs.gold import GOLD_LAYER
 from strata.jobs.silver import SILVER_LAYER
 from strata.plans import feed as FD
+from strata.plans import gold as G
 from strata.plans.silver import silver_sales
 from strata.sources import contracts as C
+from strata.sources.buckets import BucketedTable, hashed
+from strata.sources.shared import stored
+from strata.sources.tables import TableStore
 from strata.streaming import feed as SF
 
 FEED = "crm_sales_feed"
+MERGED_SALES_TABLE, CURRENT_SALES_TABLE = "crm_sales_merged", "crm_sales_current"
+LINE_BUCKETS = 64
+CATEGORY_SALES_SCHEMA = ("part int, order_month date, category string, revenue decimal(20,2), units bigint, lines bigint, "
+                         "orders bigint")
 STATE_AS_OF = _dt.datetime(2024, 7, 1, 0, 0, 0)
 
 
@@ -37,18 +48,23 @@ def feed_key_change_history(spark: SparkSession, root: str) -> DataFrame:
     return FD.key_change_history(bronze(spark, root, FEED))
 
 
-def merge_feed_into_silver_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh Silver sales from this input's Bronze lines, then merge the feed
-    into the stored table; the merged table becomes its new version (the
-    previous one stays readable if the merge fails)."""
-    store(spark).replace(silver_sales(bronze(spark, root, C.SALES.name), AS_OF), SILVER_LAYER, C.SALES.name)
-    return merge_feed(spark, bronze(spark, root, FEED))
+def sales_lines(st: TableStore, table: str, buckets: int = LINE_BUCKETS) -> BucketedTable:
+    """Stored order lines; all lines of an order are in one bucket."""
+    return BucketedTable(st, SILVER_LAYER, table, FD.LINES_SCHEMA, hashed(F.upper(F.trim("sls_ord_num")), buckets), buckets)
+
+
+def merge_feed(lines: BucketedTable, feed: DataFrame) -> list[int]:
+    """Merge feed rows into stored lines, replacing only the buckets they touch."""
+    return lines.merge(FD.keyed_feed(feed).select(*feed.columns), FD.merged_lines)
 
 
-def merge_feed(spark: SparkSession, feed: DataFrame, as_of=AS_OF) -> DataFrame:
-    st = store(spark)
-    current = st.read(SILVER_LAYER, C.SALES.name)
-    return st.replace(FD.merge_into_silver(current, feed, as_of), SILVER_LAYER, C.SALES.name)
+def merge_feed_into_silver_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Lay out Silver sales in order buckets, then merge the feed into them in
+    place; the merged lines as Silver rows."""
+    lines = sales_lines(store(spark), MERGED_SALES_TABLE)
+    lines.replace(FD.unchanged_lines(silver_sales(bronze(spark, root, C.SALES.name), AS_OF)))
+    merge_feed(lines, bronze(spark, root, FEED))
+    return lines.read().where("not deleted").select(*FD.SALES_COLUMNS, as_of_literal(AS_OF).alias("dwh_date_loaded"))
 
 
 HISTORY_TABLE = "crm_sales_feed_history"
@@ -63,18 +79,39 @@ def feed_append_bronze_sales(spark: SparkSession, landing: str, state: str) -> D
     return SF.feed_file_summary(spark.table(f"bronze.{HISTORY_TABLE}"))
 
 
-CURRENT_SALES_TABLE = "crm_sales_current"
-
-
 def stream_feed_silver_sales(spark: SparkSession, landing: str, state: str) -> DataFrame:
     """Stream delivered feed files into the current state of every line.
 
-    The stream appends each micro-batch's changed lines to a change log; the
-    run then publishes the compacted current state as the Silver table
-    ``crm_sales_current`` (a new version per run) and returns it."""
-    SF.maintain_current_state(spark, landing, f"{state}/changes", f"{state}/_checkpoint")
-    current = SF.current_state_table(spark.read.parquet(f"{state}/changes"))
-    return store(spark).replace(current, SILVER_LAYER, CURRENT_SALES_TABLE)
+    Each micro-batch is merged into the stored lines under ``state``, so they are
+    up to date while files arrive."""
+    lines = sales_lines(TableStore(spark, state), CURRENT_SALES_TABLE)
+    SF.merge_feed_stream(spark, landing, f"{state}/_checkpoint", lambda batch: merge_feed(lines, batch))
+    return lines.read().where("not deleted").drop("deleted")
+
+
+def maintain_category_sales(spark: SparkSession, root: str, landing: str, state: str, files_per_batch: int = 128) -> DataFrame:
+    """Monthly sales per category, kept up to date while the feed streams in.
+
+    The stored lines start from Silver sales.  A micro-batch is merged into the
+    order buckets it touches, then these buckets' own summaries are replaced.
+    No order is in two buckets, so the summaries add up, distinct orders too,
+    and nothing has to be taken back by hand when a line changes its group.
+    A batch that comes again touches the same buckets and changes nothing."""
+    st = TableStore(spark, state)
+    lines = sales_lines(st, CURRENT_SALES_TABLE)
+    sums = BucketedTable(st, GOLD_LAYER, "category_sales", CATEGORY_SALES_SCHEMA, F.col("part"), LINE_BUCKETS)
+    products = stored(G.dim_products(silver(spark, root, C.PRODUCTS.name), silver(spark, root, C.CATEGORIES.name)), "products")
+
+    def summarise(touched: list[int]) -> None:
+        own = lines.read(touched).where("not deleted").withColumn("part", lines.bucket)
+        sums.write(FD.category_sales(own, products, "part"), touched)
+
+    if not sums.exists():
+        lines.replace(FD.unchanged_lines(silver(spark, root, C.SALES.name)))
+        summarise([*range(LINE_BUCKETS)])
+    SF.merge_feed_stream(spark, landing, f"{state}/_checkpoint", lambda batch: summarise(merge_feed(lines, batch)), files_per_batch)
+    return sums.read().groupBy("order_month", "category").agg(
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"), *(F.sum(c).alias(c) for c in ("units", "lines", "orders")))
 
 
 def feed_daily_change_counts(spark: SparkSession, landing: str, state: str) -> DataFrame:

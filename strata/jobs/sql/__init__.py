@@ -14,7 +14,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 # Results other reference queries may read, in dependency order.
 _SHARED = ("silver_customers", "silver_products", "silver_sales", "silver_categories",
-           "dim_customers", "dim_products", "sales_flat")
+           "dim_customers", "dim_products", "sales_flat", "merge_feed_into_silver_sales")
 
 
 def _raw() -> dict[str, str]:

@@ -13,8 +13,9 @@ from strata.operators.components import connected_components
 from strata.operators.history import first_per_group, tiebreak
 from strata.sources.shared import stored
 
-SCD2_COLUMNS = ["cst_id", "valid_from", "valid_to", "is_current", "cst_key", "first_name", "last_name",
-                "marital_status", "gender"]
+SCD2_SCHEMA = ("cst_id bigint, valid_from date, valid_to date, is_current boolean, cst_key string, first_name string, "
+               "last_name string, marital_status string, gender string")
+SCD2_COLUMNS = [column.split()[0] for column in SCD2_SCHEMA.split(", ")]
 
 
 def customer_versions(bronze: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions import as_of_literal, parse_yyyymmdd
+from strata.functions import parse_yyyymmdd
 from strata.operators.ranking import range_partitioned
 from strata.plans.silver import SILVER_SCHEMAS, cleanse_sales_values
 from strata.sources import contracts as C
@@ -46,17 +46,41 @@ def deciding_changes(feed: DataFrame) -> DataFrame:
             .select("__d.*"))
 
 
-def current_lines(deciding: DataFrame) -> DataFrame:
-    """Cleansed state of the lines whose deciding change is not a delete."""
-    live = deciding.where(F.upper(F.trim("change_type")) != "D")
-    return cleanse_sales_values(live)
+# Stored order lines: the cleansed columns, and of a line that the feed has
+# changed, the change that decided it.  Deleted lines stay, marked, so that a
+# change that arrives late can't bring them back.
+LINES_SCHEMA = ", ".join([*(f"{c} {t}" for c, t in SILVER_SCHEMAS[C.SALES.name].items() if c in SALES_COLUMNS),
+                          "last_feed_seq bigint", "last_extracted_at timestamp_ntz", "deleted boolean"])
+
+
+def decided_lines(feed: DataFrame) -> DataFrame:
+    """The deciding change of every line in the feed, cleansed, as in ``LINES_SCHEMA``."""
+    schema = SILVER_SCHEMAS[C.SALES.name]
+    return cleanse_sales_values(deciding_changes(feed)).select(
+        *(F.col(c).cast(schema[c]).alias(c) for c in SALES_COLUMNS), F.col("feed_seq").alias("last_feed_seq"),
+        F.col("extracted_at").alias("last_extracted_at"), (change_code() == "D").alias("deleted"))
+
+
+def merged_lines(lines: DataFrame, feed: DataFrame) -> DataFrame:
+    """Stored lines after feed rows: the latest change of a line takes the place
+    of all that is stored of it.  Applying rows again, or in another order,
+    gives the same lines."""
+    both = line_key(lines.unionByName(decided_lines(feed)))
+    key = Window.partitionBy("__ord_key", "__prd_key")
+    order = key.orderBy(F.desc_nulls_last("last_extracted_at"), F.desc_nulls_last("last_feed_seq"))
+    return (both.withColumns({"__rank": F.row_number().over(order), "__changed": F.max("last_feed_seq").over(key).isNotNull()})
+            .where("__rank = 1 or not __changed").select(*lines.columns))
+
+
+def unchanged_lines(silver: DataFrame) -> DataFrame:
+    """Silver order lines that no feed has changed yet, as in ``LINES_SCHEMA``."""
+    return silver.select(*SALES_COLUMNS, F.lit(None).cast("bigint").alias("last_feed_seq"),
+                         F.lit(None).cast("timestamp_ntz").alias("last_extracted_at"), F.lit(False).alias("deleted"))
 
 
 def current_state(feed: DataFrame) -> DataFrame:
     """Current cleansed state of every line in the feed."""
-    df = current_lines(deciding_changes(feed))
-    return df.select(*[F.col(c).cast(SILVER_SCHEMAS[C.SALES.name][c]).alias(c) for c in SALES_COLUMNS],
-                     F.col("feed_seq").alias("last_feed_seq"), F.col("extracted_at").alias("last_extracted_at"))
+    return decided_lines(feed).where("not deleted").drop("deleted")
 
 
 def state_as_of(feed: DataFrame, as_of_time: _dt.datetime) -> DataFrame:
@@ -65,21 +89,12 @@ def state_as_of(feed: DataFrame, as_of_time: _dt.datetime) -> DataFrame:
     return current_state(cut).drop("last_extracted_at")
 
 
-def merge_into_silver(silver: DataFrame, feed: DataFrame, as_of=None) -> DataFrame:
-    """Silver sales after applying the feed: lines with a deciding change are
-    replaced by it (or removed for a delete); others stay as they are.
-
-    A left-anti join drops the replaced lines and a union adds the new state,
-    so the merge costs one shuffle of each side on the line key; applying
-    the same feed twice gives the same table.
-    """
-    decided = deciding_changes(feed)
-    keys = decided.select("__ord_key", "__prd_key")
-    kept = line_key(silver).join(keys, ["__ord_key", "__prd_key"], "left_anti").select(*silver.columns)
-    fresh = current_lines(decided).withColumn("dwh_date_loaded", as_of_literal(as_of))
-    schema = SILVER_SCHEMAS[C.SALES.name]
-    fresh = fresh.select(*[F.col(c).cast(t).alias(c) for c, t in schema.items()])
-    return kept.unionByName(fresh)
+def category_sales(lines: DataFrame, products: DataFrame, *by: str) -> DataFrame:
+    """Revenue, units, lines and orders per month, product category and ``by``."""
+    category = products.select(F.col("prd_key_clean").alias("sls_prd_key"), F.col("cat").alias("category"))
+    return (lines.join(category, "sls_prd_key", "left").groupBy(*by, F.trunc("sls_order_dt", "month").alias("order_month"), "category")
+            .agg(F.sum("sls_sales").cast("decimal(20,2)").alias("revenue"), F.sum("sls_quantity").cast("bigint").alias("units"),
+                 F.count(F.lit(1)).alias("lines"), F.count_distinct("sls_ord_num").alias("orders")))
 
 
 def late_rows(feed: DataFrame) -> DataFrame:

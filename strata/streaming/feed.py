@@ -14,6 +14,8 @@ a processing-time trigger runs continuously.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,41 +76,15 @@ def feed_file_summary(history: DataFrame) -> DataFrame:
         F.max("feed_seq").alias("last_seq"), F.max("extracted_at").alias("max_extracted_at"))
 
 
-def _batch_sink(path: str, partition_col: str = "batch_id"):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{partition_col}={batch_id}")
-    return write
-
+def merge_feed_stream(spark: SparkSession, landing: str, checkpoint: str, merge: Callable[[DataFrame], None],
+                      files_per_batch: int = 128) -> None:
+    """Hand every micro-batch of delivered feed rows to ``merge``.
 
-def maintain_current_state(spark: SparkSession, landing: str, changes: str, checkpoint: str) -> None:
-    """Keep the deciding change of every sales line as files arrive.
-
-    A streaming aggregation holds, per line key, the change with the latest
-    extraction time (then highest sequence number); each micro-batch emits
-    the keys it touched, which are appended to a change log.  Late rows are
-    folded into their key's state whenever they arrive.
-    """
-    stream = FD.keyed_feed(read_feed_stream(spark, landing))
-    payload = F.struct(*[F.col(c) for c in stream.columns])
-    decided = (stream.groupBy("__ord_key", "__prd_key")
-               .agg(F.max_by(payload, F.struct("extracted_at", "feed_seq")).alias("__d"))
-               .select("__d.*"))
-    q = (decided.writeStream.outputMode("update").foreachBatch(_batch_sink(changes))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(q)
-
-
-def current_state_table(change_log: DataFrame) -> DataFrame:
-    """Current cleansed lines from the change log (latest deciding change per
-    key; deleted lines left out)."""
-    cols = [c for c in change_log.columns if c != "batch_id"]
-    payload = F.struct(*[F.col(c) for c in cols])
-    latest = (change_log.groupBy("__ord_key", "__prd_key")
-              .agg(F.max_by(payload, F.struct("extracted_at", "feed_seq")).alias("__d")).select("__d.*"))
-    live = latest.where(FD.change_code() != "D")
-    df = cleanse_sales_values(live)
-    return df.select(*FD.SALES_COLUMNS, F.col("feed_seq").alias("last_feed_seq"),
-                     F.col("extracted_at").alias("last_extracted_at"))
+    A batch that was cut short comes again after a restart, so ``merge`` has to
+    give the same result when it sees rows twice."""
+    stream = read_feed_stream(spark, landing, files_per_batch)
+    _run(stream.writeStream.foreachBatch(lambda batch, _: merge(batch)).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
 
 
 def daily_change_counts_stream(spark: SparkSession, landing: str, partials: str, checkpoint: str) -> None:

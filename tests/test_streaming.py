@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.jobs import feed as jobs
+from strata.jobs import gold
 from strata.plans import feed as FD
 from strata.sources import read_table
 from tests.conftest import data_dir
@@ -83,15 +84,26 @@ def test_state_as_of_equals_state_of_cut_feed(spark, feed):
     assert rows(got) == rows(exp)
 
 
-def test_merge_is_idempotent(spark):
-    import datetime as dt
-    root = data_dir("sf0.001")
+def test_merging_again_or_in_another_order_gives_the_same_lines(spark, feed, files):
     from strata.plans.silver import silver_sales
-    base = silver_sales(read_table(spark, root, "crm_sales_details"), dt.datetime(2025, 1, 1))
-    feed = read_table(spark, root, "crm_sales_feed")
-    once = FD.merge_into_silver(base, feed, dt.datetime(2025, 1, 1))
-    twice = FD.merge_into_silver(once, feed, dt.datetime(2025, 1, 1))
-    assert rows(once) == rows(twice)
+    base = FD.unchanged_lines(silver_sales(read_table(spark, data_dir("sf0.001"), "crm_sales_details")))
+    once = FD.merged_lines(base, feed)
+    early, late = (feed.where(F.col("extract_file").isin(some)) for some in (files[::2], files[1::2]))
+    for other in (FD.merged_lines(once, feed), FD.merged_lines(FD.merged_lines(base, late), early)):
+        assert rows(once) == rows(other)
+
+
+def test_category_sales_survive_restarts_and_repeats(spark, feed, files, tmp_path):
+    root, state = data_dir("sf0.001"), str(tmp_path / "state")
+    landing = str(tmp_path / "landing")
+    merged = jobs.merge_feed_into_silver_sales(spark, root).cache()
+    land(feed, landing, files[len(files) // 2:])   # the newer half first
+    jobs.maintain_category_sales(spark, root, landing, state, files_per_batch=100)
+    land(feed, landing, files[:len(files) // 2 + 5])   # the older ones late, and some again
+    found = jobs.maintain_category_sales(spark, root, landing, state, files_per_batch=100)
+    products = gold.dim_products(spark, root)
+    assert rows(found) == rows(FD.category_sales(merged, products).select(*found.columns))
+    assert found.agg(F.sum("lines")).first()[0] == merged.count()
 
 
 def test_watermark_windows_equal_batch_sums_when_nothing_is_late(spark, feed, files):

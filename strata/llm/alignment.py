@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import ranges, slices
+from strata.llm.words import byte_alphabet, ranges, slices
 from strata.sources.shared import stored
 
 BLOCK_BYTES = 1 << 22
@@ -70,8 +70,7 @@ class TokenizerPair:
 
         read = json.loads(byte_level)
         special = {token["id"] for token in read["added_tokens"]}  # their strings in a text are ordinary text
-        plain = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD)]
-        byte_of = {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(sorted({*range(256)} - {*plain}))}
+        byte_of = byte_alphabet()
         ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in read["model"]["vocab"].items() if i not in special}
         self.a = Encoding("byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=pieces)

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import heapq
+import json
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from strata.llm.words import slices
+from strata.llm.words import PUNCTUATION, SPACES, byte_alphabet, ranges, slices
 
 CAPACITY = 4096
 GROUP_TOKENS = 1 << 22
-_CACHED_WORDS = 3 << 18
-_JOINED_WORDS = 64
+_SLICE_BYTES = 1 << 22
+# Of a word's bytes, the greatest kind tells whether it may be of small letters.
+_SMALL, _FOREIGN, _OTHER = range(3)
+_KIND = np.array([_FOREIGN if b >= 0x80 else _SMALL if b == 0x20 or chr(b).islower() else _OTHER for b in range(256)], np.uint8)
+_STOPS = np.isin(np.arange(256), [*b",."])
 _WORD_END = "</w>"
 _ID_BYTES = 4
 
@@ -54,53 +59,80 @@ def balanced_pieces(lengths: list[int], capacity: int, width: int) -> Iterator[t
 
 
 class _Encoder:
-    """Token ids of texts as little-endian bytes, with the ids of known words kept.
+    """Token ids of texts as little-endian bytes.
 
     The tokenizer never joins words across white space, so a text's ids are
-    those of its words in a row.  It marks the token that ends a run of letters,
-    so words of letters alone can be encoded many at once and told apart again.
+    those of its words in a row, and each different word of some texts is encoded
+    once.  Words of small letters, nearly all there are, skip splitting and
+    normalising: their bytes are merged many words at once, a space standing for
+    the end of a word.  Nothing is kept from one call to the next.
     """
 
     def __init__(self, tokenizer: str):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_str(tokenizer), {}
-        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(_WORD_END)]] = True
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        read, byte_of = json.loads(tokenizer), byte_alphabet()
+        special = {token["id"] for token in read["added_tokens"]}
+        ranks = {bytes(map(byte_of.__getitem__, token.removesuffix(_WORD_END))) + b" " * token.endswith(_WORD_END): i
+                 for token, i in read["model"]["vocab"].items() if i not in special}
+        self.letters = Encoding("letters", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self.ends = np.zeros(max(ranks.values()) + 1, bool)
+        self.ends[[i for token, i in ranks.items() if token.endswith(b" ") and len(token) > 1]] = True
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        # Folding A-Z first saves entries; it would turn other text into special tokens.
-        words = [(text if b"<|" in text else text.lower()).split() for text in texts]
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        self._learn(set().union(*words).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
-
-    def _learn(self, words: set[bytes]) -> None:
-        # A comma or full stop after a plain letter or digit is a token of its own.
-        marked = {w for w in words if w[-1] in b",." and w[-2:-1].isalnum()}
-        cores = (words - marked).union((w[:-1] for w in marked), (b",", b".")).difference(self.known)
-        new = [(w, w.decode()) for w in cores]
-        letters = [pair for pair in new if pair[1].isalpha()]
-        for i in range(0, len(letters), _JOINED_WORDS):
-            some = letters[i:i + _JOINED_WORDS]
-            ids = np.array(self._ids([" ".join(w for _, w in some)])[0], "<u4")
-            ends = np.flatnonzero(self.ends[ids]) + 1
-            if len(ends) != len(some):  # normalising took a word apart
-                new += some
-                continue
-            data, at = ids.tobytes(), 0
-            for (word, _), end in zip(some, (_ID_BYTES * ends).tolist()):
-                self.known[word] = data[at:end]
-                at = end
-        rest = [pair for pair in new if pair[0] not in self.known]
-        for (word, _), ids in zip(rest, self._ids([w for _, w in rest])):
-            self.known[word] = np.array(ids, "<u4").tobytes()
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        words, per_text = _words(texts)
+        coded = words.dictionary_encode()
+        first, size, ids = self._encoded(coded.dictionary)
+        word = coded.indices.to_numpy()
+        found = ids[ranges(first[word], size[word])].tobytes()
+        ends = (_ID_BYTES * np.cumsum([0, *size[word]])[np.cumsum([0, *per_text])]).tolist()
+        return [found[start:end] for start, end in zip(ends, ends[1:])]
+
+    def _encoded(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each word's ids begin, how many they are, and the ids of all."""
+        if not len(words):
+            return (np.empty(0, np.int64),) * 3
+        offsets, data = (np.frombuffer(words.buffers()[i], kind) for i, kind in ((1, np.int64), (2, np.uint8)))
+        small = np.maximum.reduceat(_KIND[data[:offsets[len(words)]]], offsets[:len(words)])
+        foreign = np.flatnonzero(small == _FOREIGN)
+        small = small == _SMALL
+        small[foreign] = [s.isalpha() and s == s.lower() and is_normalized("NFC", s)
+                          for s in (w[:-1].decode() for w in words.take(pa.array(foreign)).to_pylist())]
+        joined = b"".join(words.filter(pa.array(small)).to_pylist()).decode()
+        ids = np.array(self.letters.encode_ordinary(joined), "<u4")
+        other = self.tokenizer.encode_batch_fast([w[:-1].decode() for w in words.filter(pa.array(~small)).to_pylist()], add_special_tokens=False)
+        size = np.empty(len(words), np.int64)
+        size[small] = np.diff(np.flatnonzero(self.ends[ids]) + 1, prepend=0)
+        size[~small] = [len(x.ids) for x in other]
+        order = np.concatenate([np.flatnonzero(small), np.flatnonzero(~small)])
+        first = np.empty(len(words), np.int64)
+        first[order] = np.cumsum(size[order]) - size[order]
+        return first, size, np.concatenate([ids, np.array([i for x in other for i in x.ids], "<u4")])
+
+
+def _words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with a space behind it, and the number of each text's.
+
+    A comma or full stop between a plain letter or digit and white space is a
+    word of its own, as it is a token of its own.
+    """
+    # Folding A-Z first makes fewer words differ; it would turn other text into special tokens.
+    texts = [(text if b"<|" in text else text.lower()) + b"\n" for text in texts]
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    blank = SPACES[data]
+    after_blank = np.append(True, blank[:-1])
+    stop = np.zeros(len(data), bool)
+    stop[1:-1] = _STOPS[data[1:-1]] & ~PUNCTUATION[data[:-2]] & (data[:-2] < 0x80) & blank[2:]
+    end = blank & ~after_blank
+    copies = (~blank).astype(np.int64) + end + stop
+    out = np.repeat(np.where(blank, np.uint8(0x20), data), copies)
+    out[np.cumsum(copies)[stop] - 2] = 0x20
+    offsets = np.append(0, np.flatnonzero(out == 0x20) + 1)
+    starts = np.cumsum([0, *map(len, texts)])[:-1]
+    per_text = np.add.reduceat(end.astype(np.int64) + stop, starts) if len(texts) else starts
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(out)]), per_text
 
 
 def packed(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY, width: int = 1024,
@@ -120,7 +152,7 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACIT
     end = end_id.to_bytes(_ID_BYTES, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _Encoder(tokenizer)  # goes with the task, and the words it knows too
+        encode = _Encoder(tokenizer)
         sequence_id = TaskContext.get().partitionId() << 33
         names, ids, held = [], [], 0
 
@@ -134,7 +166,7 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACIT
                 columns = zip(*pieces[i:i + 4096])
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _TYPES)], _NAMES)
 
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _SLICE_BYTES):
             names += batch.column("id").to_pylist()
             found = encode([text or b"" for text in batch.column("text").to_pylist()])
             ids += [tokens + end for tokens in found]

@@ -64,6 +64,13 @@ def ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for: printable
+    ones for themselves, the others for letters from 256 on."""
+    plain = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD)]
+    return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(sorted({*range(256)} - {*plain}))}
+
+
 class Words(NamedTuple):
     """The words of some texts, in order; text i has words first[i] to first[i + 1]."""
 

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.words import PUNCTUATION, Words, slices, words_of
@@ -173,6 +173,11 @@ def _marked(words: Words, automaton: ItemAutomaton, spans: list[list[dict]], ite
     return hits
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, dots and backticks included."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def leaked_passages(docs: DataFrame, items: DataFrame, keep: list[str], window: int = WINDOW, text_column: str = "text",
                     item_id: str = "item_id", item_text: str = "text", block_words: int = AUTOMATON_WORDS) -> DataFrame:
     """What each document's text has of the benchmark ``items``.
@@ -190,7 +195,7 @@ def leaked_passages(docs: DataFrame, items: DataFrame, keep: list[str], window:
     without those words; NULL if nothing was found).  NULL texts have no words.
     Windows of items without an id count, but those items aren't listed.
     """
-    found = docs.select(F.struct(*keep).alias("kept"), F.col(text_column).alias("text"), F.lit(0).cast("long").alias("n_words"),
+    found = docs.select(F.struct(*map(quoted, keep)).alias("kept"), F.col(text_column).alias("text"), F.lit(0).cast("long").alias("n_words"),
                         F.expr("cast(array() as array<struct<start: long, end: long>>)").alias("spans"),
                         F.expr("cast(array() as array<long>)").alias("items"), F.lit(None).cast("string").alias("clean_text"))
     for automaton in _automata(items, item_id, item_text, window, block_words):

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.storage import scanned, with_row, without_rows
 from strata.sources.shared import stored
 
-BLOCK_CHARS = 1 << 14
+BLOCK_CHARS = 1 << 10
+
+
+def sha256(block: Column) -> Column:
+    return F.unhex(F.sha2(block, 256))
 
 
 def _named(df: DataFrame, *keys: str) -> DataFrame:
@@ -28,16 +34,19 @@ def _named(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                block_chars: int = BLOCK_CHARS) -> DataFrame:
+                block_chars: int = BLOCK_CHARS, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """One row per document: the group of identical texts that it belongs to.
 
     Each text is cut into blocks of ``block_chars`` characters.  The sorted
-    order of all distinct blocks (compared by their SHA-256, so no text is
-    shuffled) gives each an integer name.  In each later round, neighbouring
-    names within a document are paired and the pairs named likewise, until a
-    document is down to one name.  Texts are equal when they got it in the same
-    round and it is the same.  Rounds grow with the logarithm of the longest
-    text, and only documents of several names take part.
+    order of all distinct blocks gives each an integer name.  In each later
+    round, neighbouring names within a document are paired and the pairs named
+    likewise, until a document is down to one name.  Texts are equal when they got
+    it in the same round and it is the same.  Rounds grow with the logarithm of
+    the longest text, and only documents of several names take part.
+
+    Blocks are sorted by their ``digest``.  The blocks of each digest are compared
+    first; where they aren't all the same, their text is sorted too, so no two
+    different blocks ever share a name.
 
     Columns: ``row`` (see :func:`strata.llm.storage.with_row`), the id,
     ``text_sha256``, ``keep_id``, ``group_size``, ``kept``.  The largest id
@@ -45,14 +54,18 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     lower than any other.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))
-    digests = F.transform(blocks, lambda b: F.unhex(F.sha2(b, 256)))
-    rows = stored(with_row(scanned(docs), F.col(id_column).alias("id"), F.sha2(text, 256).alias("text_sha256"),
-                           F.when(text == "", F.array(F.lit(b""))).otherwise(digests).alias("blocks")), "blocks")
-
-    symbols = rows.select("row", F.size("blocks").alias("n"), F.posexplode("blocks").alias("at", "block"))
-    symbols = stored(_named(symbols, "block"), "symbols")
-    rounds = max(0, (rows.agg(F.max(F.size("blocks"))).first()[0] or 1) - 1).bit_length()
+    blocks = F.when(text == "", F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0)))
+    docs = scanned(docs)
+    rows = stored(with_row(docs, F.col(id_column).alias("id"), F.sha2(text, 256).alias("text_sha256"),
+                           F.ceil(F.length(text) / block_chars).cast("int").alias("n")), "rows")
+
+    pieces = (with_row(docs, blocks.alias("blocks")).select("row", F.size("blocks").alias("n"), F.posexplode("blocks").alias("at", "block"))
+              .withColumn("digest", digest(F.col("block"))))
+    several = pieces.groupBy("digest").agg(F.min("block").alias("least"), F.max("block").alias("most")).where("least <> most")
+    several = stored(several.select("digest", F.lit(True).alias("several")), "shared-digests")
+    symbols = pieces.join(several, "digest", "left").select("row", "n", "at", "digest", F.when(F.col("several"), F.col("block")).alias("block"))
+    symbols = stored(_named(stored(symbols, "blocks"), "digest", "block"), "symbols")
+    rounds = max(0, (rows.agg(F.max("n")).first()[0] or 1) - 1).bit_length()
     whole = symbols.where("n = 1").select("row", F.lit(0).alias("round"), "name")
     for i in range(1, rounds + 1):
         pairs = (symbols.where("n > 1").groupBy("row", F.ceil(F.col("n") / 2).cast("int").alias("n"),
@@ -62,7 +75,7 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         symbols = stored(_named(stored(pairs, "pairs"), "left", "right"), "symbols")
         whole = whole.union(symbols.where("n = 1").select("row", F.lit(i).alias("round"), "name"))
 
-    member = stored(whole.join(rows.drop("blocks"), "row"), "members")
+    member = stored(whole.join(rows.drop("n"), "row"), "members")
     groups = stored(member.groupBy("round", "name")
                     .agg(F.count("*").alias("group_size"), F.max(F.struct("id", "row")).alias("keep")), "groups")
     return (member.join(groups, ["round", "name"])

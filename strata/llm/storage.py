@@ -26,8 +26,8 @@ def with_row(df: DataFrame, *columns: Column | str) -> DataFrame:
     often the table is read.  Ids in the data may be NULL or repeat; this one
     doesn't.
     """
-    row = F.struct(F.xxhash64("_metadata.file_path").alias("file"),
-                   F.col("_metadata.row_index").alias("at"))
+    place = df.metadataColumn("_metadata")  # also where the data has a column of that name
+    row = F.struct(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("at"))
     return df.select(row.alias("row"), *columns)
 
 

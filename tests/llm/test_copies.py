@@ -9,8 +9,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
-from strata.llm import exact, repeats, simhash
+from strata.llm import benchmark, exact, repeats, simhash
 
 from .texts import documents, odd_texts
 
@@ -27,6 +28,21 @@ def test_copy_groups_match_texts(spark):
     assert Counter(r.text_sha256 for r in found if r.kept) == Counter({hashlib.sha256(t.encode()).hexdigest(): 1 for t in groups})
 
 
+def test_blocks_that_share_a_digest_stay_apart(spark):
+    rows = odd_texts()
+    found = exact.copy_groups(documents(spark, rows), block_chars=50, digest=lambda b: F.length(b) % 3).collect()
+    assert Counter((r.text_sha256, r.group_size) for r in found) == \
+        Counter((hashlib.sha256((t or "").encode()).hexdigest(), Counter(x or "" for _, x in rows)[t or ""]) for _, t in rows)
+
+
+def test_columns_with_unusual_names_pass_through(spark):
+    docs = documents(spark, odd_texts()).withColumns({"_metadata": F.lit("m"), "a.b": F.lit("dot"), "c`d": F.lit("tick")})
+    items = spark.createDataFrame([(1, "nothing of this stands in any document here at all")], "item_id long, text string")
+    for left in (exact.without_copies(docs), simhash.without_near_copies(docs), benchmark.without_leaks(docs, items)):
+        assert left.columns == docs.columns
+        assert {tuple(r)[-3:] for r in left.collect()} == {("m", "dot", "tick")}
+
+
 def test_without_copies_keeps_columns_and_one_row_each(spark):
     docs = documents(spark, odd_texts())
     left = exact.without_copies(docs)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 from collections.abc import Iterator
@@ -102,6 +103,12 @@ class TokenizerPair:
         return np.array([i for ids, good in zip(found, usable) if good for i in ids], np.int64), usable
 
 
+@functools.lru_cache(maxsize=1)
+def _pair(byte_level: str, pieces: bytes) -> TokenizerPair:
+    """One for all tasks of a Python worker; each new one would leave some memory behind."""
+    return TokenizerPair(byte_level, pieces)
+
+
 def _stretches(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """The stretches of all texts, each text after a space, and the number of each text's."""
     data = np.frombuffer(b"".join(p for t in texts for p in (b" ", t)), np.uint8)
@@ -220,7 +227,7 @@ def aligned(docs: DataFrame, byte_level: str, pieces: bytes, id_column: str = "d
     sends each pair of ids once, however many of its documents hold it.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = TokenizerPair(byte_level, pieces)
+        pair = _pair(byte_level, pieces)
         for batch in slices(batches, "text", block_bytes):
             row = _block(pair, batch.column("id").to_pylist(), batch.column("text").to_pylist())
             yield pa.RecordBatch.from_pylist([row], schema=_SCHEMA)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import heapq
 import json
+import os
 from collections.abc import Iterator
 from unicodedata import is_normalized
 
@@ -112,6 +114,13 @@ class _Encoder:
         return first, size, np.concatenate([ids, np.array([i for x in other for i in x.ids], "<u4")])
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> _Encoder:
+    """One for all tasks of a Python worker; each new one would leave some memory behind."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
+    return _Encoder(tokenizer)
+
+
 def _words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, each with a space behind it, and the number of each text's.
 
@@ -152,7 +161,7 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACIT
     end = end_id.to_bytes(_ID_BYTES, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _Encoder(tokenizer)
+        encode = _encoder(tokenizer)
         sequence_id = TaskContext.get().partitionId() << 33
         names, ids, held = [], [], 0
 

@@ -7,9 +7,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.functions import erp_customer_key
 from strata.jobs import common
 from strata.jobs.common import REFERENCE_DATE, bronze
 from strata.jobs.gold import dim_customers_from, product_months_from, sales_flat_from
+from strata.operators.cleanse import split_product_key
 from strata.plans import analytics as A
 from strata.plans import customers as CU
 from strata.plans import estimates as E
@@ -249,3 +251,16 @@ def fuzzy_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customer records that probably describe the same person."""
     return CU.fuzzy_duplicate_customers(bronze(spark, root, C.CUSTOMERS.name),
                                         bronze(spark, root, C.DEMOGRAPHICS.name))
+
+
+def open_order_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Most order lines open on one day per product, and those open now."""
+    return A.open_order_peaks(common.sales(spark, root), REFERENCE_DATE)
+
+
+def column_references(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns of the undeclared Bronze tables refer to each other, and how fully."""
+    tables = {c.name: bronze(spark, root, c.name) for c in C.BRONZE_TABLES}
+    tables[C.PRODUCTS.name] = split_product_key(tables[C.PRODUCTS.name])
+    tables[C.DEMOGRAPHICS.name] = tables[C.DEMOGRAPHICS.name].withColumn("cid", erp_customer_key("cid"))
+    return I.column_references(tables)

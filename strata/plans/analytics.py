@@ -317,3 +317,22 @@ def date_order_violations(sales: DataFrame) -> DataFrame:
         F.count_if(s < o).alias("ship_before_order"),
         F.count_if(d < s).alias("due_before_ship"),
         F.count_if(d < o).alias("due_before_order"))
+
+
+def open_order_peaks(sales: DataFrame, last_day: _dt.date) -> DataFrame:
+    """Per product, the most lines open on one day up to ``last_day``, the first
+    such day, and how many are open on ``last_day``.
+
+    A line opens on its order date and closes on its ship date.  Openings and
+    closings are summed per product and day, so a running sum sees no more rows
+    of a product than there are days, however well it sells.
+    """
+    opened, closed, last = F.col("sls_order_dt"), F.col("sls_ship_dt"), F.lit(last_day)
+    lines = sales.where((opened <= last) & (closed.isNull() | (closed > opened)))
+    steps = F.array(F.struct(opened.alias("day"), F.lit(1).alias("step")), F.struct(closed.alias("day"), F.lit(-1).alias("step")))
+    days = (lines.select("sls_prd_key", F.explode(steps).alias("s")).where(F.col("s.day") <= last)
+            .groupBy("sls_prd_key", "s.day").agg(F.sum("s.step").alias("step")))
+    so_far = Window.partitionBy("sls_prd_key").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (days.withColumn("open", F.sum("step").over(so_far)).groupBy("sls_prd_key")
+            .agg(F.max("open").alias("peak_lines"), F.min_by("day", F.struct(-F.col("open"), "day")).alias("peak_date"),
+                 F.sum("step").alias("open_lines")))

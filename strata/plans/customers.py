@@ -148,6 +148,7 @@ def customer_segments_kmeans(rfm: DataFrame, k: int = 4, seed: int = 42) -> Data
         StandardScaler(inputCol="__raw", outputCol="__x", withMean=True, withStd=True),
         KMeans(featuresCol="__x", predictionCol="segment", k=k, seed=seed, maxIter=30),
     ])
+    feats = stored(feats, "segment-features")  # scaling, clustering and scoring each read them
     model = pipe.fit(feats)
     return model.transform(feats).select("sls_cust_id", "recency_days", "frequency", "monetary",
                                          F.col("segment").cast("int").alias("segment"))

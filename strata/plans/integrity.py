@@ -11,6 +11,7 @@ from strata.functions import erp_customer_key, normalized_key, standardize_gende
 from strata.operators.history import key_columns
 from strata.plans import silver as S
 from strata.sources import contracts as C
+from strata.sources.shared import stored
 
 
 def customers_without_sales(customers: DataFrame, bronze_sales: DataFrame) -> DataFrame:
@@ -136,3 +137,36 @@ def record_fates(parsed: DataFrame, table: str) -> DataFrame:
         known = known.when(~F.col("__newest").eqNullSafe(F.col(latest)), "outdated")
     return parsed.select("file_name", F.col("first_line").cast("int").alias("line_no"),
                          F.lit(table).alias("target_table"), known.otherwise("current").alias("fate"))
+
+
+def column_references(tables: dict[str, DataFrame], least_coverage: float = 0.9) -> DataFrame:
+    """Pairs of columns, of one table or two, whose values refer to each other.
+
+    Text and bigint columns are indexed together: each value, with the columns
+    that hold it and in how many rows.  One pass over that index counts what
+    every pair shares, so no two columns are joined.  A value has at most one entry
+    per column there, however many rows repeat it.  Text compares trimmed and in
+    upper case; NULL and blank values are ignored.
+    """
+    def values(name: str, df: DataFrame) -> DataFrame:
+        kinds = [(c, t) for c, t in df.dtypes if t in ("string", "bigint")]
+        cells = F.array(*(F.struct(F.lit(name).alias("table"), F.lit(c).alias("column"), F.lit(t).alias("kind"),
+                                   (normalized_key(c) if t == "string" else F.col(c).cast("string")).alias("value")) for c, t in kinds))
+        return df.select(F.explode(cells).alias("cell")).select("cell.*")
+
+    held = (reduce(DataFrame.unionAll, [values(name, df) for name, df in tables.items()]).where("value <> ''")
+            .groupBy("kind", "value", "table", "column").agg(F.count(F.lit(1)).alias("rows")))
+    index = stored(held.groupBy("kind", "value").agg(F.collect_list(F.struct("table", "column", "rows")).alias("columns")), "values")
+    column = F.struct("c.table", "c.column")
+    sizes = index.select(F.explode("columns").alias("c")).groupBy(column.alias("of")).agg(
+        F.sum("c.rows").alias("rows"), F.count(F.lit(1)).alias("values"))
+    shared = (index.where(F.size("columns") > 1).select(F.explode("columns").alias("child"), "columns")
+              .select("child", F.explode("columns").alias("c")).select("child", column.alias("parent"))
+              .groupBy(F.struct("child.table", "child.column").alias("child"), "parent").agg(F.sum("child.rows").alias("matched_rows"))
+              .where("child <> parent"))
+    child, parent = sizes.select(F.col("of").alias("child"), "rows"), sizes.select(F.col("of").alias("parent"), "values")
+    return (shared.join(child, "child").join(parent, "parent").where(F.col("matched_rows") / F.col("rows") >= least_coverage)
+            .select(F.col("child.table").alias("child_table"), F.col("child.column").alias("child_column"),
+                    F.col("parent.table").alias("parent_table"), F.col("parent.column").alias("parent_column"),
+                    F.col("rows").alias("child_rows"), "matched_rows", (F.col("matched_rows") / F.col("rows")).alias("coverage"),
+                    F.col("values").alias("parent_values")))

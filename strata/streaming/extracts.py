@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.sources import contracts as C
-from strata.sources.extracts import assemble_records, invalid_rows, parse_tables, valid_rows
+from strata.sources.extracts import assemble_records, extract_contract, invalid_rows, parse_tables, valid_rows
 from strata.streaming.feed import _run
 
 LINES_STRUCT = "line_id bigint, file_name string, line_no int, line string"
@@ -43,10 +43,10 @@ def load_extract_stream(spark: SparkSession, landing: str, state: str, files_per
                            f"{state}/quarantine/{c.name}/batch_id={batch_id}"))
         counts = _union([parsed[c.name].groupBy("file_name").agg(
             F.count_if("is_valid").alias("valid_records"),
-            F.count_if(~F.col("is_valid")).alias("invalid_records")).withColumn("target_table", F.lit(c.name))
+            F.count_if(~F.col("is_valid")).alias("invalid_records"))
             for c in C.BRONZE_TABLES])
         per_file = batch.select("file_name").distinct().join(counts, "file_name", "left").select(
-            "file_name", "target_table",
+            "file_name", extract_contract(F.col("file_name")).alias("target_table"),
             F.coalesce("valid_records", F.lit(0).cast("bigint")).alias("valid_records"),
             F.coalesce("invalid_records", F.lit(0).cast("bigint")).alias("invalid_records"))
         writes.append((per_file, f"{state}/file_counts/batch_id={batch_id}"))

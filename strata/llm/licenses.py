@@ -63,14 +63,15 @@ TEMPLATES = {
         Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
         following conditions are met: <<optional>><<var [0-9a-z]>><<end>> Redistributions of source code must retain the above
         copyright notice, this list of conditions and the following disclaimer.
-        <<optional>><<optional>><<var [0-9a-z]>><<end>> Redistributions in binary form must reproduce the above copyright notice,
-        this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
-        distribution.<<end>>
+        <<optional>><<var [0-9a-z]>><<end>> Redistributions in binary form must reproduce the above copyright notice, this
+        list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+        distribution.
         <<optional>><<optional>><<var [0-9a-z]>><<end>> All advertising materials mentioning features or use of this software
         must display the following acknowledgement: This product includes software developed by <<var .+*24>><<end>>
-        <<optional>><<optional>><<var [0-9a-z]>><<end>> <<optional>>Neither<<end>> the <<var names?>> <<var .+*32>> may
-        <<optional>>not<<end>> be used to endorse or promote products derived from this software without specific prior written
-        permission.<<end>>
+        <<optional>><<optional>><<var [0-9a-z]>><<end>> Neither the <<var names?>> <<var .+*32>> may be used to endorse or
+        promote products derived from this software without specific prior written permission.<<end>>
+        <<optional>><<optional>><<var [0-9a-z]>><<end>> The <<var names?>> <<var .+*32>> may not be used to endorse or promote
+        products derived from this software without specific prior written permission.<<end>>
         <<optional>>THIS SOFTWARE IS PROVIDED BY <<var .+*24>> AS IS AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
         LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT
         SHALL <<var .+*24>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES

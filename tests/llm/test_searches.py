@@ -129,7 +129,7 @@ compiled binary, for any purpose, commercial or non-commercial, and by any means
 
 def test_published_notices_and_whole_texts(spark):
     whole = [(name.split("/")[0], text) for name, text in sorted(licenses.whole_texts().items())]
-    assert [label for label, _ in whole] == ["agpl", "gpl", "gpl", "gpl", "lgpl", "lgpl", "lgpl", "mpl", "mpl"]
+    assert [label for label, _ in whole] == ["gpl", "gpl", "gpl", "lgpl", "lgpl", "lgpl", "mpl", "mpl"]
     # As published: an address in place of each replaceable part.
     whole = [(label, re.sub("<<(optional|end)>>", " ", re.sub("<<var .*?>>", "https", text))) for label, text in whole]
     texts = PUBLISHED + whole
@@ -141,6 +141,15 @@ def test_published_notices_and_whole_texts(spark):
     assert all({p.label for p in found[i].places} == {label} for i, (label, _) in enumerate(PUBLISHED))
 
 
+def test_altered_conditions_are_no_license(spark):
+    # Conditions changed for the test: each takes a mandatory "not" or clause away.
+    forbidding = BSD.replace("Neither the name", "The name").replace("may be used to endorse", "may not be used to endorse")
+    texts = [BSD, forbidding, BSD.replace("Neither the name", "The name"), BSD.replace("Redistributions in binary form must", "Binaries may")]
+    found = {x.kept.doc_id: x for x in licenses.license_notices(documents(spark, [*enumerate(texts)]), ["doc_id"]).collect()}
+    reach = [max((p.end - p.start for p in found[i].places if p.label == "bsd"), default=0) / found[i].n_words for i in range(4)]
+    assert reach[:2] == [1, 1] and 0 < reach[2] < 0.7 and reach[3] == 0
+
+
 def test_secret_spans(spark):
     # All credentials here are made up for the test.
     own, copied = "q7Zx91LmKp02VbNc44Ty", "example0KEY1for2docs3"

@@ -2,9 +2,8 @@
 
 Dimensions carry one row per business id; the fact keeps every Silver order
 line (unmatched lines get NULL keys), so joins never drop or repeat sales.
-The category table is small and fixed, so it is broadcast behind a row
-check; the customer and product dimensions grow with the data and are left
-to adaptive execution, which also splits the hot customer's partition.
+All dimensions are left to adaptive execution, which broadcasts what it measures
+as small and splits the hot customer's partition.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ LAZY_JOBS = {
     name: fn for module in (analytics, quality, feed, gold)
     for name, fn in inspect.getmembers(module, inspect.isfunction)
     if fn.__module__ == module.__name__ and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]
-    and name not in {"silver_layer_inventory", "merge_feed_into_silver_sales", "build_gold_layer",
+    and name not in {"silver_layer_inventory", "merge_feed_into_silver_sales", "maintain_category_sales", "build_gold_layer",
                      "customer_identity_resolution", "customer_rfm_scores",
                      "customer_segments_kmeans", "approx_top_products", "late_feed_rows"}
 }

@@ -30,6 +30,8 @@ MERGED_SALES_TABLE, CURRENT_SALES_TABLE = "crm_sales_merged", "crm_sales_current
 LINE_BUCKETS = 64
 CATEGORY_SALES_SCHEMA = ("part int, order_month date, category string, revenue decimal(20,2), units bigint, lines bigint, "
                          "orders bigint")
+CORRECTION_TIME = _dt.timedelta(days=7)
+FIRST_CLOSE = _dt.date(2024, 2, 1)   # January 2024 is closed
 STATE_AS_OF = _dt.datetime(2024, 7, 1, 0, 0, 0)
 
 
@@ -114,6 +116,19 @@ def maintain_category_sales(spark: SparkSession, root: str, landing: str, state:
         F.sum("revenue").cast("decimal(20,2)").alias("revenue"), *(F.sum(c).alias(c) for c in ("units", "lines", "orders")))
 
 
+def feed_quick_corrections(spark: SparkSession, landing: str, state: str, files_per_batch: int = 128) -> DataFrame:
+    """Stream delivered feed files into the pairs of changes that correct or delete a
+    line within a week."""
+    SF.quick_corrections_stream(spark, landing, f"{state}/pairs", f"{state}/_checkpoint", CORRECTION_TIME, files_per_batch)
+    return spark.read.parquet(f"{state}/pairs")
+
+
+def revenue_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue as it was known at each month end of 2024, and what late and
+    corrected lines changed since the month end before."""
+    return FD.revenue_revisions(silver(spark, root, C.SALES.name), bronze(spark, root, FEED), FIRST_CLOSE, 12)
+
+
 def feed_daily_change_counts(spark: SparkSession, landing: str, state: str) -> DataFrame:
     """Stream delivered feed files into daily change counts."""
     SF.daily_change_counts_stream(spark, landing, f"{state}/partials", f"{state}/_checkpoint")

@@ -8,6 +8,7 @@ from strata.jobs import common
 from strata.jobs.common import AS_OF, bronze, store
 from strata.jobs.silver import labelled_counts
 from strata.plans import gold as G
+from strata.plans import reach
 from strata.sources import contracts as C
 
 GOLD_LAYER = "gold"
@@ -57,6 +58,14 @@ def sales_summary(spark: SparkSession, root: str) -> DataFrame:
     return G.sales_summary(sales_flat_from(spark, root))
 
 
+def customer_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Different customers per month, quarter, year and overall, by product, category
+    and in total, from monthly summaries stored in the Gold layer."""
+    summaries = reach.reach_summaries(store(spark), GOLD_LAYER)
+    reach.rebuild(summaries, common.sales(spark, root))
+    return reach.customer_reach(summaries.read(), dim_products_from(spark, root))
+
+
 def publish_gold(spark: SparkSession, silver_tables: dict[str, DataFrame],
                  bronze_tables: dict[str, DataFrame], as_of=AS_OF,
                  layer: str = GOLD_LAYER) -> dict[str, DataFrame]:

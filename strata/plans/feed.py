@@ -89,6 +89,62 @@ def state_as_of(feed: DataFrame, as_of_time: _dt.datetime) -> DataFrame:
     return current_state(cut).drop("last_extracted_at")
 
 
+def sent_changes(feed: DataFrame, side: str) -> DataFrame:
+    """What each feed row says of its line: ``ord_key`` and ``prd_key``, and in
+    columns that start with ``side`` its number, time, code and amount (a deleted
+    line has none)."""
+    amount = F.when(change_code() == "D", 0).otherwise(F.col("sls_sales")).cast("decimal(20,2)")
+    return keyed_feed(cleanse_sales_values(feed)).select(
+        F.col("__ord_key").alias(f"{side}_ord"), F.col("__prd_key").alias(f"{side}_prd"), F.col("feed_seq").alias(f"{side}_seq"),
+        F.col("extracted_at").alias(f"{side}_at"), change_code().alias(f"{side}_code"), amount.alias(f"{side}_amount"))
+
+
+def quick_corrections(first: DataFrame, second: DataFrame, within: _dt.timedelta) -> DataFrame:
+    """Pairs of an insert or update and an update or delete of the same line that was
+    extracted later, by ``within`` at most.  Takes two sides of :func:`sent_changes`."""
+    same_line = (F.col("first_ord") == F.col("second_ord")) & (F.col("first_prd") == F.col("second_prd"))
+    soon = (F.col("second_at") > F.col("first_at")) & (F.col("second_at") <= F.col("first_at") + F.lit(within))
+    pairs = first.where(F.col("first_code").isin("I", "U")).join(second.where(F.col("second_code").isin("U", "D")), same_line & soon)
+    return pairs.select("first_seq", "second_seq", F.col("second_code").alias("change_type"),
+                        F.timestamp_diff("SECOND", "first_at", "second_at").alias("seconds_between"),
+                        (F.col("second_amount") - F.col("first_amount")).cast("decimal(20,2)").alias("amount_change"))
+
+
+def revenue_revisions(silver: DataFrame, feed: DataFrame, first: _dt.date, months: int) -> DataFrame:
+    """Each month's revenue as it was known on ``first``, a month's first day, and on
+    the first days of the ``months`` - 1 months after it.
+
+    Only feed rows extracted before such a day are known on it.  ``revision`` is the
+    change since the day before it in this list, NULL where the month wasn't over.
+
+    A line's amount counts from the day on which it is known to the day on which a
+    later change takes its place.  Adding it on the one and taking it off on the
+    other gives all days in one pass, without a table of lines for each of them.
+    """
+    changes = keyed_feed(feed).withColumn("since", F.greatest(F.lit(0), F.months_between(
+        F.trunc("extracted_at", "month"), F.lit(first)).cast("int") + 1)).where(F.col("since") < months)
+    last = (changes.groupBy("__ord_key", "__prd_key", "since")
+            .agg(F.max_by(F.struct(*feed.columns), F.struct("extracted_at", "feed_seq")).alias("change")))
+    line = Window.partitionBy("__ord_key", "__prd_key").orderBy("since")
+    sent = cleanse_sales_values(last.withColumn("until", F.lead("since").over(line)).select("since", "until", "change.*"))
+    replaced = last.groupBy("__ord_key", "__prd_key").agg(F.min("since").alias("until"))
+    columns = ["since", "until", "sls_order_dt", "sls_sales"]
+    held = line_key(silver).join(replaced, ["__ord_key", "__prd_key"], "left").withColumn("since", F.lit(0)).select(columns)
+    lines = held.union(sent.where(change_code() != "D").select(columns)).where("sls_order_dt is not null")
+
+    both = F.array(F.struct(F.col("since").alias("at"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("sign")))
+    steps = (lines.select(F.trunc("sls_order_dt", "month").alias("order_month"), "sls_sales", F.inline(both)).where("at is not null")
+             .groupBy("order_month", "at").agg(F.sum(F.col("sls_sales") * F.col("sign")).alias("revenue"), F.sum("sign").alias("lines")))
+    # From here on there is a row per month and day, not per line.
+    known = (steps.withColumn("day", F.explode(F.sequence("at", F.lit(months - 1)))).groupBy("order_month", "day")
+             .agg(F.sum("revenue").cast("decimal(20,2)").alias("revenue"), F.sum("lines").alias("lines"))
+             .withColumn("known_at", F.add_months(F.lit(first), F.col("day"))).where("order_month < known_at"))
+    before = F.lag("revenue", 1, 0).over(Window.partitionBy("order_month").orderBy("day"))
+    reported = (F.col("day") > 0) & (F.col("order_month") < F.add_months("known_at", -1))
+    return (known.withColumn("revision", F.when(reported, F.col("revenue") - before).cast("decimal(20,2)")).where("lines > 0")
+            .select("known_at", "order_month", "revenue", "lines", "revision"))
+
+
 def category_sales(lines: DataFrame, products: DataFrame, *by: str) -> DataFrame:
     """Revenue, units, lines and orders per month, product category and ``by``."""
     category = products.select(F.col("prd_key_clean").alias("sls_prd_key"), F.col("cat").alias("category"))

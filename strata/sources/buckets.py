@@ -51,6 +51,10 @@ class BucketedTable:
     def exists(self) -> bool:
         return bool(self._holders())
 
+    def held(self) -> set[int]:
+        """The buckets written so far."""
+        return set(self._holders())
+
     def read(self, only: list[int] | None = None) -> DataFrame:
         """The table's rows, or those of some buckets."""
         held = defaultdict(list)

@@ -14,6 +14,7 @@ a processing-time trigger runs continuously.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,7 @@ def feed_row_is_valid() -> F.Column:
     return filled
 
 
-def _run(query) -> None:
+def finished(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -65,8 +66,8 @@ def append_feed_history(spark: SparkSession, landing: str, history: str, quarant
            .writeStream.format("parquet").outputMode("append")
            .option("checkpointLocation", f"{checkpoints}/quarantine")
            .trigger(availableNow=True).start(quarantine))
-    _run(good)
-    _run(bad)
+    finished(good)
+    finished(bad)
 
 
 def feed_file_summary(history: DataFrame) -> DataFrame:
@@ -83,10 +84,22 @@ def merge_feed_stream(spark: SparkSession, landing: str, checkpoint: str, merge:
     A batch that was cut short comes again after a restart, so ``merge`` has to
     give the same result when it sees rows twice."""
     stream = read_feed_stream(spark, landing, files_per_batch)
-    _run(stream.writeStream.foreachBatch(lambda batch, _: merge(batch)).option("checkpointLocation", checkpoint)
+    finished(stream.writeStream.foreachBatch(lambda batch, _: merge(batch)).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
 
 
+def quick_corrections_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str, within: _dt.timedelta,
+                             files_per_batch: int = 128) -> None:
+    """Pairs of feed rows of one order line, the second changing what the first sent
+    at most ``within`` later, appended to ``sink`` as soon as both have arrived.
+
+    A join of the stream with itself.  Both sides stay in its state, as either
+    row of a pair may arrive first and however late."""
+    first, second = (FD.sent_changes(read_feed_stream(spark, landing, files_per_batch), side) for side in ("first", "second"))
+    pairs = FD.quick_corrections(first, second, within)
+    finished(pairs.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
+
+
 def daily_change_counts_stream(spark: SparkSession, landing: str, partials: str, checkpoint: str) -> None:
     """Per micro-batch, rows per (day window, change code, line key), appended
     to a partial-count log; late rows land in their own day because the
@@ -103,7 +116,7 @@ def daily_change_counts_stream(spark: SparkSession, landing: str, partials: str,
 
     q = (raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
-    _run(q)
+    finished(q)
 
 
 def daily_change_counts(partials: DataFrame) -> DataFrame:
@@ -136,4 +149,4 @@ def windowed_revenue_stream(spark: SparkSession, landing: str, sink: str, checkp
                    "revenue", "lines", "units"))
     q = (agg.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
-    _run(q)
+    finished(q)

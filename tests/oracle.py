@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("crm_cust_info", "crm_prd_info", "crm_sales_details", "crm_sales_feed", "erp_cust_demographics",
-          "erp_cust_location", "erp_product_categories", "raw_extract_lines")
+          "erp_cust_location", "erp_product_categories", "raw_extract_lines", "events")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.storage import scanned, with_row
-from strata.llm.words import SPACES, Words, mixed, range_hashes, slices, words_of
+from strata.llm.words import SPACES, mixed, range_hashes, slices, words_of
 from strata.sources.shared import stored
 
 WINDOW = 35
@@ -18,6 +18,7 @@ WINDOW = 35
 _BEFORE, _AFTER = 4, 8
 _RUN, _PAIR, _CHECK = np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB), np.uint64(0x8EBC6AF09C88C6E3)
 _PLACE_BITS = np.uint64(26)
+_MOST_WORDS = 1 << 26
 _ROW = "row struct<file: long, at: long>"
 
 
@@ -44,18 +45,24 @@ def symbols(names: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at[left], named[left]
 
 
-def anchored(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchored(names: np.ndarray, owner: np.ndarray, window: int, most: int = _MOST_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The least symbol inside each window: (its place, first and last window that has it).
 
     Only symbols that the window's own words determine count, so equal windows
-    choose alike wherever they stand.
+    choose alike wherever they stand, and more than ``most`` words can be looked
+    at piece by piece.
     """
-    owner, n = words.owner(), len(words.hash)
+    found = [_anchored(names[at:at + most], owner[at:at + most], window, at) for at in range(0, max(1, len(names)), most - window + 1)]
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def _anchored(names: np.ndarray, owner: np.ndarray, window: int, offset: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    n = len(names)
     if n < window:
         return (np.empty(0, np.int64),) * 3
-    at, names = symbols(words.hash, owner)
+    at, symbol = symbols(names, owner)
     least = np.full(n, np.iinfo(np.uint64).max, np.uint64)
-    least[at] = mixed(names) >> _PLACE_BITS << _PLACE_BITS | at.astype(np.uint64)
+    least[at] = mixed(symbol) >> _PLACE_BITS << _PLACE_BITS | at.astype(np.uint64)
     width, done = window - _BEFORE - _AFTER + 1, 1
     while done < width:
         step = min(done, width - done)
@@ -64,14 +71,15 @@ def anchored(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     starts = np.flatnonzero(owner[:n - window + 1] == owner[window - 1:])
     place = (least[starts + _BEFORE] & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
     first = np.flatnonzero(np.diff(place, prepend=-1))
-    return place[first], starts[first], starts[np.append(first[1:], len(starts)) - 1] if len(first) else starts
+    last = starts[np.append(first[1:], len(starts)) - 1] if len(first) else starts
+    return place[first] + offset, starts[first] + offset, last + offset
 
 
 def _anchors(window: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = words_of(batch.column("text"), SPACES)
-            place, first, last = anchored(words, window)
+            place, first, last = anchored(words.hash, words.owner(), window)
             text = np.searchsorted(words.first, place, "right") - 1
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row").take(pa.array(text)),

@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 # True for the bytes that part words.
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -21,6 +22,8 @@ PUNCTUATION = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 _MIX = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _BASE = 0x9E3779B97F4A7C15
 _BLOCK_WORDS = 1 << 17
+# Sums modulo 2**64 can't tell some patterns of about 1,000 letters apart, so words this long are hashed on their own.
+_LONG_WORD = 256
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -106,6 +109,9 @@ def words_of(texts: pa.Array, separators: np.ndarray, fold_case: bool = False) -
     for i in range(0, len(start), _BLOCK_WORDS):
         s, e = start[i:i + _BLOCK_WORDS], end[i:i + _BLOCK_WORDS]
         found[i:i + _BLOCK_WORDS] = range_hashes(table[data[s[0]:e[-1]]], s - s[0], e - s[0])
+    for i in np.flatnonzero(end - start >= _LONG_WORD):
+        word = data[start[i]:end[i]].tobytes()
+        found[i] = xxhash.xxh3_64_intdigest(word.lower() if fold_case else word)
     return Words(data, found, start, end, np.searchsorted(start, at), at)
 
 

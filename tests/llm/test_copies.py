@@ -133,6 +133,26 @@ def test_repeated_passages_match_brute_force(spark):
     assert [found[i] for i in range(len(texts))] == plain_repeats(texts, 35)
 
 
+def test_anchors_are_the_same_piece_by_piece():
+    r = np.random.default_rng(4)
+    names, owner = r.integers(0, 60, 3000).astype(np.uint64) << np.uint64(40), np.repeat([0, 1, 2], [1700, 20, 1280])
+
+    def windows(most):
+        return {(int(p), w) for p, a, b in zip(*repeats.anchored(names, owner, 35, most)) for w in range(a, b + 1)}
+    assert len(windows(3000)) == 1700 + 1280 - 2 * 34
+    assert windows(100) == windows(3000) == windows(35)
+
+
+def test_long_words_that_differ_are_no_repeats(spark):
+    # Made up for the test: the letters' pattern and its opposite, alike in any sum of powers modulo 2**64.
+    odd = [bin(i).count("1") % 2 for i in range(4096)]
+    words = ["".join("ab"[x ^ turned] for x in odd) for turned in (0, 1)]
+    passage = [f"w{i}" for i in range(34)]
+    texts = [" ".join([*passage[:20], word, *passage[20:]]) for word in words]
+    found = repeats.without_repeats(documents(spark, [*enumerate(texts)])).collect()
+    assert [x.n_removed for x in found] == [0, 0]
+
+
 def test_repeats_of_odd_rows_and_no_rows(spark):
     rows = odd_texts()
     found = repeats.without_repeats(documents(spark, rows)).collect()

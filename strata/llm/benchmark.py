@@ -5,19 +5,24 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.storage import scanned, with_row
 from strata.llm.words import PUNCTUATION, Words, slices, words_of
+from strata.sources.shared import stored
 
 WINDOW = 10
 AUTOMATON_WORDS = 100_000
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _FILTER_BITS = 22
 _PAIR = np.uint64(0x9FB21C651E98DF25)
+_MATCHES = "row struct<file: long, at: long>, spans array<struct<start: long, end: long>>, items array<long>"
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
 class ItemAutomaton:
@@ -153,13 +158,9 @@ def _runs(hit: np.ndarray) -> list[tuple[int, int]]:
     return [tuple(run) for run in edges.reshape(-1, 2).tolist()]
 
 
-def _marked(words: Words, automaton: ItemAutomaton, spans: list[list[dict]], items: list[list[int]]) -> dict[int, np.ndarray]:
-    """The hit words of each text that has some, those of ``spans`` included;
-    adds to ``items`` what was found."""
-    hits = {i: np.zeros(words.first[i + 1] - words.first[i], bool) for i, known in enumerate(spans) if known}
-    for i, hit in hits.items():
-        for span in spans[i]:
-            hit[span["start"]:span["end"]] = True
+def _found(words: Words, automaton: ItemAutomaton) -> tuple[dict[int, np.ndarray], dict[int, set]]:
+    """By text: its words inside windows, and the items of these windows."""
+    hits, items = {}, defaultdict(set)
     for start, end in automaton.stretches(words.hash):
         text = int(np.searchsorted(words.first, start, "right")) - 1
         while start < end:  # a stretch may run on into the next texts
@@ -168,9 +169,9 @@ def _marked(words: Words, automaton: ItemAutomaton, spans: list[list[dict]], ite
                 hit = hits.setdefault(text, np.zeros(words.first[text + 1] - words.first[text], bool))
                 offset = start - words.first[text]
                 hit[offset + a:offset + b] = True
-                items[text] = sorted({*items[text], *found} - {None})
+                items[text] |= found - {None}
             start, text = max(start, stop), text + 1
-    return hits
+    return hits, items
 
 
 def quoted(name: str) -> Column:
@@ -183,11 +184,11 @@ def leaked_passages(docs: DataFrame, items: DataFrame, keep: list[str], window:
     """What each document's text has of the benchmark ``items``.
 
     Words are runs of letters, digits and non-ASCII characters, A-Z read as a-z.
-    The items go to the tasks as suffix automata of at most ``block_words``
-    words (or one longer item), one after the other, so memory is bounded for
-    any number of items.  A task streams its documents' words through an
-    automaton wherever pairs of the items' words follow each other for long
-    enough to hold a window.
+    The items are taken in blocks of at most ``block_words`` words (or one longer
+    item).  For each block, the documents are streamed once through its suffix
+    automaton, wherever pairs of the items' words follow each other for long
+    enough to hold a window, and what is found is stored.  So there is one
+    automaton at a time, however many items there are.
 
     Columns: ``kept`` (a struct of the columns in ``keep``), ``n_words``,
     ``spans`` (runs of words inside windows, as start and end), ``items`` (ids
@@ -195,27 +196,46 @@ def leaked_passages(docs: DataFrame, items: DataFrame, keep: list[str], window:
     without those words; NULL if nothing was found).  NULL texts have no words.
     Windows of items without an id count, but those items aren't listed.
     """
-    found = docs.select(F.struct(*map(quoted, keep)).alias("kept"), F.col(text_column).alias("text"), F.lit(0).cast("long").alias("n_words"),
-                        F.expr("cast(array() as array<struct<start: long, end: long>>)").alias("spans"),
-                        F.expr("cast(array() as array<long>)").alias("items"), F.lit(None).cast("string").alias("clean_text"))
-    for automaton in _automata(items, item_id, item_text, window, block_words):
-        found = found.mapInArrow(_searcher(automaton), found.schema)
-    return found.drop("text")
+    docs = scanned(docs)
+    texts = with_row(docs, quoted(text_column).alias("text"))
+    blocks = [stored(texts.mapInArrow(_searcher(automaton), _MATCHES), "matches")
+              for automaton in _automata(items, item_id, item_text, window, block_words)]
+    matches = (reduce(DataFrame.unionAll, blocks).groupBy("row")
+               .agg(F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items")))
+    whole = with_row(docs, F.struct(*map(quoted, keep)).alias("kept"), quoted(text_column).alias("text"))
+    joined = whole.join(stored(matches, "matches"), "row", "left").select("kept", "text", "spans", "items")
+    made = joined.select("kept", "text", F.lit(0).cast("long").alias("n_words"), "spans",
+                         F.array_sort(F.array_distinct(F.coalesce("items", F.array().cast("array<long>")))).alias("items"),
+                         F.lit(None).cast("string").alias("clean_text"))
+    return made.mapInArrow(_cleaned, made.schema).drop("text")
 
 
 def _searcher(automaton: ItemAutomaton):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            words = words_of(batch.column("text"), PUNCTUATION, fold_case=True)
-            spans, items = batch.column("spans").to_pylist(), batch.column("items").to_pylist()
-            clean = batch.column("clean_text").to_pylist()
-            for i, hit in _marked(words, automaton, spans, items).items():
+            hits, items = _found(words_of(batch.column("text"), PUNCTUATION, fold_case=True), automaton)
+            spans = [[{"start": a, "end": b} for a, b in _runs(hit)] for hit in hits.values()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row").take(pa.array([*hits], pa.int64())), pa.array(spans, _SPANS),
+                 pa.array([sorted(items[text]) for text in hits], pa.list_(pa.int64()))], ["row", "spans", "items"])
+    return search
+
+
+def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count words, join the spans of all blocks and cut them out of the texts."""
+    for batch in slices(batches, "text"):
+        words = words_of(batch.column("text"), PUNCTUATION, fold_case=True)
+        spans, clean = batch.column("spans").to_pylist(), [None] * len(batch)
+        for i, known in enumerate(spans):
+            if known:
+                hit = np.zeros(words.first[i + 1] - words.first[i], bool)
+                for span in known:
+                    hit[span["start"]:span["end"]] = True
                 spans[i] = [{"start": a, "end": b} for a, b in _runs(hit)]
                 clean[i] = _without(words, i, hit)
-            made = {"n_words": np.diff(words.first), "spans": spans, "items": items, "clean_text": clean}
-            yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) if f.name in made else batch.column(f.name)
-                                              for f in batch.schema], schema=batch.schema)
-    return search
+        made = {"n_words": np.diff(words.first), "spans": [s or [] for s in spans], "clean_text": clean}
+        yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) if f.name in made else batch.column(f.name)
+                                          for f in batch.schema], schema=batch.schema)
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, most_coverage: float = 0.5, text_column: str = "text", **options) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.sources import contracts as C
 from strata.sources.extracts import assemble_records, extract_contract, invalid_rows, parse_tables, valid_rows
-from strata.streaming.feed import _run
+from strata.streaming.feed import finished
 
 LINES_STRUCT = "line_id bigint, file_name string, line_no int, line string"
 
@@ -57,7 +57,7 @@ def load_extract_stream(spark: SparkSession, landing: str, state: str, files_per
 
     q = (stream.writeStream.foreachBatch(load).option("checkpointLocation", f"{state}/_checkpoint")
          .trigger(availableNow=True).start())
-    _run(q)
+    finished(q)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from strata.llm.words import byte_alphabet, ranges, slices
 from strata.sources.shared import stored
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
+# A block is a row of a megabyte or more.  Parquet's writer counts bytes after every hundred rows
+# at first, and its reader takes a whole row group at once, so both would hold hundreds of megabytes.
+_WIDE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 4}
 _SPACE = 0x20
 # First bytes of characters that may be white space; no stretch begins before one.
 _MAYBE_BLANK = np.isin(np.arange(256), [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
@@ -122,6 +125,11 @@ def _stretches(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     return column, np.diff(np.searchsorted(borders, at))
 
 
+def _width(count: int) -> type:
+    """The type in which places among ``count`` things are held."""
+    return np.uint16 if count <= 1 << 16 else np.int32
+
+
 def _block(pair: TokenizerPair, ids: list[int | None], texts: list[bytes | None]) -> dict:
     """All that the texts of a block need but the corpus-wide counts, as one row of ``_BLOCK``."""
     count = np.bincount
@@ -154,8 +162,8 @@ def _block(pair: TokenizerPair, ids: list[int | None], texts: list[bytes | None]
     uses = count(link, np.repeat(count(stretch, minlength=len(ends)), n_links), len(pairs)).astype(np.int64)
     return {"ids": ids, "sizes": np.column_stack([count(text_of, s[stretch], len(texts)).astype(np.int64) for s in sizes.T]).tolist(),
             "digests": _digests(_written(pair, a, b, end_a, end_b, ends, short[common]), stretch, stretch_ends),
-            "stretches": stretch.astype(np.int32).tobytes(), "stretch_ends": stretch_ends,
-            "links": link.astype(np.int32).tobytes(), "link_ends": np.cumsum(n_links), "pairs": pairs, "uses": uses}
+            "stretches": stretch.astype(_width(len(ends))).tobytes(), "stretch_ends": stretch_ends,
+            "links": link.astype(_width(len(pairs))).tobytes(), "link_ends": np.cumsum(n_links), "pairs": pairs, "uses": uses}
 
 
 def _written(pair: TokenizerPair, a: np.ndarray, b: np.ndarray, end_a: np.ndarray, end_b: np.ndarray,
@@ -195,7 +203,8 @@ def _scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(len(batch)):
             row = {name: batch.column(name)[i] for name in batch.schema.names}
             numbers = {name: row[name].values.to_numpy() for name in ("stretch_ends", "link_ends")}
-            link, stretch = (np.frombuffer(row[name].as_buffer(), np.int32) for name in ("links", "stretches"))
+            link, stretch = (np.frombuffer(row[name].as_buffer(), _width(len(row[among].values)))
+                             for name, among in (("links", "pairs"), ("stretches", "link_ends")))
             of_pair = {"n_best": np.empty(0, np.int64), "count_sum": np.empty(0, np.int64)}
             if row["judged"].is_valid:
                 judged = row["judged"].values
@@ -233,7 +242,7 @@ def aligned(docs: DataFrame, byte_level: str, pieces: bytes, id_column: str = "d
             yield pa.RecordBatch.from_pylist([row], schema=_SCHEMA)
 
     texts = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].cast("binary").alias("text"))
-    blocks = stored(texts.mapInArrow(encode, _BLOCK).withColumn("block", F.monotonically_increasing_id()), "blocks")
+    blocks = stored(texts.mapInArrow(encode, _BLOCK).withColumn("block", F.monotonically_increasing_id()), "blocks", _WIDE_ROWS)
     used = F.arrays_zip("pairs", "uses")
     counts = stored(blocks.select(F.explode(used).alias("u")).groupBy(F.col("u.pairs").alias("pair")).agg(F.sum("u.uses").alias("n")), "pairs")
     b_id = F.col("pair").bitwiseAND((1 << 32) - 1).alias("b")

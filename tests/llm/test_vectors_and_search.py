@@ -9,14 +9,18 @@ import random
 import re
 from collections import Counter
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from strata.llm import alignment, jobs, search, vectors
 from strata.llm.words import ranges
+from strata.sources.shared import stored
 from tests.conftest import data_dir
 
 from .test_copies import components
@@ -171,6 +175,14 @@ class PlainAlignment:
                         hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else "") for i, n_a, n_b, groups, own in rows)
 
 
+def test_wide_rows_are_stored_in_small_groups(spark):
+    wide = spark.range(0, 48, 1, 1).select(F.randstr(F.lit(1 << 20), F.lit(7)).cast("binary").alias("links"))
+    file = unquote(urlparse(stored(wide, "wide", alignment._WIDE_ROWS).inputFiles()[0]).path)
+    groups = pq.ParquetFile(file).metadata
+    assert groups.num_rows == 48
+    assert max(groups.row_group(i).total_byte_size for i in range(groups.num_row_groups)) < 24 << 20
+
+
 def test_alignment_matches_whole_texts(spark):
     plain = PlainAlignment()
     texts = odd_texts() + [(200 + n, t) for n, t in enumerate([

@@ -87,9 +87,11 @@ def _attach_dimensions(sales: DataFrame, customers: DataFrame, products: DataFra
     p = products.select(F.col("prd_key_clean").alias("__pkey"), "prd_id", *product_cols)
     # Lines without a customer match none; a hash in place of the id spreads them over the tasks.
     customer = F.coalesce(sales["sls_cust_id"], F.xxhash64(sales["sls_ord_num"], sales["sls_prd_key"]))
-    return (sales.join(c, (customer == c["__cid"]) & sales["sls_cust_id"].isNotNull(), "left")
+    # Hashing the dimensions, which have one row per key, leaves the lines unsorted: a task that
+    # gets all lines of a large customer passes them on instead of holding them.
+    return (sales.join(c.hint("shuffle_hash"), (customer == c["__cid"]) & sales["sls_cust_id"].isNotNull(), "left")
                  .withColumn("cst_id", F.col("__cid"))
-                 .join(p, sales["sls_prd_key"] == p["__pkey"], "left"))
+                 .join(p.hint("shuffle_hash"), sales["sls_prd_key"] == p["__pkey"], "left"))
 
 
 def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

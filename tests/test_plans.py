@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
@@ -44,3 +45,14 @@ def test_fact_reads_only_the_tables_that_hold_its_keys(spark):
     plan = plan_text(gold.fact_sales(spark, data_dir("sf0.001")))
     assert "crm_cust_info" in plan and "crm_prd_info" in plan
     assert "erp_" not in plan
+
+
+@pytest.mark.parametrize("name", ["revenue_rollup"])
+def test_lines_are_not_sorted_to_find_their_dimensions(spark, name):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")   # as with dimensions too large to broadcast
+    try:
+        plan = plan_text(LAZY_JOBS[name](spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(re.findall(r"ShuffledHashJoin \[(?:coalesce\(sls_cust_id|sls_prd_key)", plan)) == 2

@@ -47,7 +47,7 @@ def test_fact_reads_only_the_tables_that_hold_its_keys(spark):
     assert "erp_" not in plan
 
 
-@pytest.mark.parametrize("name", ["revenue_rollup", "sales_flat", "yearly_country_revenue_pivot", "age_band_revenue"])
+@pytest.mark.parametrize("name", ["sales_flat", "revenue_rollup", "yearly_country_revenue_pivot", "age_band_revenue", "category_share_by_country"])
 def test_lines_are_not_sorted_to_find_their_dimensions(spark, name):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")   # as with dimensions too large to broadcast

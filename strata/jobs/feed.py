@@ -18,9 +18,9 @@ from strata.jobs.gold import GOLD_LAYER
 from strata.jobs.silver import SILVER_LAYER
 from strata.plans import feed as FD
 from strata.plans import gold as G
-from strata.plans.silver import silver_sales
+from strata.plans.silver import cleanse_sales_values, dedup_sales
 from strata.sources import contracts as C
-from strata.sources.buckets import BucketedTable, hashed
+from strata.sources.buckets import BUCKET, BucketedTable, hashed
 from strata.sources.shared import stored
 from strata.sources.tables import TableStore
 from strata.streaming import feed as SF
@@ -55,16 +55,25 @@ def sales_lines(st: TableStore, table: str, buckets: int = LINE_BUCKETS) -> Buck
     return BucketedTable(st, SILVER_LAYER, table, FD.LINES_SCHEMA, hashed(F.upper(F.trim("sls_ord_num")), buckets), buckets)
 
 
+def lay_out_silver_sales(lines: BucketedTable, sales: DataFrame) -> None:
+    """Store the Silver lines of raw ``sales``, shuffled once for their deduplication and the buckets."""
+    silver = cleanse_sales_values(dedup_sales(lines.gathered(sales), BUCKET))
+    lines.replace(FD.unchanged_lines(silver, BUCKET))
+
+
 def merge_feed(lines: BucketedTable, feed: DataFrame) -> list[int]:
-    """Merge feed rows into stored lines, replacing only the buckets they touch."""
-    return lines.merge(FD.keyed_feed(feed).select(*feed.columns), FD.merged_lines)
+    """Merge feed rows into stored lines, replacing only the buckets they touch.
+
+    Stored and new lines are shuffled once, to their buckets, and ranked and written there."""
+    return lines.merge(FD.keyed_feed(feed).select(*feed.columns),
+                       lambda old, new: FD.latest_lines(lines.gathered(old.unionByName(FD.sent_lines(new))), BUCKET))
 
 
 def merge_feed_into_silver_sales(spark: SparkSession, root: str) -> DataFrame:
     """Lay out Silver sales in order buckets, then merge the feed into them in
     place; the merged lines as Silver rows."""
     lines = sales_lines(store(spark), MERGED_SALES_TABLE)
-    lines.replace(FD.unchanged_lines(silver_sales(bronze(spark, root, C.SALES.name), AS_OF)))
+    lay_out_silver_sales(lines, bronze(spark, root, C.SALES.name))
     merge_feed(lines, bronze(spark, root, FEED))
     return lines.read().where("not deleted").select(*FD.SALES_COLUMNS, as_of_literal(AS_OF).alias("dwh_date_loaded"))
 
@@ -109,7 +118,7 @@ def maintain_category_sales(spark: SparkSession, root: str, landing: str, state:
         sums.write(FD.category_sales(own, products, "part"), touched)
 
     if not sums.exists():
-        lines.replace(FD.unchanged_lines(silver(spark, root, C.SALES.name)))
+        lay_out_silver_sales(lines, bronze(spark, root, C.SALES.name))
         summarise([*range(LINE_BUCKETS)])
     SF.merge_feed_stream(spark, landing, f"{state}/_checkpoint", lambda batch: summarise(merge_feed(lines, batch)), files_per_batch)
     return sums.read().groupBy("order_month", "category").agg(

@@ -55,8 +55,13 @@ LINES_SCHEMA = ", ".join([*(f"{c} {t}" for c, t in SILVER_SCHEMAS[C.SALES.name].
 
 def decided_lines(feed: DataFrame) -> DataFrame:
     """The deciding change of every line in the feed, cleansed, as in ``LINES_SCHEMA``."""
+    return sent_lines(deciding_changes(feed))
+
+
+def sent_lines(feed: DataFrame) -> DataFrame:
+    """What each feed row makes of its line, cleansed, as in ``LINES_SCHEMA``."""
     schema = SILVER_SCHEMAS[C.SALES.name]
-    return cleanse_sales_values(deciding_changes(feed)).select(
+    return cleanse_sales_values(feed).select(
         *(F.col(c).cast(schema[c]).alias(c) for c in SALES_COLUMNS), F.col("feed_seq").alias("last_feed_seq"),
         F.col("extracted_at").alias("last_extracted_at"), (change_code() == "D").alias("deleted"))
 
@@ -65,17 +70,25 @@ def merged_lines(lines: DataFrame, feed: DataFrame) -> DataFrame:
     """Stored lines after feed rows: the latest change of a line takes the place
     of all that is stored of it.  Applying rows again, or in another order,
     gives the same lines."""
-    both = line_key(lines.unionByName(decided_lines(feed)))
-    key = Window.partitionBy("__ord_key", "__prd_key")
+    return latest_lines(lines.unionByName(decided_lines(feed)))
+
+
+def latest_lines(lines: DataFrame, *by: str) -> DataFrame:
+    """The latest change of every line that has one, and all rows of the others.
+
+    ``by`` are further columns that are equal where the order is; rows partitioned by
+    them aren't shuffled."""
+    both = line_key(lines)
+    key = Window.partitionBy(*by, "__ord_key", "__prd_key")
     order = key.orderBy(F.desc_nulls_last("last_extracted_at"), F.desc_nulls_last("last_feed_seq"))
     return (both.withColumns({"__rank": F.row_number().over(order), "__changed": F.max("last_feed_seq").over(key).isNotNull()})
             .where("__rank = 1 or not __changed").select(*lines.columns))
 
 
-def unchanged_lines(silver: DataFrame) -> DataFrame:
-    """Silver order lines that no feed has changed yet, as in ``LINES_SCHEMA``."""
+def unchanged_lines(silver: DataFrame, *by: str) -> DataFrame:
+    """Silver order lines that no feed has changed yet, as in ``LINES_SCHEMA``, then ``by``."""
     return silver.select(*SALES_COLUMNS, F.lit(None).cast("bigint").alias("last_feed_seq"),
-                         F.lit(None).cast("timestamp_ntz").alias("last_extracted_at"), F.lit(False).alias("deleted"))
+                         F.lit(None).cast("timestamp_ntz").alias("last_extracted_at"), F.lit(False).alias("deleted"), *by)
 
 
 def current_state(feed: DataFrame) -> DataFrame:

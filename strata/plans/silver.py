@@ -69,10 +69,13 @@ def cleanse_sales_values(df: DataFrame) -> DataFrame:
     return repair_amounts(df)
 
 
-def dedup_sales(bronze: DataFrame) -> DataFrame:
-    """Raw order lines surviving the Silver deduplication (values not cleansed)."""
+def dedup_sales(bronze: DataFrame, *by: str) -> DataFrame:
+    """Raw order lines surviving the Silver deduplication (values not cleansed).
+
+    ``by`` are further columns that are equal where the order number is; rows partitioned
+    by them aren't shuffled."""
     df = require_not_null(bronze, ["sls_ord_num", "sls_prd_key"])
-    return keep_latest(df, ["sls_ord_num", "sls_prd_key"], "sls_order_dt")
+    return keep_latest(df, [*by, "sls_ord_num", "sls_prd_key"], "sls_order_dt")
 
 
 def silver_sales(bronze: DataFrame, as_of=None) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from strata.sources.tables import TableStore
 
-_BUCKET = "__bucket"
+BUCKET = "__bucket"
 
 
 def hashed(key: Column, buckets: int) -> Column:
@@ -61,18 +61,28 @@ class BucketedTable:
         for bucket, version in self._holders().items():
             if only is None or bucket in only:
                 held[version].append(bucket)
-        read = self.store.spark.read.schema(T.StructType([*self.schema, T.StructField(_BUCKET, T.IntegerType())]))
-        parts = [read.parquet(f"{self.base}/{version}/rows").where(F.col(_BUCKET).isin(own)).drop(_BUCKET) for version, own in held.items()]
+        read = self.store.spark.read.schema(T.StructType([*self.schema, T.StructField(BUCKET, T.IntegerType())]))
+        parts = [read.parquet(f"{self.base}/{version}/rows").where(F.col(BUCKET).isin(own)).drop(BUCKET) for version, own in held.items()]
         return reduce(DataFrame.unionAll, parts) if parts else self.store.spark.createDataFrame([], self.schema)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their bucket as a last column, each bucket in one partition.
+
+        What then groups them by bucket and key needs no further shuffle, nor does :meth:`write`."""
+        return rows.withColumn(BUCKET, self.bucket).repartitionById(self.buckets, F.col(BUCKET))
+
     def write(self, rows: DataFrame, touched: list[int]) -> None:
-        """Make ``rows`` the whole content of the buckets in ``touched``."""
-        names = self.schema.names
-        if rows.columns != names:
+        """Make ``rows`` the whole content of the buckets in ``touched``.
+
+        Rows that come with their bucket are taken to be :meth:`gathered`."""
+        names, placed = self.schema.names, rows.columns[-1] == BUCKET
+        if rows.columns != [*names, BUCKET][:len(names) + placed]:
             raise ValueError(f"{self.base} has the columns {names}, not {rows.columns}")
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        typed = rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema)).withColumn(_BUCKET, self.bucket)
-        typed.repartition(max(1, len(touched)), _BUCKET).write.partitionBy(_BUCKET).parquet(f"{self.base}/{version}/rows")
+        typed = rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in self.schema})
+        if not placed:
+            typed = typed.withColumn(BUCKET, self.bucket).repartition(max(1, len(touched)), BUCKET)
+        typed.write.partitionBy(BUCKET).parquet(f"{self.base}/{version}/rows")
         holders = self._holders() | dict.fromkeys(touched, version)
         self.store.spark.createDataFrame([*holders.items()], "bucket int, version string").coalesce(1).write.json(f"{self.base}/{version}/buckets")
 

@@ -6,6 +6,7 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from strata.jobs import analytics, feed, gold, quality, silver
 from tests.conftest import data_dir
@@ -56,3 +57,10 @@ def test_lines_are_not_sorted_to_find_their_dimensions(spark, name):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert len(re.findall(r"ShuffledHashJoin \[(?:coalesce\(sls_cust_id|sls_prd_key)", plan)) == 2
+
+
+def test_a_merge_shuffles_the_lines_once_for_each_write(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **b: (plans.append(plan_text(self._df)), write(self, *a, **b))[1])
+    feed.merge_feed_into_silver_sales(spark, data_dir("sf0.001"))
+    assert [len(re.findall(r"(?<!Broadcast)Exchange ", plan)) for plan in plans] == [1, 1]

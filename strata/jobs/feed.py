@@ -20,7 +20,7 @@ from strata.plans import feed as FD
 from strata.plans import gold as G
 from strata.plans.silver import cleanse_sales_values, dedup_sales
 from strata.sources import contracts as C
-from strata.sources.buckets import BUCKET, BucketedTable, hashed
+from strata.sources.buckets import BUCKET, BucketedTable, ClusteredTable, hashed
 from strata.sources.shared import stored
 from strata.sources.tables import TableStore
 from strata.streaming import feed as SF
@@ -30,6 +30,8 @@ MERGED_SALES_TABLE, CURRENT_SALES_TABLE = "crm_sales_merged", "crm_sales_current
 LINE_BUCKETS = 64
 CATEGORY_SALES_SCHEMA = ("part int, order_month date, category string, revenue decimal(20,2), units bigint, lines bigint, "
                          "orders bigint")
+SUMMED_LINES_SCHEMA = ("sls_ord_num string, sls_prd_key string, sls_order_dt date, sls_sales decimal(10,2), sls_quantity int, "
+                       "last_feed_seq bigint, last_extracted_at timestamp_ntz, deleted boolean, ord_key string")
 CORRECTION_TIME = _dt.timedelta(days=7)
 FIRST_CLOSE = _dt.date(2024, 2, 1)   # January 2024 is closed
 STATE_AS_OF = _dt.datetime(2024, 7, 1, 0, 0, 0)
@@ -103,24 +105,32 @@ def stream_feed_silver_sales(spark: SparkSession, landing: str, state: str) -> D
 def maintain_category_sales(spark: SparkSession, root: str, landing: str, state: str, files_per_batch: int = 128) -> DataFrame:
     """Monthly sales per category, kept up to date while the feed streams in.
 
-    The stored lines start from Silver sales.  A micro-batch is merged into the
-    order buckets it touches, then these buckets' own summaries are replaced.
-    No order is in two buckets, so the summaries add up, distinct orders too,
-    and nothing has to be taken back by hand when a line changes its group.
-    A batch that comes again touches the same buckets and changes nothing."""
+    The stored lines start from Silver sales.  A micro-batch adds its changes to
+    them, then the summaries of the order buckets it touches are made anew from the
+    latest change of each line.  Lines are stored by order, so only the changes are
+    shuffled.  No order is in two buckets, so the summaries add up, distinct orders
+    too.  A batch that comes again adds changes that are no later than those stored."""
     st = TableStore(spark, state)
-    lines = sales_lines(st, CURRENT_SALES_TABLE)
+    lines = ClusteredTable(st, SILVER_LAYER, "category_sales_lines", SUMMED_LINES_SCHEMA, "ord_key", LINE_BUCKETS)
     sums = BucketedTable(st, GOLD_LAYER, "category_sales", CATEGORY_SALES_SCHEMA, F.col("part"), LINE_BUCKETS)
-    products = stored(G.dim_products(silver(spark, root, C.PRODUCTS.name), silver(spark, root, C.CATEGORIES.name)), "products")
+    products = stored(G.dim_products(silver(spark, root, C.PRODUCTS.name), silver(spark, root, C.CATEGORIES.name))
+                      .select("prd_key_clean", "cat"), "products")
+    order = F.upper(F.trim("sls_ord_num"))
 
     def summarise(touched: list[int]) -> None:
-        own = lines.read(touched).where("not deleted").withColumn("part", lines.bucket)
-        sums.write(FD.category_sales(own, products, "part"), touched)
+        latest = FD.latest_lines(lines.read().where(F.col("part").isin(touched)), "ord_key").where("not deleted")
+        sums.write(FD.category_sales(latest, products, by=("part",), within=("ord_key",)), touched)
+
+    def merge(batch: DataFrame) -> None:
+        changes = lines.placed(FD.keyed_feed(batch), order)
+        lines.add(FD.sent_lines(changes, "part").withColumn("ord_key", order))
+        summarise(sorted(r.part for r in changes.select("part").distinct().collect()))
 
     if not sums.exists():
-        lay_out_silver_sales(lines, bronze(spark, root, C.SALES.name))
+        sales = dedup_sales(lines.placed(bronze(spark, root, C.SALES.name), order), "part")
+        lines.start(FD.unchanged_lines(cleanse_sales_values(sales), "part").withColumn("ord_key", order))
         summarise([*range(LINE_BUCKETS)])
-    SF.merge_feed_stream(spark, landing, f"{state}/_checkpoint", lambda batch: summarise(merge_feed(lines, batch)), files_per_batch)
+    SF.merge_feed_stream(spark, landing, f"{state}/_checkpoint", merge, files_per_batch)
     return sums.read().groupBy("order_month", "category").agg(
         F.sum("revenue").cast("decimal(20,2)").alias("revenue"), *(F.sum(c).alias(c) for c in ("units", "lines", "orders")))
 

@@ -58,12 +58,12 @@ def decided_lines(feed: DataFrame) -> DataFrame:
     return sent_lines(deciding_changes(feed))
 
 
-def sent_lines(feed: DataFrame) -> DataFrame:
-    """What each feed row makes of its line, cleansed, as in ``LINES_SCHEMA``."""
+def sent_lines(feed: DataFrame, *by: str) -> DataFrame:
+    """What each feed row makes of its line, cleansed, as in ``LINES_SCHEMA``, then ``by``."""
     schema = SILVER_SCHEMAS[C.SALES.name]
     return cleanse_sales_values(feed).select(
         *(F.col(c).cast(schema[c]).alias(c) for c in SALES_COLUMNS), F.col("feed_seq").alias("last_feed_seq"),
-        F.col("extracted_at").alias("last_extracted_at"), (change_code() == "D").alias("deleted"))
+        F.col("extracted_at").alias("last_extracted_at"), (change_code() == "D").alias("deleted"), *by)
 
 
 def merged_lines(lines: DataFrame, feed: DataFrame) -> DataFrame:
@@ -158,12 +158,19 @@ def revenue_revisions(silver: DataFrame, feed: DataFrame, first: _dt.date, month
             .select("known_at", "order_month", "revenue", "lines", "revision"))
 
 
-def category_sales(lines: DataFrame, products: DataFrame, *by: str) -> DataFrame:
-    """Revenue, units, lines and orders per month, product category and ``by``."""
+def category_sales(lines: DataFrame, products: DataFrame, by: tuple[str, ...] = (), within: tuple[str, ...] = ()) -> DataFrame:
+    """Revenue, units, lines and orders per month, product category and ``by``.
+
+    ``within`` are further columns that are equal where the order number is; lines
+    partitioned by them aren't shuffled to tell orders apart."""
     category = products.select(F.col("prd_key_clean").alias("sls_prd_key"), F.col("cat").alias("category"))
-    return (lines.join(category, "sls_prd_key", "left").groupBy(*by, F.trunc("sls_order_dt", "month").alias("order_month"), "category")
-            .agg(F.sum("sls_sales").cast("decimal(20,2)").alias("revenue"), F.sum("sls_quantity").cast("bigint").alias("units"),
-                 F.count(F.lit(1)).alias("lines"), F.count_distinct("sls_ord_num").alias("orders")))
+    group = [*by, "order_month", "category"]
+    orders = (lines.join(category, "sls_prd_key", "left").withColumn("order_month", F.trunc("sls_order_dt", "month"))
+              .groupBy(*within, "sls_ord_num", *group)
+              .agg(F.sum("sls_sales").alias("revenue"), F.sum("sls_quantity").alias("units"), F.count(F.lit(1)).alias("lines")))
+    return orders.groupBy(*group).agg(
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"), F.sum("units").cast("bigint").alias("units"),
+        F.sum("lines").alias("lines"), F.count("sls_ord_num").alias("orders"))
 
 
 def late_rows(feed: DataFrame) -> DataFrame:

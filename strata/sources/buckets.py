@@ -12,7 +12,8 @@ from __future__ import annotations
 import time
 import uuid
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -101,3 +102,60 @@ class BucketedTable:
         if touched:
             self.write(merged(self.read(touched), changes), touched)
         return touched
+
+
+class ClusteredTable:
+    """A stored table that only grows, and that Spark reads with the partitioning it was written in.
+
+    What groups its rows by the column ``key``, and maybe by others, finds them in
+    place and shuffles nothing.  The column ``part`` holds the bucket, from 0 to
+    ``buckets`` - 1, so reading some buckets skips the files of the others.
+
+    :meth:`start` writes a folder of its own, which is read once it is whole.  Rows
+    are added to that folder; if this is cut short some may stay, so it must do no
+    harm to add rows twice.
+
+    Spark takes the partitioning from its catalog.  The entries are dropped at once:
+    the folder stays the only record of what the table holds.
+    """
+
+    def __init__(self, store: TableStore, layer: str, table: str, schema: str, key: str, buckets: int):
+        self.store, self.layer, self.table, self.key, self.buckets = store, layer, table, key, buckets
+        self.schema = T.StructType.fromDDL(f"{schema}, part int")
+
+    def placed(self, rows: DataFrame, key: Column) -> DataFrame:
+        """``rows`` with ``part``, where ``key`` gives their key, each bucket in one partition."""
+        return rows.withColumn("part", F.pmod(F.hash(key), F.lit(self.buckets))).repartitionById(self.buckets, F.col("part"))
+
+    @contextmanager
+    def _entry(self, path: str) -> Iterator[str]:
+        spark = self.store.spark
+        name = f"`{spark.catalog.currentDatabase()}`.`rows_{uuid.uuid4().hex}`"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{self.key}`) INTO {self.buckets} BUCKETS LOCATION '{path}'")
+        try:
+            yield name
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+    def _current(self) -> str:
+        path = self.store.current_path(self.layer, self.table)
+        if path is None:
+            raise FileNotFoundError(f"{self.layer}.{self.table} was not started under {self.store.root}")
+        return path
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        with self._entry(path) as name:
+            rows.select(*self.schema.names).write.insertInto(name)
+
+    def start(self, rows: DataFrame) -> None:
+        """Make :meth:`placed` rows the whole content."""
+        self._write(rows, f"{self.store.table_path(self.layer, self.table)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+    def add(self, rows: DataFrame) -> None:
+        """Add :meth:`placed` rows to a table that was started."""
+        self._write(rows, self._current())
+
+    def read(self) -> DataFrame:
+        with self._entry(self._current()) as name:
+            return self.store.spark.table(name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from strata.sources.buckets import BucketedTable, hashed
+from strata.sources.buckets import BucketedTable, ClusteredTable, hashed
 from strata.sources.tables import TableStore
 
 
@@ -66,3 +66,21 @@ def test_a_failed_merge_leaves_the_table(spark, table):
     with pytest.raises(ValueError, match="columns"):
         table.merge(changes, lambda old, new: old.withColumn("more", F.lit(1)))
     assert content(table) == before
+
+
+def test_a_clustered_table_grows_and_is_grouped_in_place(spark, tmp_path):
+    table = ClusteredTable(TableStore(spark, str(tmp_path)), "silver", "c", "id bigint, name string", "name", 4)
+    rows = spark.range(100).withColumn("name", F.concat(F.lit("n"), F.col("id") % 20))
+    with pytest.raises(FileNotFoundError, match="not started"):
+        table.read()
+    table.start(table.placed(rows.limit(0), F.col("name")))
+    assert table.read().count() == 0
+    table.start(table.placed(rows, F.col("name")))
+    table.add(table.placed(rows.where("id < 10"), F.col("name")))
+    found = table.read()
+    assert sorted(r.id for r in found.collect()) == sorted([*range(100), *range(10)])
+    assert len(found.inputFiles()) <= 8 and found.select("part").distinct().count() == 4
+    counts = found.groupBy("name", "id").count()
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert sum(r["count"] for r in counts.collect()) == 110
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("rows_")]

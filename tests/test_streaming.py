@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from strata.jobs import feed as jobs
@@ -106,6 +108,24 @@ def test_category_sales_survive_restarts_and_repeats(spark, feed, files, tmp_pat
     assert found.agg(F.sum("lines")).first()[0] == merged.count()
 
 
+def test_category_sales_leave_stored_lines_where_they_are(spark, feed, files, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(self, path, *args, **options):
+        if "/category_sales/" in path:
+            plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        return write(self, path, *args, **options)
+
+    land(feed, str(tmp_path / "landing"), files[:2])
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    jobs.maintain_category_sales(spark, data_dir("sf0.001"), str(tmp_path / "landing"), str(tmp_path / "state"))
+    assert len(plans) == 2   # the Silver lines, then the delivered changes
+    for plan in plans:
+        shuffled_by = re.findall(r"(?<!Broadcast)Exchange \w+\((.*)", plan)
+        assert shuffled_by and not [keys for keys in shuffled_by if "ord_num" in keys or "_key" in keys]
+        assert plan.index("Exchange") < plan.index("HashAggregate") < plan.index("Window")
+
+
 def test_watermark_windows_equal_batch_sums_when_nothing_is_late(spark, feed, files):
     from strata.plans.silver import cleanse_sales_values
     from strata.streaming import feed as SF
